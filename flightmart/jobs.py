@@ -309,8 +309,14 @@ def stratified_sample(spark: SparkSession, base_dir: str, out_dir: str | None =
     return drawn
 
 
-def append_jdbc(spark: SparkSession, base_dir: str, url: str, table: str = "fact_flights") -> DataFrame:
-    """Append the clean flights to ``table`` at ``url`` and return the table as read back."""
+def append_jdbc(spark: SparkSession, base_dir: str, url: str | None = None, table: str = "fact_flights") -> DataFrame:
+    """Append the clean flights to ``table`` at ``url`` and return the table as read back.
+
+    Without ``url`` the session setting ``spark.flightmart.jdbc.url`` is used;
+    when that is unset too, an embedded in-memory Derby database, which only
+    this Spark process can see.
+    """
+    url = url or spark.conf.get("spark.flightmart.jdbc.url", None) or "jdbc:derby:memory:flightmart;create=true"
     flights = _flights(spark, base_dir).select(*CLEAN_COLUMNS)
     jdbc.append_jdbc(flights, url, table)
     return jdbc.read_jdbc(spark, url, table)
