@@ -46,7 +46,10 @@ def load_staging(spark: SparkSession, path: str) -> tuple[DataFrame, int]:
         .option("enforceSchema", "true")
         .csv(path)
     )
-    return staged, staged.count()
+    # Counting every column forces each value through the typed parser; a bare
+    # count() would let column pruning skip the values and miss bad ones.
+    counted = staged.agg(F.count(F.lit(1)).alias("rows"), *[F.count(c).alias(c) for c in CLEAN_COLUMNS])
+    return staged, counted.first()["rows"]
 
 
 def write_sample_csv(sample: DataFrame, path: str) -> None:
