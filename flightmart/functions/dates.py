@@ -7,25 +7,35 @@ from pyspark.sql import functions as F
 
 from flightmart.functions.text import missing_to_null, strip_ws
 
-_MONTH_FIRST = r"^\d{1,2}/\d{1,2}/\d{4}$"
-_YEAR_FIRST = r"^\d{4}/\d{1,2}/\d{1,2}$"
+# Month-first and year-first date text, after '-' is read as '/'.
+MONTH_FIRST = r"^\d{1,2}/\d{1,2}/\d{4}$"
+YEAR_FIRST = r"^\d{4}/\d{1,2}/\d{1,2}$"
 
 
-def parse_flight_date(raw: Column) -> Column:
-    """Parse ``M/D/YYYY``, ``M-D-YYYY``, ``YYYY-M-D`` or ``YYYY/M/D`` text to a date.
 
-    The text is trimmed and every ``-`` read as ``/``.  A four-digit leading year
-    is unambiguous, so year-first text is accepted next to month-first text.
-    Dates that do not exist (``02/30/2022``) and anything else give null.
+def date_text(raw: Column) -> Column:
+    """The date text trimmed, with every ``-`` read as ``/``; null when missing."""
+    return F.translate(strip_ws(missing_to_null(raw)), "-", "/")
+
+
+def date_from_text(s: Column) -> Column:
+    """Date of ``M/D/YYYY`` or ``YYYY/M/D`` text from ``date_text``; null when impossible.
+
+    A four-digit leading year is unambiguous, so year-first text is accepted
+    next to month-first text.  Dates that do not exist (``02/30/2022``) give null.
     """
-    s = F.translate(strip_ws(missing_to_null(raw)), "-", "/")
     return (
-        F.when(s.rlike(_MONTH_FIRST), F.try_to_date(s, "M/d/yyyy"))
-        .when(s.rlike(_YEAR_FIRST), F.try_to_date(s, "yyyy/M/d"))
+        F.when(s.rlike(MONTH_FIRST), F.try_to_date(s, "M/d/yyyy"))
+        .when(s.rlike(YEAR_FIRST), F.try_to_date(s, "yyyy/M/d"))
         .cast("date")
     )
 
 
+def parse_flight_date(raw: Column) -> Column:
+    """Parse ``M/D/YYYY``, ``M-D-YYYY``, ``YYYY-M-D`` or ``YYYY/M/D`` text to a date."""
+    return date_from_text(date_text(raw))
+
+
 def date_parse_failed(raw: Column) -> Column:
     """True when the date text is present but gives no date."""
     return missing_to_null(raw).isNotNull() & parse_flight_date(raw).isNull()

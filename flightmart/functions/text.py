@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 # Field values the exports use for "no value" (compared exactly, case included).
 MISSING_TOKENS = ["", "NA", "N/A", "n/a", "nan", "NaN", "NULL", "null", "None"]
 
+# White-space characters trimmed from field values: space, tab, LF, CR, FF, VT.
+WHITESPACE = " \t\n\r\f\u000b"
+
 
 def missing_to_null(c: Column) -> Column:
     """The field, or null when it is empty or one of the missing-value tokens."""
@@ -15,5 +18,5 @@ def missing_to_null(c: Column) -> Column:
 
 
 def strip_ws(c: Column) -> Column:
-    """Remove leading and trailing white space (tabs included, unlike ``trim``)."""
-    return F.regexp_replace(c, r"^\s+|\s+$", "")
+    """Remove leading and trailing white space (tabs included, unlike a plain ``trim``)."""
+    return F.trim(c, F.lit(WHITESPACE))

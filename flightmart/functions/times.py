@@ -1,4 +1,8 @@
-"""Clock-time conformance for export times such as ``8:5``, ``24:00`` or ``25:10:00``."""
+"""Clock-time conformance for export times such as ``8:5``, ``24:00`` or ``25:10:00``.
+
+Each step is a separate function so that table-level cleaning can place the
+steps in successive projections and evaluate each intermediate value once.
+"""
 
 from __future__ import annotations
 
@@ -7,40 +11,58 @@ from pyspark.sql import functions as F
 
 from flightmart.functions.text import missing_to_null, strip_ws
 
-_CLOCK = r"^(\d+):(\d+)(:(\d+))?$"
+
+# Two or three ':'-separated groups of digits.
+CLOCK = r"^\d+:\d+(:\d+)?$"
 
 OVERFLOW_RULES = ("wrap", "keep", "null")
 
 
-def conform_time(raw: Column, overflow: str = "wrap") -> Column:
-    """Write a raw ``H:M`` or ``H:M:S`` time as ``HH:MM:SS``, or null.
+def clock_text(raw: Column) -> Column:
+    """The trimmed time text, null when missing."""
+    return strip_ws(missing_to_null(raw))
+
+
+def clock_parts(text: Column) -> tuple[Column, Column]:
+    """``(ok, parts)``: whether the text is ``H:M`` or ``H:M:S`` digits, and its ``:`` parts."""
+    return text.rlike(CLOCK), F.split(text, ":")
+
+
+def _two_digits(n: Column) -> Column:
+    return F.when(n < 10, F.concat(F.lit("0"), n.cast("string"))).otherwise(n.cast("string"))
+
+
+def time_from_parts(ok: Column, parts: Column, overflow: str = "wrap") -> Column:
+    """``HH:MM:SS`` from ``clock_parts``, or null.
 
     Minutes and seconds must be 0-59; seconds are 0 when absent.  Hours of 24
-    and more are handled by ``overflow``: ``wrap`` takes them modulo 24 (the
-    flight date is not rolled), ``keep`` writes them as exported, ``null``
-    rejects them.
+    and more follow ``overflow``: ``wrap`` takes them modulo 24 (the flight
+    date is not rolled), ``keep`` writes them as exported, ``null`` rejects them.
     """
     if overflow not in OVERFLOW_RULES:
         raise ValueError(f"overflow must be one of {OVERFLOW_RULES}, got {overflow!r}")
-    s = strip_ws(missing_to_null(raw))
-    hour = F.regexp_extract(s, _CLOCK, 1).try_cast("bigint")
-    minute = F.regexp_extract(s, _CLOCK, 2).try_cast("int")
-    second = F.coalesce(F.regexp_extract(s, _CLOCK, 4).try_cast("int"), F.lit(0))
-    valid = s.rlike(_CLOCK) & hour.isNotNull() & (minute <= 59) & (second <= 59)
+    hour = F.get(parts, 0).try_cast("bigint")
+    minute = F.get(parts, 1).try_cast("int")
+    second = F.coalesce(F.get(parts, 2).try_cast("int"), F.lit(0))
+    valid = ok & hour.isNotNull() & (minute <= 59) & (second <= 59)
     if overflow == "wrap":
         hour = F.pmod(hour, F.lit(24))
     elif overflow == "null":
         valid = valid & (hour <= 23)
-    text = F.format_string("%02d:%02d:%02d", hour, minute, second)
+    text = F.concat_ws(":", _two_digits(hour), _two_digits(minute), _two_digits(second))
     return F.when(valid, text)
 
 
+def conform_time(raw: Column, overflow: str = "wrap") -> Column:
+    """Write a raw ``H:M`` or ``H:M:S`` time as ``HH:MM:SS``, or null (see ``time_from_parts``)."""
+    ok, parts = clock_parts(clock_text(raw))
+    return time_from_parts(ok, parts, overflow)
+
+
 def raw_hour(raw: Column) -> Column:
     """Integer text before the first ``:`` of a raw time, white space allowed; else null."""
     head = F.substring_index(raw, ":", 1)
-    return F.when(
-        raw.contains(":") & head.rlike(r"^\s*\d+\s*$"), strip_ws(head).try_cast("bigint")
-    )
+    return F.when(raw.contains(":") & head.rlike(r"^\s*\d+\s*$"), strip_ws(head).try_cast("bigint"))
 
 
 def clock_hour(hhmmss: Column) -> Column:

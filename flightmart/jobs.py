@@ -11,20 +11,26 @@ from pyspark.sql import DataFrame, SparkSession
 
 from flightmart.operators import checks, clean, dims, ids, sample
 from flightmart.plans import audits, ingest, kpis, warehouse
-from flightmart.schemas import CLEAN_COLUMNS, FACT_COLUMNS
+from flightmart.schemas import CAUSES, CLEAN_COLUMNS, FACT_COLUMNS
 from flightmart.session import job_dir
 from flightmart.sources import exports, jdbc, load_files, manifest
 from flightmart.sources.tables import Tables
 
 
-def _flights(spark: SparkSession, base_dir: str) -> DataFrame:
+def _flights(spark: SparkSession, base_dir: str, columns: list[str] | None = None) -> DataFrame:
+    """Clean flights, narrowed to ``columns`` (and ``record_id``) when a report needs only those."""
     t = Tables(spark, base_dir)
-    return clean.clean_departures(t.departures, t.export_files)
+    return clean.clean_departures(t.departures, t.export_files, columns)
 
 
-def _flights_with_source(spark: SparkSession, base_dir: str) -> DataFrame:
+def _flights_with_source(spark: SparkSession, base_dir: str, columns: list[str] | None = None) -> DataFrame:
     t = Tables(spark, base_dir)
-    return clean.clean_with_source(t.departures, t.export_files)
+    return clean.clean_with_source(t.departures, t.export_files, columns)
+
+
+# Columns the KPI measures read: cancellation flag, delay and taxi-out.
+_MEASURES = ["is_cancelled", "departure_delay_minutes", "taxi_out_minutes"]
+_CAUSES = list(CAUSES.values())
 
 
 def _dims(spark: SparkSession, base_dir: str):
@@ -98,11 +104,11 @@ def etl_totals(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def value_counts(spark: SparkSession, base_dir: str) -> DataFrame:
-    return audits.value_counts(_flights(spark, base_dir))
+    return audits.value_counts(_flights(spark, base_dir, ["origin_airport", "carrier_code"]))
 
 
 def dataset_profile(spark: SparkSession, base_dir: str) -> DataFrame:
-    return audits.dataset_profile(_flights(spark, base_dir))
+    return audits.dataset_profile(_flights(spark, base_dir, ["flight_date"]))
 
 
 def null_profile(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -122,7 +128,7 @@ def date_format_audit(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def late_rows_audit(spark: SparkSession, base_dir: str) -> DataFrame:
-    return audits.late_rows_audit(_flights_with_source(spark, base_dir), Tables(spark, base_dir).export_files)
+    return audits.late_rows_audit(_flights_with_source(spark, base_dir, ["flight_date"]), Tables(spark, base_dir).export_files)
 
 
 def duplicate_flight_audit(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -131,104 +137,108 @@ def duplicate_flight_audit(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def reconcile_load(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
-    return audits.reconcile_load(t.export_files, t.departures, _flights_with_source(spark, base_dir))
+    return audits.reconcile_load(t.export_files, t.departures, _flights_with_source(spark, base_dir, []))
 
 
 def tail_utilization(spark: SparkSession, base_dir: str) -> DataFrame:
-    return audits.tail_utilization(_flights(spark, base_dir))
+    return audits.tail_utilization(
+        _flights(spark, base_dir, ["tail_number", "is_cancelled", "flight_date", "carrier_code"])
+    )
 
 
 def worst_cancellation_days(spark: SparkSession, base_dir: str) -> DataFrame:
-    return audits.worst_cancellation_days(_flights(spark, base_dir))
+    return audits.worst_cancellation_days(_flights(spark, base_dir, ["carrier_code", "flight_date", "is_cancelled"]))
 
 
 def carrier_airport_confounding(spark: SparkSession, base_dir: str) -> DataFrame:
-    return audits.carrier_airport_confounding(_flights(spark, base_dir))
+    return audits.carrier_airport_confounding(_flights(spark, base_dir, ["carrier_code", "origin_airport"]))
 
 
 # KPI reports ---------------------------------------------------------------------------
 
 
 def headline_kpis(spark: SparkSession, base_dir: str) -> DataFrame:
-    return kpis.headline_kpis(_flights(spark, base_dir))
+    return kpis.headline_kpis(_flights(spark, base_dir, _MEASURES))
 
 
 def headline_kpis_integer(spark: SparkSession, base_dir: str) -> DataFrame:
-    return kpis.headline_kpis(_flights(spark, base_dir), integer_means=True)
+    return kpis.headline_kpis(_flights(spark, base_dir, _MEASURES), integer_means=True)
 
 
 def carrier_comparison(spark: SparkSession, base_dir: str) -> DataFrame:
     carrier, _, _ = _dims(spark, base_dir)
-    return kpis.carrier_comparison(_flights(spark, base_dir), carrier)
+    return kpis.carrier_comparison(_flights(spark, base_dir, ["carrier_code", *_MEASURES]), carrier)
 
 
 def airport_comparison(spark: SparkSession, base_dir: str) -> DataFrame:
     _, airport, _ = _dims(spark, base_dir)
-    return kpis.airport_comparison(_flights(spark, base_dir), airport)
+    return kpis.airport_comparison(_flights(spark, base_dir, ["origin_airport", *_MEASURES]), airport)
 
 
 def seasonal_pattern(spark: SparkSession, base_dir: str) -> DataFrame:
-    return kpis.seasonal_pattern(_flights(spark, base_dir), dims.dim_date(spark))
+    return kpis.seasonal_pattern(_flights(spark, base_dir, ["flight_date", *_MEASURES]), dims.dim_date(spark))
 
 
 def monthly_trend(spark: SparkSession, base_dir: str) -> DataFrame:
-    return kpis.monthly_trend(_flights(spark, base_dir), dims.dim_date(spark))
+    return kpis.monthly_trend(_flights(spark, base_dir, ["flight_date", *_MEASURES]), dims.dim_date(spark))
 
 
 def hourly_pattern(spark: SparkSession, base_dir: str) -> DataFrame:
-    return kpis.hourly_pattern(_flights(spark, base_dir))
+    return kpis.hourly_pattern(_flights(spark, base_dir, ["scheduled_departure_time", *_MEASURES]))
 
 
 def annual_kpis(spark: SparkSession, base_dir: str) -> DataFrame:
-    return kpis.annual_kpis(_flights(spark, base_dir), dims.dim_date(spark))
+    return kpis.annual_kpis(_flights(spark, base_dir, ["flight_date", *_MEASURES]), dims.dim_date(spark))
 
 
 def weekday_pattern(spark: SparkSession, base_dir: str) -> DataFrame:
-    return kpis.weekday_pattern(_flights(spark, base_dir), dims.dim_date(spark))
+    return kpis.weekday_pattern(_flights(spark, base_dir, ["flight_date", *_MEASURES]), dims.dim_date(spark))
 
 
 def kpis_by(spark: SparkSession, base_dir: str) -> DataFrame:
-    return kpis.kpis_by(_flights(spark, base_dir), dims.dim_date(spark))
+    return kpis.kpis_by(
+        _flights(spark, base_dir, ["carrier_code", "origin_airport", "flight_date", *_MEASURES]), dims.dim_date(spark)
+    )
 
 
 def route_kpis(spark: SparkSession, base_dir: str) -> DataFrame:
-    return kpis.route_kpis(_flights(spark, base_dir))
+    return kpis.route_kpis(_flights(spark, base_dir, ["origin_airport", "destination_airport", *_MEASURES]))
 
 
 def delay_causes(spark: SparkSession, base_dir: str) -> DataFrame:
-    return kpis.delay_causes(_flights(spark, base_dir))
+    return kpis.delay_causes(_flights(spark, base_dir, ["is_cancelled", *_CAUSES]))
 
 
 def delay_cause_shares(spark: SparkSession, base_dir: str) -> DataFrame:
-    return kpis.delay_cause_shares(_flights(spark, base_dir))
+    return kpis.delay_cause_shares(_flights(spark, base_dir, ["is_cancelled", *_CAUSES]))
 
 
 def methodology_comparison(spark: SparkSession, base_dir: str) -> DataFrame:
-    return kpis.methodology_comparison(_flights(spark, base_dir))
+    return kpis.methodology_comparison(_flights(spark, base_dir, _MEASURES))
 
 
 def delay_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
-    return kpis.delay_distribution(_flights(spark, base_dir))
+    return kpis.delay_distribution(_flights(spark, base_dir, _MEASURES))
 
 
 def approx_delay_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
-    return kpis.approx_delay_quantiles(_flights(spark, base_dir))
+    return kpis.approx_delay_quantiles(_flights(spark, base_dir, ["carrier_code", *_MEASURES]))
 
 
 def approx_distinct_tails(spark: SparkSession, base_dir: str) -> DataFrame:
-    return kpis.approx_distinct_tails(_flights(spark, base_dir))
+    return kpis.approx_distinct_tails(_flights(spark, base_dir, ["carrier_code", "flight_date", "tail_number"]))
 
 
 def on_time_threshold_sensitivity(spark: SparkSession, base_dir: str) -> DataFrame:
-    return kpis.on_time_threshold_sensitivity(_flights(spark, base_dir))
+    return kpis.on_time_threshold_sensitivity(_flights(spark, base_dir, ["carrier_code", *_MEASURES]))
 
 
 def cause_attribution_gap(spark: SparkSession, base_dir: str) -> DataFrame:
-    return kpis.cause_attribution_gap(_flights(spark, base_dir))
+    return kpis.cause_attribution_gap(_flights(spark, base_dir, ["carrier_code", *_MEASURES, *_CAUSES]))
 
 
 def late_aircraft_by_hour(spark: SparkSession, base_dir: str) -> DataFrame:
-    return kpis.late_aircraft_by_hour(_flights(spark, base_dir))
+    return kpis.late_aircraft_by_hour(_flights(spark, base_dir, ["scheduled_departure_time", *_MEASURES, *_CAUSES]))
 
 
 # Star schema -----------------------------------------------------------------------------
@@ -260,7 +270,8 @@ def check_primary_keys(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def check_foreign_keys(spark: SparkSession, base_dir: str) -> DataFrame:
     carrier, airport, date = _dims(spark, base_dir)
-    return checks.check_foreign_keys(_flights(spark, base_dir), carrier, airport, date)
+    flights = _flights(spark, base_dir, ["carrier_code", "origin_airport", "flight_date"])
+    return checks.check_foreign_keys(flights, carrier, airport, date)
 
 
 def publish_fact_flights(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -1,8 +1,11 @@
 """Cleaning of landed departure rows into typed flights.
 
-Every step is a column expression, so a whole table is cleaned in one narrow
-scan -> project -> filter stage; the only shuffle is the de-duplication of
-re-landed copies, which Spark pre-aggregates on the map side.
+The whole table is cleaned in one narrow scan -> project -> filter stage.
+The typing runs as three successive projections (normalized text, parsed
+parts, final values) so that each intermediate value is computed once per
+row; Catalyst keeps them apart because the shared expressions are not
+cheap.  The only shuffle is the de-duplication of re-landed copies, which
+Spark pre-aggregates on the map side.
 """
 
 from __future__ import annotations
@@ -10,42 +13,88 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flightmart.functions.dates import date_parse_failed, parse_flight_date
-from flightmart.functions.numbers import to_whole_int
+from flightmart.functions.dates import date_from_text, date_text
+from flightmart.functions.numbers import whole_int_from_parts, whole_number_parts
 from flightmart.functions.text import missing_to_null
-from flightmart.functions.times import conform_time
+from flightmart.functions.times import clock_parts, clock_text, time_from_parts
 from flightmart.schemas import CLEAN_COLUMNS, NUMERIC_FIELDS, RAW_FIELDS, TIME_FIELDS
 from flightmart.sources.manifest import attach_origin
 
 # Rows lacking any of these after typing cannot be attributed and are dropped.
 DROP_IF_NULL = ["carrier_code", "flight_date", "flight_number", "destination_airport"]
 
+_TEXT_FIELDS = ["carrier_code", "tail_number", "destination_airport"]
 
-def cancelled_flag(actual_elapsed: Column, wheels_off: Column) -> Column:
+
+def cancelled_flag(actual_elapsed_minutes: Column, wheels_off_raw: Column) -> Column:
     """1 when the actual elapsed time is 0 and the raw wheels-off text begins ``00:00``.
 
     Tested on the raw text, before clock times are wrapped, so a wheels-off of
     ``24:00`` is not a cancellation.
     """
-    hit = (to_whole_int(actual_elapsed) == 0) & wheels_off.startswith("00:00")
+    return _cancelled(actual_elapsed_minutes, wheels_off_raw.startswith("00:00"))
+
+
+def _cancelled(actual_elapsed_minutes: Column, wheels_off_at_zero: Column) -> Column:
+    hit = (actual_elapsed_minutes == 0) & wheels_off_at_zero
     return F.when(F.coalesce(hit, F.lit(False)), 1).otherwise(0)
 
 
-def clean_columns(time_rule: str = "wrap") -> list[Column]:
-    """The 19 clean flight columns computed from the raw text fields and ``origin_airport``."""
-    typed = {
-        "carrier_code": missing_to_null(F.col("carrier_code")),
-        "flight_date": parse_flight_date(F.col("date_text")),
-        "tail_number": missing_to_null(F.col("tail_number")),
+def typed_flights(df: DataFrame, keep: list[str], time_rule: str = "wrap") -> DataFrame:
+    """Type the raw text fields of ``df`` into the clean flight columns.
+
+    ``df`` holds the 17 raw fields, ``origin_airport`` and the ``keep``
+    columns, which pass through.  The result has ``keep``, the 19 clean
+    columns and ``date_failed`` (date text present but no date).
+    """
+    keep_cols = [F.col(c) for c in keep]
+    # 1. Normalized text of every field.
+    numeric = []
+    for raw in NUMERIC_FIELDS:
+        ok, head = whole_number_parts(F.col(raw))
+        numeric += [ok.alias(f"_ok_{raw}"), head.alias(f"_head_{raw}")]
+    step1 = df.select(
+        *keep_cols,
+        "origin_airport",
+        *[missing_to_null(F.col(c)).alias(c) for c in _TEXT_FIELDS],
+        date_text(F.col("date_text")).alias("_date"),
+        missing_to_null(F.col("date_text")).isNotNull().alias("_date_given"),
+        *numeric,
+        *[clock_text(F.col(raw)).alias(f"_clock_{raw}") for raw in TIME_FIELDS],
+        F.col("wheels_off").startswith("00:00").alias("_wheels_zero"),
+    )
+    # 2. Parsed values and clock parts.
+    clocks = []
+    for raw in TIME_FIELDS:
+        ok, parts = clock_parts(F.col(f"_clock_{raw}"))
+        clocks += [ok.alias(f"_cok_{raw}"), parts.alias(f"_cparts_{raw}")]
+    step2 = step1.select(
+        *keep_cols,
+        "origin_airport",
+        *_TEXT_FIELDS,
+        date_from_text(F.col("_date")).alias("flight_date"),
+        "_date_given",
+        *[whole_int_from_parts(F.col(f"_ok_{raw}"), F.col(f"_head_{raw}")).alias(n) for raw, n in NUMERIC_FIELDS.items()],
+        *clocks,
+        "_wheels_zero",
+    )
+    # 3. Clock times, cancellation flag and date failures.
+    final = {
+        **{c: F.col(c) for c in _TEXT_FIELDS},
+        "flight_date": F.col("flight_date"),
         "origin_airport": F.col("origin_airport"),
-        "destination_airport": missing_to_null(F.col("destination_airport")),
-        "is_cancelled": cancelled_flag(F.col("actual_elapsed"), F.col("wheels_off")),
+        **{n: F.col(n) for n in NUMERIC_FIELDS.values()},
+        **{
+            n: time_from_parts(F.col(f"_cok_{raw}"), F.col(f"_cparts_{raw}"), time_rule)
+            for raw, n in TIME_FIELDS.items()
+        },
+        "is_cancelled": _cancelled(F.col("actual_elapsed_minutes"), F.col("_wheels_zero")),
     }
-    for raw, name in NUMERIC_FIELDS.items():
-        typed[name] = to_whole_int(F.col(raw))
-    for raw, name in TIME_FIELDS.items():
-        typed[name] = conform_time(F.col(raw), time_rule)
-    return [typed[name].alias(name) for name in CLEAN_COLUMNS]
+    return step2.select(
+        *keep_cols,
+        *[final[c].alias(c) for c in CLEAN_COLUMNS],
+        (F.col("_date_given") & F.col("flight_date").isNull()).alias("date_failed"),
+    )
 
 
 def keep_row() -> Column:
@@ -57,8 +106,36 @@ def keep_row() -> Column:
 
 
 def distinct_records(df: DataFrame) -> DataFrame:
-    """One row per ``record_id``: re-landed copies are exact, so any copy will do."""
-    return df.dropDuplicates(["record_id"])
+    """One row per ``record_id``: re-landed copies are exact, so any copy will do.
+
+    The id and the text columns are grouping keys and every fixed-width
+    column is taken with ``first``: copies agree on all of them, and
+    fixed-width buffers keep this a hash aggregation with a map-side
+    partial step, so a group of many copies shrinks to one row before the
+    shuffle.
+    """
+    types = dict(df.dtypes)
+    keys = ["record_id", *[c for c in df.columns if c != "record_id" and types[c] == "string"]]
+    values = [c for c in df.columns if c not in keys]
+    if not values:
+        return df.distinct()
+    return df.groupBy(*keys).agg(*[F.first(c).alias(c) for c in values]).select(*df.columns)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over the cluster's cores when the input splits are fewer than them.
+
+    Cleaning is CPU-bound; a large landed table arrives in many splits and
+    is left as it is, but a few big unsplittable files would otherwise be
+    typed by a handful of tasks.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
+def _typed_landed(departures: DataFrame, export_files: DataFrame) -> DataFrame:
+    raw = spread(departures.select("record_id", "source_file", *RAW_FIELDS))
+    return typed_flights(attach_origin(raw, export_files, "source_file"), ["record_id", "source_file"])
 
 
 def typed_departures(departures: DataFrame, export_files: DataFrame) -> DataFrame:
@@ -66,74 +143,60 @@ def typed_departures(departures: DataFrame, export_files: DataFrame) -> DataFram
 
     Rows that cleaning drops are included, so per-file audits can count them.
     """
-    raw = departures.select("record_id", "source_file", *RAW_FIELDS)
-    with_origin = attach_origin(raw, export_files, "source_file")
-    typed = with_origin.select(
-        "record_id",
-        "source_file",
-        *clean_columns(),
-        date_parse_failed(F.col("date_text")).alias("date_failed"),
-    )
-    return distinct_records(typed.withColumn("kept", keep_row()))
+    return distinct_records(_typed_landed(departures, export_files).withColumn("kept", keep_row()))
 
 
-def clean_departures(departures: DataFrame, export_files: DataFrame) -> DataFrame:
-    """Typed, cleaned flights: one row per distinct ``record_id`` that has the required fields.
+def clean_with_source(
+    departures: DataFrame, export_files: DataFrame, columns: list[str] | None = None
+) -> DataFrame:
+    """``clean_departures`` plus the ``source_file`` of each row."""
+    return clean_departures(departures, export_files, ["source_file", *(columns or CLEAN_COLUMNS)])
 
-    The drop filter runs before the de-duplication shuffle (copies are
-    identical, so the order does not change the result) to shuffle fewer rows.
-    """
-    return clean_with_source(departures, export_files).drop("source_file")
 
+def clean_departures(
+    departures: DataFrame, export_files: DataFrame, columns: list[str] | None = None
+) -> DataFrame:
+    """Typed, cleaned flights: one row per distinct ``record_id`` that has the required fields.
 
-def clean_with_source(departures: DataFrame, export_files: DataFrame) -> DataFrame:
-    """``clean_departures`` plus the ``source_file`` of each row."""
-    raw = departures.select("record_id", "source_file", *RAW_FIELDS)
-    with_origin = attach_origin(raw, export_files, "source_file")
-    typed = with_origin.select("record_id", "source_file", *clean_columns())
-    return distinct_records(typed.filter(keep_row()))
+    ``columns`` narrows the result to the columns a report needs (with
+    ``record_id``), so only those are typed, de-duplicated and shuffled.
+    The keep flag is computed with the values and travels through the
+    de-duplication; filtering on it afterwards reads one boolean instead of
+    re-parsing dates and numbers in a pushed-down filter.
+    """
+    typed = _typed_landed(departures, export_files).withColumn("_kept", keep_row())
+    deduped = distinct_records(typed.select("record_id", "_kept", *(columns or CLEAN_COLUMNS)))
+    return deduped.filter(F.col("_kept")).drop("_kept")
 
 
-def _per_record(departures: DataFrame, columns: list[Column]) -> DataFrame:
-    return distinct_records(departures.select("record_id", *columns))
+def _per_record(departures: DataFrame, columns: list[str], time_rule: str = "wrap") -> DataFrame:
+    raw = spread(departures.select("record_id", *RAW_FIELDS)).withColumn("origin_airport", F.lit(None).cast("string"))
+    return distinct_records(typed_flights(raw, ["record_id"], time_rule).select("record_id", *columns))
 
 
 def parse_flight_dates(departures: DataFrame) -> DataFrame:
     """``record_id``, ``flight_date``, ``parse_failed`` for every distinct landed row."""
-    return _per_record(
-        departures,
-        [
-            parse_flight_date(F.col("date_text")).alias("flight_date"),
-            date_parse_failed(F.col("date_text")).alias("parse_failed"),
-        ],
-    )
+    out = _per_record(departures, ["flight_date", "date_failed"])
+    return out.withColumnRenamed("date_failed", "parse_failed")
 
 
 def coerce_numerics(departures: DataFrame) -> DataFrame:
     """``record_id`` and the ten integer columns for every distinct landed row."""
-    return _per_record(
-        departures, [to_whole_int(F.col(raw)).alias(name) for raw, name in NUMERIC_FIELDS.items()]
-    )
+    return _per_record(departures, list(NUMERIC_FIELDS.values()))
 
 
 def flag_cancellations(departures: DataFrame) -> DataFrame:
     """``record_id``, ``is_cancelled`` for every distinct landed row, from the raw text."""
-    return _per_record(
-        departures,
-        [cancelled_flag(F.col("actual_elapsed"), F.col("wheels_off")).alias("is_cancelled")],
-    )
+    return _per_record(departures, ["is_cancelled"])
 
 
 def conform_times(departures: DataFrame, overflow: str = "wrap") -> DataFrame:
     """``record_id`` and the three clock times as ``HH:MM:SS`` under an overflow rule.
 
     ``wrap`` takes hours past midnight modulo 24, ``keep`` writes them as
-    exported and ``null`` drops them; see ``conform_time``.
+    exported and ``null`` drops them; see ``time_from_parts``.
     """
-    return _per_record(
-        departures,
-        [conform_time(F.col(raw), overflow).alias(name) for raw, name in TIME_FIELDS.items()],
-    )
+    return _per_record(departures, list(TIME_FIELDS.values()), overflow)
 
 
 def normalize_times(departures: DataFrame) -> DataFrame:

@@ -7,8 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flightmart.functions.dates import date_parse_failed
-from flightmart.operators.clean import clean_columns, keep_row
+from flightmart.operators.clean import keep_row, typed_flights
 from flightmart.schemas import CLEAN_COLUMNS
 from flightmart.sources.exports import files_without_header, read_raw_exports
 from flightmart.sources.manifest import attach_origin
@@ -20,10 +19,7 @@ INGEST_COLUMNS = ["file_name", "line_no", *CLEAN_COLUMNS]
 def typed_exports(export_lines: DataFrame, export_files: DataFrame) -> DataFrame:
     """Every record of every export file, typed as a landed row is, with ``date_failed`` and ``kept``."""
     records = attach_origin(read_raw_exports(export_lines), export_files, "file_name")
-    typed = records.select(
-        "file_name", "line_no", *clean_columns(), date_parse_failed(F.col("date_text")).alias("date_failed")
-    )
-    return typed.withColumn("kept", keep_row())
+    return typed_flights(records, ["file_name", "line_no"]).withColumn("kept", keep_row())
 
 
 def export_report(typed: DataFrame) -> DataFrame:

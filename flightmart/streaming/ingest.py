@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from flightmart.functions.measures import on_time, operated
-from flightmart.operators.clean import clean_columns, keep_row
+from flightmart.operators.clean import keep_row, typed_flights
 from flightmart.schemas import CLEAN_COLUMNS, DEPARTURES_SCHEMA, RAW_FIELDS
 from flightmart.sources.manifest import attach_origin
 
@@ -38,9 +38,7 @@ def clean_stream(landed: DataFrame, export_files: DataFrame, dedupe_horizon: str
     ``landed_at`` watermark instead.
     """
     raw = landed.select("record_id", "source_file", "landed_at", *RAW_FIELDS)
-    typed = attach_origin(raw, export_files, "source_file").select(
-        "record_id", "landed_at", *clean_columns()
-    )
+    typed = typed_flights(attach_origin(raw, export_files, "source_file"), ["record_id", "landed_at"])
     kept = typed.filter(keep_row())
     if dedupe_horizon:
         deduped = kept.withWatermark("landed_at", dedupe_horizon).dropDuplicatesWithinWatermark(["record_id"])

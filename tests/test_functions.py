@@ -69,7 +69,7 @@ def test_cancellation_flag(spark):
     rows = [("0", "00:00"), ("0", "00:00:00"), ("0.0", "00:00"), ("0", "24:00"), ("118", "00:00"),
             ("0", " 00:00"), (None, "00:00"), ("0", None), ("NA", "00:00")]
     df = spark.createDataFrame(rows, "e string, w string")
-    got = [r[0] for r in df.select(cancelled_flag(F.col("e"), F.col("w"))).collect()]
+    got = [r[0] for r in df.select(cancelled_flag(to_whole_int(F.col("e")), F.col("w"))).collect()]
     assert got == [1, 1, 1, 0, 0, 0, 0, 0, 0]
 
 
