@@ -18,6 +18,7 @@ from flightmart.functions.numbers import whole_int_from_parts, whole_number_part
 from flightmart.functions.text import missing_to_null
 from flightmart.functions.times import clock_parts, clock_text, time_from_parts
 from flightmart.schemas import CLEAN_COLUMNS, NUMERIC_FIELDS, RAW_FIELDS, TIME_FIELDS
+from flightmart.operators.util import spread
 from flightmart.sources.manifest import attach_origin
 
 # Rows lacking any of these after typing cannot be attributed and are dropped.
@@ -122,17 +123,6 @@ def distinct_records(df: DataFrame) -> DataFrame:
     return df.groupBy(*keys).agg(*[F.first(c).alias(c) for c in values]).select(*df.columns)
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread rows over the cluster's cores when the input splits are fewer than them.
-
-    Cleaning is CPU-bound; a large landed table arrives in many splits and
-    is left as it is, but a few big unsplittable files would otherwise be
-    typed by a handful of tasks.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
-
-
 def _typed_landed(departures: DataFrame, export_files: DataFrame) -> DataFrame:
     raw = spread(departures.select("record_id", "source_file", *RAW_FIELDS))
     return typed_flights(attach_origin(raw, export_files, "source_file"), ["record_id", "source_file"])

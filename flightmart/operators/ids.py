@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def assign_flight_ids(flights: DataFrame, buckets: int | None = None, key: str = "record_id") -> DataFrame:
+def assign_flight_ids(
+    flights: DataFrame, buckets: int | None = None, key: str = "record_id", materialize: bool = True
+) -> DataFrame:
     """Add ``flight_id`` taking every value 1..N exactly once.
 
     Rows are spread over ``buckets`` hash buckets of the unique ``key``; each
@@ -14,16 +16,22 @@ def assign_flight_ids(flights: DataFrame, buckets: int | None = None, key: str =
     bucket sizes before it.  Only the per-bucket counts (``buckets`` rows, not
     the data) pass through a single task, and a rerun over the same input
     gives every row the same id, so a lost task recomputes the same ids.
+
+    With ``materialize`` the numbered rows are checkpointed to the shared
+    checkpoint folder, so the bucket sizes and the final ids read them
+    instead of computing ``flights`` twice.
     """
     spark = flights.sparkSession
     n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
     bucketed = flights.withColumn("_bucket", F.pmod(F.xxhash64(F.col(key)), F.lit(n)).cast("int"))
-    sizes = bucketed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_size"))
-    running = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    offsets = sizes.select("_bucket", (F.sum("_size").over(running) - F.col("_size")).alias("_offset"))
     numbered = bucketed.withColumn(
         "_rn", F.row_number().over(Window.partitionBy("_bucket").orderBy(F.col(key)))
     )
+    if materialize:
+        numbered = numbered.checkpoint(eager=True)
+    sizes = numbered.groupBy("_bucket").agg(F.max("_rn").alias("_size"))
+    running = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    offsets = sizes.select("_bucket", (F.sum("_size").over(running) - F.col("_size")).alias("_offset"))
     # At most ``n`` offset rows: a bounded broadcast.
     with_offset = numbered.join(F.broadcast(offsets), "_bucket", "inner")
     flight_id = (F.col("_offset") + F.col("_rn")).cast("bigint").alias("flight_id")

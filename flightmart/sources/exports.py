@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flightmart.functions.text import missing_to_null
-from flightmart.operators.util import broadcast_if_small
+from flightmart.operators.util import broadcast_if_small, spread
 from flightmart.schemas import EXPORT_HEADER_TO_FIELD, RAW_FIELDS
 
 # Widest record parsed; fields past it are ignored.
@@ -49,13 +49,19 @@ def _headers(export_lines: DataFrame) -> DataFrame:
         export_lines.filter(is_header(line))
         .groupBy("file_name")
         .agg(first.alias("_h"))
-        .select(F.col("file_name").alias("_hfile"), F.col("_h.no").alias("_hno"), _as_array(F.col("_h.text")).alias("_names"))
+        .select(F.col("file_name").alias("_hfile"), F.col("_h.no").alias("_hno"), _parse_csv(F.col("_h.text")).alias("_hrec"))
+        .select("_hfile", "_hno", _fields(F.col("_hrec")).alias("_names"))
     )
 
 
-def _as_array(csv_text: Column) -> Column:
-    parsed = F.from_csv(csv_text, F.lit(_FIELDS_DDL), _CSV_OPTIONS)
-    return F.array(*[parsed[f"_c{i}"] for i in range(MAX_FIELDS)])
+def _parse_csv(csv_text: Column) -> Column:
+    """The line parsed as one CSV record: a struct of up to ``MAX_FIELDS`` text fields."""
+    return F.from_csv(csv_text, F.lit(_FIELDS_DDL), _CSV_OPTIONS)
+
+
+def _fields(record: Column) -> Column:
+    """The fields of a parsed record as an array, in record order."""
+    return F.array(*[record[f"_c{i}"] for i in range(MAX_FIELDS)])
 
 
 def files_without_header(export_lines: DataFrame) -> DataFrame:
@@ -73,10 +79,13 @@ def read_raw_exports(export_lines: DataFrame) -> DataFrame:
     """
     headers = broadcast_if_small(_headers(export_lines), 200_000)
     line = without_cr(F.col("line"))
-    body = export_lines.join(
+    body = spread(export_lines).join(
         headers, (F.col("file_name") == F.col("_hfile")) & (F.col("line_no") > F.col("_hno")), "inner"
     ).filter(~line.rlike(r"^\s*$"))
-    parsed = body.select("file_name", "line_no", _as_array(line).alias("_fields"), "_names")
+    # Parse each line once into a struct, then spread it into an array in a
+    # separate projection, so the parser is not re-run per field.
+    records = body.select("file_name", "line_no", _parse_csv(line).alias("_rec"), "_names")
+    parsed = records.select("file_name", "line_no", _fields(F.col("_rec")).alias("_fields"), "_names")
     bound = []
     for header, field in EXPORT_HEADER_TO_FIELD.items():
         pos = F.array_position(F.col("_names"), F.lit(header)).cast("int")

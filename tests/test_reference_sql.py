@@ -7,6 +7,7 @@ import pytest
 from flightmart import jobs
 from flightmart.operators import clean_sql
 from flightmart.plans import audits_sql, kpis_sql
+from flightmart.sources import load_files_sql
 
 from conftest import data_dir, duck, norm
 
@@ -57,6 +58,8 @@ CASES = {
     "check_column_constraints": (jobs.check_column_constraints, audits_sql.CHECK_COLUMN_CONSTRAINTS_SQL),
     "check_primary_keys": (jobs.check_primary_keys, audits_sql.CHECK_PRIMARY_KEYS_SQL),
     "check_foreign_keys": (jobs.check_foreign_keys, audits_sql.CHECK_FOREIGN_KEYS_SQL),
+    "export_load_csv": (jobs.export_load_csv, load_files_sql.EXPORT_LOAD_CSV_SQL),
+    "load_staging": (jobs.load_staging, load_files_sql.LOAD_STAGING_SQL),
 }
 
 # Reports whose row order is part of the result.
