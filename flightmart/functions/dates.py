@@ -18,27 +18,28 @@ def date_text(raw: Column) -> Column:
     return F.translate(strip_ws(missing_to_null(raw)), "-", "/")
 
 
-def date_from_text(s: Column) -> Column:
+def date_from_text(s: Column, year_first: bool = True) -> Column:
     """Date of ``M/D/YYYY`` or ``YYYY/M/D`` text from ``date_text``; null when impossible.
 
     A four-digit leading year is unambiguous, so year-first text is accepted
-    next to month-first text.  Dates that do not exist (``02/30/2022``) give null.
+    next to month-first text; ``year_first=False`` reads month-first text only,
+    as a strict single-format load would.  Dates that do not exist
+    (``02/30/2022``) give null.
     """
-    return (
-        F.when(s.rlike(MONTH_FIRST), F.try_to_date(s, "M/d/yyyy"))
-        .when(s.rlike(YEAR_FIRST), F.try_to_date(s, "yyyy/M/d"))
-        .cast("date")
-    )
+    parsed = F.when(s.rlike(MONTH_FIRST), F.try_to_date(s, "M/d/yyyy"))
+    if year_first:
+        parsed = parsed.when(s.rlike(YEAR_FIRST), F.try_to_date(s, "yyyy/M/d"))
+    return parsed.cast("date")
 
 
-def parse_flight_date(raw: Column) -> Column:
+def parse_flight_date(raw: Column, year_first: bool = True) -> Column:
     """Parse ``M/D/YYYY``, ``M-D-YYYY``, ``YYYY-M-D`` or ``YYYY/M/D`` text to a date."""
-    return date_from_text(date_text(raw))
+    return date_from_text(date_text(raw), year_first)
 
 
-def date_parse_failed(raw: Column) -> Column:
+def date_parse_failed(raw: Column, year_first: bool = True) -> Column:
     """True when the date text is present but gives no date."""
-    return missing_to_null(raw).isNotNull() & parse_flight_date(raw).isNull()
+    return missing_to_null(raw).isNotNull() & parse_flight_date(raw, year_first).isNull()
 
 
 def date_text_format(raw: Column) -> Column:

@@ -7,7 +7,10 @@ from pyspark.sql import functions as F
 
 
 def assign_flight_ids(
-    flights: DataFrame, buckets: int | None = None, key: str = "record_id", materialize: bool = True
+    flights: DataFrame,
+    buckets: int | None = None,
+    key: str | list[str] = "record_id",
+    materialize: bool = True,
 ) -> DataFrame:
     """Add ``flight_id`` taking every value 1..N exactly once.
 
@@ -20,13 +23,16 @@ def assign_flight_ids(
     With ``materialize`` the numbered rows are checkpointed to the shared
     checkpoint folder, so the bucket sizes and the final ids read them
     instead of computing ``flights`` twice.
+
+    ``key`` names a unique column, or several columns; rows equal in all of
+    them are interchangeable, so the set of ids stays the same on a rerun.
     """
     spark = flights.sparkSession
     n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-    bucketed = flights.withColumn("_bucket", F.pmod(F.xxhash64(F.col(key)), F.lit(n)).cast("int"))
-    numbered = bucketed.withColumn(
-        "_rn", F.row_number().over(Window.partitionBy("_bucket").orderBy(F.col(key)))
-    )
+    keys = [key] if isinstance(key, str) else list(key)
+    bucketed = flights.withColumn("_bucket", F.pmod(F.xxhash64(*keys), F.lit(n)).cast("int"))
+    order = [F.col(k).asc_nulls_first() for k in keys]
+    numbered = bucketed.withColumn("_rn", F.row_number().over(Window.partitionBy("_bucket").orderBy(*order)))
     if materialize:
         numbered = numbered.checkpoint(eager=True)
     sizes = numbered.groupBy("_bucket").agg(F.max("_rn").alias("_size"))

@@ -80,3 +80,9 @@ def test_hundredths(spark):
     got = [r[0] for r in df.select(hundredths(F.col("n"), F.col("d"))).collect()]
     # 1/8 = 0.125 rounds half away from zero to 0.13; -0.125 to -0.13; 0.005 to 0.01.
     assert got == [0.0, 0.13, -0.13, 0.01, -0.01, 12.14, 0.0, None, None, None, 66.67]
+
+
+def test_month_first_only_mode(spark):
+    values = ["01/15/2022", "07-04-2023", "2022-10-01", "2022/1/5"]
+    got = one_column(spark, values, lambda c: parse_flight_date(c, year_first=False))
+    assert got == [dt.date(2022, 1, 15), dt.date(2023, 7, 4), None, None]

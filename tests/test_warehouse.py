@@ -159,3 +159,43 @@ def test_append_jdbc_embedded(spark, flights):
     jdbc.append_jdbc(rows, url, "fact_flights", batch_size=50, connections=2)
     back = jdbc.read_jdbc(spark, url, "fact_flights")
     assert back.count() == 2 * rows.count()
+
+
+def test_reload_fact_from_load_file(spark, tables, flights, scratch):
+    from flightmart.plans.warehouse import reload_fact
+
+    path = os.path.join(scratch, "load")
+    load_files.export_load_csv(flights, path)
+    result = reload_fact(spark, path, dim_carrier(tables.carrier_ref), dim_airport(tables.airport_ref),
+                         dim_date(spark), os.path.join(scratch, "fact"))
+    fact = result.candidate
+    n = flights.count()
+    assert sorted(r[0] for r in fact.select("flight_id").collect()) == list(range(1, n + 1))
+    assert norm(fact.select(*CLEAN_COLUMNS).collect()) == norm(flights.select(*CLEAN_COLUMNS).collect())
+    assert not result.published  # the carrier list repeats a code
+
+
+def test_column_checks_on_damaged_copy(spark, tables, flights):
+    from flightmart.operators.checks import check_column_constraints, check_foreign_keys
+
+    # Made-up damage for the test: an unknown carrier, a bad width, a null time, a long tail.
+    bad = flights.limit(4).withColumn("carrier_code", F.lit("ZZZ")).withColumn(
+        "scheduled_departure_time", F.lit(None).cast("string")
+    ).withColumn("tail_number", F.lit("N1234567890"))
+    fact = candidate_fact(flights.unionByName(bad))
+    counts = {
+        (r["table_name"], r["column_name"], r["rule"]): r["violations"]
+        for r in check_column_constraints(fact, dim_carrier(tables.carrier_ref), dim_airport(tables.airport_ref)).collect()
+    }
+    base = {
+        (r["table_name"], r["column_name"], r["rule"]): r["violations"]
+        for r in check_column_constraints(candidate_fact(flights), dim_carrier(tables.carrier_ref),
+                                          dim_airport(tables.airport_ref)).collect()
+    }
+    assert counts[("fact", "carrier_code", "width")] == base[("fact", "carrier_code", "width")] + 4
+    assert counts[("fact", "scheduled_departure_time", "not_null")] == base[("fact", "scheduled_departure_time", "not_null")] + 4
+    assert counts[("fact", "tail_number", "width")] == base[("fact", "tail_number", "width")] + 4
+    orphans = {(r["fk"], r["value"]): r["flights"] for r in check_foreign_keys(
+        flights.unionByName(bad), dim_carrier(tables.carrier_ref), dim_airport(tables.airport_ref), dim_date(spark)
+    ).collect()}
+    assert orphans[("carrier", "ZZZ")] == 4
