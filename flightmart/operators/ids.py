@@ -5,40 +5,32 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+# monotonically_increasing_id() keeps the row's position in its partition in the low 33 bits.
+_POSITION_BITS = 33
 
-def assign_flight_ids(
-    flights: DataFrame,
-    buckets: int | None = None,
-    key: str | list[str] = "record_id",
-    materialize: bool = True,
-) -> DataFrame:
-    """Add ``flight_id`` taking every value 1..N exactly once.
-
-    Rows are spread over ``buckets`` hash buckets of the unique ``key``; each
-    bucket numbers its rows by ``key`` and adds the running total of the
-    bucket sizes before it.  Only the per-bucket counts (``buckets`` rows, not
-    the data) pass through a single task, and a rerun over the same input
-    gives every row the same id, so a lost task recomputes the same ids.
 
-    With ``materialize`` the numbered rows are checkpointed to the shared
-    checkpoint folder, so the bucket sizes and the final ids read them
-    instead of computing ``flights`` twice.
+def assign_flight_ids(flights: DataFrame) -> DataFrame:
+    """Add ``flight_id`` taking every value 1..N exactly once.
 
-    ``key`` names a unique column, or several columns; rows equal in all of
-    them are interchangeable, so the set of ids stays the same on a rerun.
+    The rows are first checkpointed to the shared checkpoint folder, which
+    fixes their partitions: a recomputed task then reads the same rows in the
+    same order.  Each row's partition and position come from
+    ``monotonically_increasing_id``; the id is the row's position plus the
+    number of rows in all earlier partitions.  Nothing is sorted or shuffled
+    but the per-partition counts, one row per partition, which are broadcast.
+    A rerun gives the same set of ids; which row gets which is open.
     """
-    spark = flights.sparkSession
-    n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-    keys = [key] if isinstance(key, str) else list(key)
-    bucketed = flights.withColumn("_bucket", F.pmod(F.xxhash64(*keys), F.lit(n)).cast("int"))
-    order = [F.col(k).asc_nulls_first() for k in keys]
-    numbered = bucketed.withColumn("_rn", F.row_number().over(Window.partitionBy("_bucket").orderBy(*order)))
-    if materialize:
-        numbered = numbered.checkpoint(eager=True)
-    sizes = numbered.groupBy("_bucket").agg(F.max("_rn").alias("_size"))
-    running = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    offsets = sizes.select("_bucket", (F.sum("_size").over(running) - F.col("_size")).alias("_offset"))
-    # At most ``n`` offset rows: a bounded broadcast.
-    with_offset = numbered.join(F.broadcast(offsets), "_bucket", "inner")
-    flight_id = (F.col("_offset") + F.col("_rn")).cast("bigint").alias("flight_id")
-    return with_offset.select(flight_id, *flights.columns)
+    fixed = flights.checkpoint(eager=True)
+    mid = F.monotonically_increasing_id()
+    placed = fixed.select(
+        "*",
+        F.shiftright(mid, _POSITION_BITS).alias("_part"),
+        mid.bitwiseAND(F.lit((1 << _POSITION_BITS) - 1)).alias("_pos"),
+    )
+    sizes = placed.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
+    running = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    offsets = sizes.select("_part", (F.sum("_size").over(running) - F.col("_size")).alias("_offset"))
+    # One offset row per partition of ``fixed``: a broadcast bounded by the partition count.
+    numbered = placed.join(F.broadcast(offsets), "_part", "inner")
+    flight_id = (F.col("_offset") + F.col("_pos") + F.lit(1)).cast("bigint").alias("flight_id")
+    return numbered.select(flight_id, *flights.columns)

@@ -11,14 +11,14 @@ from flightmart.functions.times import clock_hour
 from flightmart.operators.checks import check_column_constraints, check_foreign_keys, check_primary_keys
 from flightmart.operators.ids import assign_flight_ids
 from flightmart.operators.util import broadcast_if_small
-from flightmart.schemas import CLEAN_COLUMNS, FACT_COLUMNS
+from flightmart.schemas import FACT_COLUMNS
 from flightmart.sources.load_files import load_staging
 from flightmart.sources.published import PublishedTable
 
 
-def candidate_fact(flights: DataFrame, buckets: int | None = None, key: str | list[str] = "record_id") -> DataFrame:
+def candidate_fact(flights: DataFrame) -> DataFrame:
     """Clean flights with a dense ``flight_id`` and the derived ``departure_hour`` and ``flight_month``."""
-    with_ids = assign_flight_ids(flights, buckets, key)
+    with_ids = assign_flight_ids(flights)
     return with_ids.select(
         *[c for c in FACT_COLUMNS if c not in ("departure_hour", "flight_month")],
         clock_hour(F.col("scheduled_departure_time")).alias("departure_hour"),
@@ -79,11 +79,10 @@ def publish_fact_flights(
     """
     spark = flights.sparkSession
     table = PublishedTable(spark, root)
-    # Rows without a landing id (reloaded from a load file) are numbered by their content.
-    key = "record_id" if "record_id" in flights.columns else CLEAN_COLUMNS
+    # Rows reloaded from a load file carry no landing id.
     if "record_id" not in flights.columns:
         flights = flights.withColumn("record_id", F.lit(None).cast("bigint"))
-    version = table.stage(candidate_fact(flights, key=key), writer)
+    version = table.stage(candidate_fact(flights), writer)
     stored = spark.read.parquet(table.version_path(version)).select(*FACT_COLUMNS)
     validation = validate(stored, dim_carrier, dim_airport, dim_date)
     published = validation.ok()

@@ -42,12 +42,16 @@ def test_dim_date(spark):
 
 def test_flight_ids_dense_and_stable(spark, flights):
     n = flights.count()
-    ids = assign_flight_ids(flights, buckets=5)
-    got = ids.select("flight_id").collect()
-    assert sorted(r[0] for r in got) == list(range(1, n + 1))
-    again = assign_flight_ids(flights.repartition(3), buckets=5)
-    pairs = lambda df: sorted((r[0], r[1]) for r in df.select("record_id", "flight_id").collect())
-    assert pairs(ids) == pairs(again)
+    ids = assign_flight_ids(flights)
+    got = sorted(r[0] for r in ids.select("flight_id").collect())
+    assert got == list(range(1, n + 1))
+    assert ids.select("record_id").distinct().count() == n
+    again = assign_flight_ids(flights.repartition(3))
+    assert sorted(r[0] for r in again.select("flight_id").collect()) == got
+
+
+def test_flight_ids_on_empty_input(spark, flights):
+    assert assign_flight_ids(flights.limit(0)).count() == 0
 
 
 def test_candidate_fact_columns(flights):
