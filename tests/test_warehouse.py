@@ -131,6 +131,7 @@ def test_load_file_round_trip(spark, flights, scratch):
 def test_load_staging_fails_on_bad_value(spark, scratch):
     path = os.path.join(scratch, "bad")
     os.makedirs(path)
+    # Made-up load file for the test: the second line has a fractional flight number.
     with open(os.path.join(path, "part-0.csv"), "w") as fh:
         fh.write("KV,2022-01-15,100,N1,SLK,ABC,08:00:00,08:00:00,120,118,0,08:15:00,15,0,0,0,0,0,0\n")
         fh.write("KV,2022-01-15,12.5,N1,SLK,ABC,08:00:00,08:00:00,120,118,0,08:15:00,15,0,0,0,0,0,0\n")
