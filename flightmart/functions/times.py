@@ -28,29 +28,41 @@ def clock_parts(text: Column) -> tuple[Column, Column]:
     return text.rlike(CLOCK), F.split(text, ":")
 
 
-def _two_digits(n: Column) -> Column:
-    return F.when(n < 10, F.concat(F.lit("0"), n.cast("string"))).otherwise(n.cast("string"))
+def clock_numbers(parts: Column) -> tuple[Column, Column, Column]:
+    """``(hour, minute, second)`` of ``clock_parts``; seconds are 0 when absent."""
+    hour = F.get(parts, 0).try_cast("bigint")
+    minute = F.get(parts, 1).try_cast("int")
+    second = F.coalesce(F.get(parts, 2).try_cast("int"), F.lit(0))
+    return hour, minute, second
 
 
-def time_from_parts(ok: Column, parts: Column, overflow: str = "wrap") -> Column:
-    """``HH:MM:SS`` from ``clock_parts``, or null.
+def _pad2(n: Column) -> Column:
+    return F.lpad(n.cast("string"), 2, "0")
+
+
+def time_from_numbers(ok: Column, hour: Column, minute: Column, second: Column, overflow: str = "wrap") -> Column:
+    """``HH:MM:SS`` from the parsed clock numbers, or null.
 
-    Minutes and seconds must be 0-59; seconds are 0 when absent.  Hours of 24
-    and more follow ``overflow``: ``wrap`` takes them modulo 24 (the flight
-    date is not rolled), ``keep`` writes them as exported, ``null`` rejects them.
+    Minutes and seconds must be 0-59.  Hours of 24 and more follow
+    ``overflow``: ``wrap`` takes them modulo 24 (the flight date is not
+    rolled), ``keep`` writes them as exported, ``null`` rejects them.
     """
     if overflow not in OVERFLOW_RULES:
         raise ValueError(f"overflow must be one of {OVERFLOW_RULES}, got {overflow!r}")
-    hour = F.get(parts, 0).try_cast("bigint")
-    minute = F.get(parts, 1).try_cast("int")
-    second = F.coalesce(F.get(parts, 2).try_cast("int"), F.lit(0))
     valid = ok & hour.isNotNull() & (minute <= 59) & (second <= 59)
     if overflow == "wrap":
-        hour = F.pmod(hour, F.lit(24))
+        hour_text = _pad2(F.pmod(hour, F.lit(24)))
     elif overflow == "null":
         valid = valid & (hour <= 23)
-    text = F.concat_ws(":", _two_digits(hour), _two_digits(minute), _two_digits(second))
-    return F.when(valid, text)
+        hour_text = _pad2(hour)
+    else:
+        hour_text = F.when(hour < 10, _pad2(hour)).otherwise(hour.cast("string"))
+    return F.when(valid, F.concat_ws(":", hour_text, _pad2(minute), _pad2(second)))
+
+
+def time_from_parts(ok: Column, parts: Column, overflow: str = "wrap") -> Column:
+    """``HH:MM:SS`` from ``clock_parts``, or null (see ``time_from_numbers``)."""
+    return time_from_numbers(ok, *clock_numbers(parts), overflow=overflow)
 
 
 def conform_time(raw: Column, overflow: str = "wrap") -> Column:

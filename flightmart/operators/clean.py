@@ -1,8 +1,8 @@
 """Cleaning of landed departure rows into typed flights.
 
 The whole table is cleaned in one narrow scan -> project -> filter stage.
-The typing runs as three successive projections (normalized text, parsed
-parts, final values) so that each intermediate value is computed once per
+The typing runs as successive projections (normalized text, parsed values,
+final values) so that each intermediate value is computed once per
 row; Catalyst keeps them apart because the shared expressions are not
 cheap.  The only shuffle is the de-duplication of re-landed copies, which
 Spark pre-aggregates on the map side.
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from flightmart.functions.dates import date_from_text, date_text
 from flightmart.functions.numbers import whole_int_from_parts, whole_number_parts
 from flightmart.functions.text import missing_to_null
-from flightmart.functions.times import clock_parts, clock_text, time_from_parts
+from flightmart.functions.times import clock_numbers, clock_parts, clock_text, time_from_numbers
 from flightmart.schemas import CLEAN_COLUMNS, NUMERIC_FIELDS, RAW_FIELDS, TIME_FIELDS
 from flightmart.operators.util import spread
 from flightmart.sources.manifest import attach_origin
@@ -41,12 +41,14 @@ def _cancelled(actual_elapsed_minutes: Column, wheels_off_at_zero: Column) -> Co
     return F.when(F.coalesce(hit, F.lit(False)), 1).otherwise(0)
 
 
-def typed_flights(df: DataFrame, keep: list[str], time_rule: str = "wrap") -> DataFrame:
+def typed_flights(df: DataFrame, keep: list[str], time_rule: str | None = "wrap") -> DataFrame:
     """Type the raw text fields of ``df`` into the clean flight columns.
 
     ``df`` holds the 17 raw fields, ``origin_airport`` and the ``keep``
     columns, which pass through.  The result has ``keep``, the 19 clean
-    columns and ``date_failed`` (date text present but no date).
+    columns and ``date_failed`` (date text present but no date).  With
+    ``time_rule=None`` the three clock columns hold their trimmed raw text,
+    to be conformed later by ``conform_clock_columns``.
     """
     keep_cols = [F.col(c) for c in keep]
     # 1. Normalized text of every field.
@@ -61,41 +63,52 @@ def typed_flights(df: DataFrame, keep: list[str], time_rule: str = "wrap") -> Da
         date_text(F.col("date_text")).alias("_date"),
         missing_to_null(F.col("date_text")).isNotNull().alias("_date_given"),
         *numeric,
-        *[clock_text(F.col(raw)).alias(f"_clock_{raw}") for raw in TIME_FIELDS],
+        *[clock_text(F.col(raw)).alias(name) for raw, name in TIME_FIELDS.items()],
         F.col("wheels_off").startswith("00:00").alias("_wheels_zero"),
     )
-    # 2. Parsed values and clock parts.
-    clocks = []
-    for raw in TIME_FIELDS:
-        ok, parts = clock_parts(F.col(f"_clock_{raw}"))
-        clocks += [ok.alias(f"_cok_{raw}"), parts.alias(f"_cparts_{raw}")]
+    # 2. Parsed dates and numbers, cancellation flag and date failures.
+    flight_date = date_from_text(F.col("_date"))
     step2 = step1.select(
         *keep_cols,
         "origin_airport",
         *_TEXT_FIELDS,
-        date_from_text(F.col("_date")).alias("flight_date"),
-        "_date_given",
+        flight_date.alias("flight_date"),
+        (F.col("_date_given") & flight_date.isNull()).alias("date_failed"),
         *[whole_int_from_parts(F.col(f"_ok_{raw}"), F.col(f"_head_{raw}")).alias(n) for raw, n in NUMERIC_FIELDS.items()],
-        *clocks,
+        *TIME_FIELDS.values(),
         "_wheels_zero",
     )
-    # 3. Clock times, cancellation flag and date failures.
-    final = {
-        **{c: F.col(c) for c in _TEXT_FIELDS},
-        "flight_date": F.col("flight_date"),
-        "origin_airport": F.col("origin_airport"),
-        **{n: F.col(n) for n in NUMERIC_FIELDS.values()},
-        **{
-            n: time_from_parts(F.col(f"_cok_{raw}"), F.col(f"_cparts_{raw}"), time_rule)
-            for raw, n in TIME_FIELDS.items()
-        },
-        "is_cancelled": _cancelled(F.col("actual_elapsed_minutes"), F.col("_wheels_zero")),
+    step3 = step2.withColumn(
+        "is_cancelled", _cancelled(F.col("actual_elapsed_minutes"), F.col("_wheels_zero"))
+    ).select(*keep, *CLEAN_COLUMNS, "date_failed")
+    return step3 if time_rule is None else conform_clock_columns(step3, time_rule)
+
+
+def conform_clock_columns(df: DataFrame, time_rule: str = "wrap") -> DataFrame:
+    """Conform the clock columns of ``df`` that hold trimmed raw time text to ``HH:MM:SS``.
+
+    Runs as successive projections (parts, numbers, text) so each value is
+    computed once; columns of ``df`` keep their order.
+    """
+    present = [c for c in TIME_FIELDS.values() if c in df.columns]
+    if not present:
+        return df
+    others = [c for c in df.columns if c not in present]
+    parts = []
+    for c in present:
+        ok, split = clock_parts(F.col(c))
+        parts += [ok.alias(f"_ok_{c}"), split.alias(f"_parts_{c}")]
+    step1 = df.select(*others, *parts)
+    numbers = []
+    for c in present:
+        hour, minute, second = clock_numbers(F.col(f"_parts_{c}"))
+        numbers += [F.col(f"_ok_{c}"), hour.alias(f"_h_{c}"), minute.alias(f"_m_{c}"), second.alias(f"_s_{c}")]
+    step2 = step1.select(*others, *numbers)
+    times = {
+        c: time_from_numbers(F.col(f"_ok_{c}"), F.col(f"_h_{c}"), F.col(f"_m_{c}"), F.col(f"_s_{c}"), time_rule)
+        for c in present
     }
-    return step2.select(
-        *keep_cols,
-        *[final[c].alias(c) for c in CLEAN_COLUMNS],
-        (F.col("_date_given") & F.col("flight_date").isNull()).alias("date_failed"),
-    )
+    return step2.select(*[times[c].alias(c) if c in times else F.col(c) for c in df.columns])
 
 
 def keep_row() -> Column:
@@ -123,9 +136,9 @@ def distinct_records(df: DataFrame) -> DataFrame:
     return df.groupBy(*keys).agg(*[F.first(c).alias(c) for c in values]).select(*df.columns)
 
 
-def _typed_landed(departures: DataFrame, export_files: DataFrame) -> DataFrame:
+def _typed_landed(departures: DataFrame, export_files: DataFrame, time_rule: str | None = "wrap") -> DataFrame:
     raw = spread(departures.select("record_id", "source_file", *RAW_FIELDS))
-    return typed_flights(attach_origin(raw, export_files, "source_file"), ["record_id", "source_file"])
+    return typed_flights(attach_origin(raw, export_files, "source_file"), ["record_id", "source_file"], time_rule)
 
 
 def typed_departures(departures: DataFrame, export_files: DataFrame) -> DataFrame:
@@ -154,9 +167,10 @@ def clean_departures(
     de-duplication; filtering on it afterwards reads one boolean instead of
     re-parsing dates and numbers in a pushed-down filter.
     """
-    typed = _typed_landed(departures, export_files).withColumn("_kept", keep_row())
+    typed = _typed_landed(departures, export_files, time_rule=None).withColumn("_kept", keep_row())
     deduped = distinct_records(typed.select("record_id", "_kept", *(columns or CLEAN_COLUMNS)))
-    return deduped.filter(F.col("_kept")).drop("_kept")
+    # Clock times are conformed after the shuffle, in a separate compiled stage.
+    return conform_clock_columns(deduped.filter(F.col("_kept")).drop("_kept"))
 
 
 def _per_record(departures: DataFrame, columns: list[str], time_rule: str = "wrap") -> DataFrame:
