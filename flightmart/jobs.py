@@ -96,7 +96,8 @@ def source_manifest(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def etl_report(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
-    return audits.etl_report(clean.typed_departures(t.departures, t.export_files))
+    typed = clean.typed_departures(t.departures, t.export_files, ["origin_airport", "is_cancelled"])
+    return audits.etl_report(typed)
 
 
 def etl_totals(spark: SparkSession, base_dir: str) -> DataFrame:

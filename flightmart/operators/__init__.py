@@ -1,0 +1 @@
+"""Table-level operators: cleaning, dimensions, ids, checks and sampling."""

@@ -141,12 +141,17 @@ def _typed_landed(departures: DataFrame, export_files: DataFrame, time_rule: str
     return typed_flights(attach_origin(raw, export_files, "source_file"), ["record_id", "source_file"], time_rule)
 
 
-def typed_departures(departures: DataFrame, export_files: DataFrame) -> DataFrame:
+def typed_departures(
+    departures: DataFrame, export_files: DataFrame, columns: list[str] | None = None
+) -> DataFrame:
     """Every distinct landed row, typed, with ``source_file``, ``date_failed`` and ``kept``.
 
     Rows that cleaning drops are included, so per-file audits can count them.
+    ``columns`` narrows the clean columns carried along to those an audit reads.
     """
-    return distinct_records(_typed_landed(departures, export_files).withColumn("kept", keep_row()))
+    typed = _typed_landed(departures, export_files, time_rule=None).withColumn("kept", keep_row())
+    narrowed = typed.select("record_id", "source_file", *(columns or CLEAN_COLUMNS), "date_failed", "kept")
+    return conform_clock_columns(distinct_records(narrowed))
 
 
 def clean_with_source(
