@@ -242,6 +242,16 @@ def late_aircraft_by_hour(spark: SparkSession, base_dir: str) -> DataFrame:
     return kpis.late_aircraft_by_hour(_flights(spark, base_dir, ["scheduled_departure_time", *_MEASURES, *_CAUSES]))
 
 
+def monthly_kpis_by_carrier(spark: SparkSession, base_dir: str) -> DataFrame:
+    flights = _flights(spark, base_dir, ["carrier_code", "flight_date", *_MEASURES])
+    return kpis.monthly_kpis_by_carrier(flights, dims.dim_date(spark))
+
+
+def delay_propagation(spark: SparkSession, base_dir: str) -> DataFrame:
+    columns = ["carrier_code", "tail_number", "flight_date", "scheduled_departure_time", *_MEASURES]
+    return kpis.delay_propagation(_flights(spark, base_dir, columns))
+
+
 # Star schema -----------------------------------------------------------------------------
 
 

@@ -53,6 +53,8 @@ CASES = {
     "on_time_threshold_sensitivity": (jobs.on_time_threshold_sensitivity, kpis_sql.ON_TIME_THRESHOLD_SENSITIVITY_SQL),
     "cause_attribution_gap": (jobs.cause_attribution_gap, kpis_sql.CAUSE_ATTRIBUTION_GAP_SQL),
     "late_aircraft_by_hour": (jobs.late_aircraft_by_hour, kpis_sql.LATE_AIRCRAFT_BY_HOUR_SQL),
+    "monthly_kpis_by_carrier": (jobs.monthly_kpis_by_carrier, kpis_sql.MONTHLY_KPIS_BY_CARRIER_SQL),
+    "delay_propagation": (jobs.delay_propagation, kpis_sql.DELAY_PROPAGATION_SQL),
     "dim_carrier": (jobs.dim_carrier, audits_sql.DIM_CARRIER_SQL),
     "dim_airport": (jobs.dim_airport, audits_sql.DIM_AIRPORT_SQL),
     "check_column_constraints": (jobs.check_column_constraints, audits_sql.CHECK_COLUMN_CONSTRAINTS_SQL),
