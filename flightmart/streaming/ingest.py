@@ -88,6 +88,21 @@ def daily_counts(cleaned: DataFrame) -> DataFrame:
     )
 
 
+def _snapshot_ids(spark: SparkSession, snapshots_dir: str) -> list[int]:
+    """Batch ids of the complete daily snapshots (those with a ``_SUCCESS`` marker)."""
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(snapshots_dir)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(root):
+        return []
+    ids = []
+    for status in fs.listStatus(root):
+        name = status.getPath().getName()
+        if name.startswith("batch_id=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            ids.append(int(name.split("=", 1)[1]))
+    return sorted(ids)
+
+
 def stream_daily_kpis(
     spark: SparkSession,
     landing_dir: str,
@@ -100,28 +115,40 @@ def stream_daily_kpis(
     """Keep daily per-carrier counts current as landed rows stream in.
 
     No watermark is set on the flight date, so a late row for an old date
-    still updates its day.  The state holds one row per carrier and day.
-    Each batch writes the days it changed to its own folder, replacing that
-    folder when a batch is replayed after a restart; ``read_daily_kpis``
-    takes the newest value of every day.
+    still updates its day.  The state holds one row per carrier and day, and
+    so does the table: each batch merges the days it changed into the
+    previous snapshot and writes a new snapshot folder named by its batch id.
+    A batch replayed after a restart rewrites its own folder with the same
+    content; ``read_daily_kpis`` reads the newest complete snapshot.
     """
     cleaned = clean_stream(landed_stream(spark, landing_dir, files_per_batch), export_files)
     daily = daily_counts(cleaned)
+    snapshots = f"{table_dir.rstrip('/')}/snapshots"
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(
-            f"{table_dir.rstrip('/')}/updates/batch_id={batch_id}"
-        )
+        session = batch.sparkSession
+        # The changed days are read twice below; keep them (one row per carrier and day) so the
+        # stateful aggregation runs once per batch.
+        changed = batch.persist()
+        earlier = [i for i in _snapshot_ids(session, snapshots) if i < batch_id]
+        merged = changed
+        if earlier:
+            previous = session.read.parquet(f"{snapshots}/batch_id={earlier[-1]}")
+            kept = previous.join(changed.select(*DAILY_KEYS), DAILY_KEYS, "left_anti")
+            merged = kept.unionByName(changed)
+        merged.write.mode("overwrite").parquet(f"{snapshots}/batch_id={batch_id}")
+        changed.unpersist()
 
     writer = daily.writeStream.outputMode("update").option("checkpointLocation", checkpoint_dir).foreachBatch(write_batch)
     return _run(writer, available_now)
 
 
 def read_daily_kpis(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The current daily table: for every carrier and day, its values from the newest batch."""
-    updates = spark.read.parquet(f"{table_dir.rstrip('/')}/updates")
+    """The current daily table: the newest complete snapshot."""
+    snapshots = f"{table_dir.rstrip('/')}/snapshots"
+    ids = _snapshot_ids(spark, snapshots)
+    if not ids:
+        raise FileNotFoundError(f"no daily snapshot under {table_dir}")
     values = ["flights", "cancelled", "operated", "on_time", "delay_sum"]
-    newest = updates.groupBy(*DAILY_KEYS).agg(
-        F.max_by(F.struct(*values), F.col("batch_id")).alias("_v")
-    )
-    return newest.select(*DAILY_KEYS, *[F.col(f"_v.{v}").cast("bigint").alias(v) for v in values])
+    table = spark.read.parquet(f"{snapshots}/batch_id={ids[-1]}")
+    return table.select(*DAILY_KEYS, *[F.col(v).cast("bigint").alias(v) for v in values])
