@@ -28,6 +28,7 @@ def assign_flight_ids(flights: DataFrame) -> DataFrame:
         mid.bitwiseAND(F.lit((1 << _POSITION_BITS) - 1)).alias("_pos"),
     )
     sizes = placed.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
+    # The running total runs over one row per partition, so one task is enough.
     running = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     offsets = sizes.select("_part", (F.sum("_size").over(running) - F.col("_size")).alias("_offset"))
     # One offset row per partition of ``fixed``: a broadcast bounded by the partition count.
