@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from flightmart.session import use_shared_checkpoints
+
 # monotonically_increasing_id() keeps the row's position in its partition in the low 33 bits.
 _POSITION_BITS = 33
 
@@ -20,6 +22,7 @@ def assign_flight_ids(flights: DataFrame) -> DataFrame:
     but the per-partition counts, one row per partition, which are broadcast.
     A rerun gives the same set of ids; which row gets which is open.
     """
+    use_shared_checkpoints(flights.sparkSession)
     fixed = flights.checkpoint(eager=True)
     mid = F.monotonically_increasing_id()
     placed = fixed.select(

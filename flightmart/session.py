@@ -18,3 +18,9 @@ def shared_dir(spark: SparkSession) -> str:
 def job_dir(spark: SparkSession, name: str) -> str:
     """A fresh output folder for one run of job ``name`` under the shared folder."""
     return f"{shared_dir(spark)}/flightmart/{name}/{uuid.uuid4().hex}"
+
+
+def use_shared_checkpoints(spark: SparkSession) -> None:
+    """Point ``DataFrame.checkpoint`` at ``spark.checkpoint.dir`` when the context has no folder yet."""
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(shared_dir(spark))
