@@ -203,7 +203,7 @@ def conform_times(departures: DataFrame, overflow: str = "wrap") -> DataFrame:
     """``record_id`` and the three clock times as ``HH:MM:SS`` under an overflow rule.
 
     ``wrap`` takes hours past midnight modulo 24, ``keep`` writes them as
-    exported and ``null`` drops them; see ``time_from_parts``.
+    exported and ``null`` drops them; see ``time_from_numbers``.
     """
     return _per_record(departures, list(TIME_FIELDS.values()), overflow)
 

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql.types import (
-    BooleanType,
     DateType,
     IntegerType,
     LongType,
@@ -110,14 +109,6 @@ DEPARTURES_SCHEMA = StructType(
     ]
 )
 
-EXPORT_LINES_SCHEMA = StructType(
-    [
-        StructField("file_name", StringType()),
-        StructField("line_no", LongType()),
-        StructField("line", StringType()),
-    ]
-)
-
 # Five delay-cause columns with the short names the cause reports use.
 CAUSES = {
     "carrier": "carrier_delay_minutes",
@@ -133,12 +124,3 @@ CALENDAR_END = "2026-02-28"
 
 # A flight departing this many minutes late or more is not on time.
 ON_TIME_THRESHOLD_MIN = 15
-
-MANIFEST_REPORT_SCHEMA = StructType(
-    [
-        StructField("file_name", StringType()),
-        StructField("origin_airport", StringType()),
-        StructField("listed", BooleanType()),
-        StructField("present", BooleanType()),
-    ]
-)
