@@ -17,6 +17,10 @@ from flightmart.functions.text import missing_to_null
 from flightmart.operators.util import broadcast_if_small, spread
 from flightmart.schemas import EXPORT_HEADER_TO_FIELD, RAW_FIELDS
 
+# Files whose parsed headers are shipped to every task; beyond it the records
+# join their headers through a shuffle on the file name.
+HEADER_BROADCAST_MAX_FILES = 20_000
+
 # Widest record parsed; fields past it are ignored.
 MAX_FIELDS = 24
 _FIELDS_DDL = ", ".join(f"_c{i} STRING" for i in range(MAX_FIELDS))
@@ -77,7 +81,8 @@ def read_raw_exports(export_lines: DataFrame) -> DataFrame:
     exactly.  A short record is padded with nulls.  Quoted fields holding line
     breaks are not supported, as records are single lines.
     """
-    headers = broadcast_if_small(_headers(export_lines), 200_000)
+    # About 1 KB per file (line number and parsed header names): broadcast up to ~20 MB.
+    headers = broadcast_if_small(_headers(export_lines), HEADER_BROADCAST_MAX_FILES)
     line = without_cr(F.col("line"))
     body = spread(export_lines).join(
         headers, (F.col("file_name") == F.col("_hfile")) & (F.col("line_no") > F.col("_hno")), "inner"
