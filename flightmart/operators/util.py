@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Rows a lookup table may hold and still be shipped whole to every task.
-BROADCAST_MAX_ROWS = 1_000_000
+# Rows a lookup table may hold and still be shipped whole to every task; the
+# lookups broadcast here (file names with origins, dimension keys) stay under
+# about 100 bytes a row, so this caps a broadcast near 25 MB.
+BROADCAST_MAX_ROWS = 250_000
 
 
 def has_at_most(df: DataFrame, max_rows: int) -> bool:
