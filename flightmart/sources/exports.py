@@ -19,7 +19,7 @@ from flightmart.schemas import EXPORT_HEADER_TO_FIELD, RAW_FIELDS
 
 # Files whose parsed headers are shipped to every task; beyond it the records
 # join their headers through a shuffle on the file name.
-HEADER_BROADCAST_MAX_FILES = 20_000
+HEADER_BROADCAST_MAX_FILES = 200_000
 
 # Widest record parsed; fields past it are ignored.
 MAX_FIELDS = 24
@@ -55,6 +55,15 @@ def _headers(export_lines: DataFrame) -> DataFrame:
         .agg(first.alias("_h"))
         .select(F.col("file_name").alias("_hfile"), F.col("_h.no").alias("_hno"), _parse_csv(F.col("_h.text")).alias("_hrec"))
         .select("_hfile", "_hno", _fields(F.col("_hrec")).alias("_names"))
+        .select(
+            "_hfile",
+            "_hno",
+            # 1-based position of each export column in this file's header (0 when absent).
+            *[
+                F.array_position(F.col("_names"), F.lit(header)).cast("int").alias(f"_pos_{field}")
+                for header, field in EXPORT_HEADER_TO_FIELD.items()
+            ],
+        )
     )
 
 
@@ -81,7 +90,7 @@ def read_raw_exports(export_lines: DataFrame) -> DataFrame:
     exactly.  A short record is padded with nulls.  Quoted fields holding line
     breaks are not supported, as records are single lines.
     """
-    # About 1 KB per file (line number and parsed header names): broadcast up to ~20 MB.
+    # About 100 bytes per file (line number and column positions): broadcast up to ~20 MB.
     headers = broadcast_if_small(_headers(export_lines), HEADER_BROADCAST_MAX_FILES)
     line = without_cr(F.col("line"))
     body = spread(export_lines).join(
@@ -89,11 +98,12 @@ def read_raw_exports(export_lines: DataFrame) -> DataFrame:
     ).filter(~line.rlike(r"^\s*$"))
     # Parse each line once into a struct, then spread it into an array in a
     # separate projection, so the parser is not re-run per field.
-    records = body.select("file_name", "line_no", _parse_csv(line).alias("_rec"), "_names")
-    parsed = records.select("file_name", "line_no", _fields(F.col("_rec")).alias("_fields"), "_names")
+    positions = [f"_pos_{field}" for field in EXPORT_HEADER_TO_FIELD.values()]
+    records = body.select("file_name", "line_no", _parse_csv(line).alias("_rec"), *positions)
+    parsed = records.select("file_name", "line_no", _fields(F.col("_rec")).alias("_fields"), *positions)
     bound = []
-    for header, field in EXPORT_HEADER_TO_FIELD.items():
-        pos = F.array_position(F.col("_names"), F.lit(header)).cast("int")
+    for field in EXPORT_HEADER_TO_FIELD.values():
+        pos = F.col(f"_pos_{field}")
         value = F.when(pos > 0, F.try_element_at(F.col("_fields"), pos))
         bound.append(missing_to_null(value).alias(field))
     return parsed.select("file_name", "line_no", *bound).select("file_name", "line_no", *RAW_FIELDS)
