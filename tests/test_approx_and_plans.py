@@ -82,3 +82,29 @@ def test_hourly_report_prunes_unused_columns(spark):
 def test_top_cancellation_days_is_top_k(spark):
     plan = _plan(jobs.worst_cancellation_days(spark, data_dir("sf0.001")))
     assert "TakeOrderedAndProject" in plan
+
+
+def test_broadcast_only_below_the_row_bound(spark):
+    from flightmart.operators.util import broadcast_if_small, has_at_most
+
+    small = spark.range(10)
+    assert has_at_most(small, 10) and not has_at_most(small, 9)
+    fact = spark.range(1000).withColumnRenamed("id", "k")
+    hinted = fact.join(broadcast_if_small(small.withColumnRenamed("id", "k"), 10), "k")
+    assert "BroadcastHashJoin" in _plan(hinted)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        unhinted = fact.join(broadcast_if_small(small.withColumnRenamed("id", "k"), 9), "k")
+        assert "BroadcastHashJoin" not in _plan(unhinted)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_spread_leaves_many_splits_alone(spark):
+    from flightmart.operators.util import spread
+
+    cores = spark.sparkContext.defaultParallelism
+    many = spark.range(0, 1000, numPartitions=cores * 2)
+    assert spread(many) is many
+    few = spark.range(0, 1000, numPartitions=1)
+    assert spread(few).rdd.getNumPartitions() == cores
