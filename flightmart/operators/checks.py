@@ -82,23 +82,33 @@ def check_primary_keys(
     )
 
 
-def _orphans(fk: str, flights: DataFrame, col: str, dim: DataFrame, dim_key: str) -> DataFrame:
-    # Reduce the fact to its distinct values first: the anti-join then handles one row per value.
-    values = flights.filter(F.col(col).isNotNull()).groupBy(F.col(col).alias("_v")).agg(
-        F.count(F.lit(1)).alias("flights")
-    )
-    keys = broadcast_if_small(dim.select(F.col(dim_key).alias("_v")).distinct())
-    missing = values.join(keys, "_v", "left_anti")
-    text = F.date_format("_v", "yyyy-MM-dd") if dict(flights.dtypes)[col] == "date" else F.col("_v")
-    return missing.select(F.lit(fk).alias("fk"), text.alias("value"), "flights")
-
-
 def check_foreign_keys(
     flights: DataFrame, dim_carrier: DataFrame, dim_airport: DataFrame, dim_date: DataFrame
 ) -> DataFrame:
-    """Carrier, origin and date values of the flights with no row in their dimension."""
-    return (
-        _orphans("carrier", flights, "carrier_code", dim_carrier, "carrier_code")
-        .unionByName(_orphans("origin", flights, "origin_airport", dim_airport, "airport_code"))
-        .unionByName(_orphans("date", flights, "flight_date", dim_date, "date_key"))
+    """Carrier, origin and date values of the flights with no row in their dimension.
+
+    One pass over the flights: each flight yields its three (link, value)
+    pairs, which are counted per value (partial aggregation on the map side)
+    and then anti-joined with the dimension keys; a null value passes.
+    """
+    links = F.explode(
+        F.array(
+            F.struct(F.lit("carrier").alias("fk"), F.col("carrier_code").alias("value")),
+            F.struct(F.lit("origin").alias("fk"), F.col("origin_airport").alias("value")),
+            F.struct(F.lit("date").alias("fk"), F.date_format("flight_date", "yyyy-MM-dd").alias("value")),
+        )
+    )
+    per_value = (
+        flights.select(links.alias("_l"))
+        .select("_l.fk", "_l.value")
+        .filter(F.col("value").isNotNull())
+        .groupBy("fk", "value")
+        .agg(F.count(F.lit(1)).alias("flights"))
+    )
+    keys = (
+        dim_carrier.select(F.lit("carrier").alias("fk"), F.col("carrier_code").alias("value"))
+        .unionByName(dim_airport.select(F.lit("origin").alias("fk"), F.col("airport_code").alias("value")))
+        .unionByName(dim_date.select(F.lit("date").alias("fk"), F.date_format("date_key", "yyyy-MM-dd").alias("value")))
+        .distinct()
     )
+    return per_value.join(broadcast_if_small(keys), ["fk", "value"], "left_anti").select("fk", "value", "flights")
