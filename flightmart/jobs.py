@@ -161,7 +161,7 @@ def duplicate_flight_audit(spark: SparkSession, base_dir: str) -> DataFrame:
 def reconcile_load(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per file: rows declared by the exporter, landed and loaded, and whether they agree."""
     t = Tables(spark, base_dir)
-    return audits.reconcile_load(t.export_files, t.departures, _flights_with_source(spark, base_dir, []))
+    return audits.reconcile_load(t.export_files, clean.typed_departures(t.departures, t.export_files, []))
 
 
 def tail_utilization(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -150,7 +150,8 @@ def typed_departures(
     ``columns`` narrows the clean columns carried along to those an audit reads.
     """
     typed = _typed_landed(departures, export_files, time_rule=None).withColumn("kept", keep_row())
-    narrowed = typed.select("record_id", "source_file", *(columns or CLEAN_COLUMNS), "date_failed", "kept")
+    wanted = CLEAN_COLUMNS if columns is None else columns
+    narrowed = typed.select("record_id", "source_file", *wanted, "date_failed", "kept")
     return conform_clock_columns(distinct_records(narrowed))
 
 
@@ -158,7 +159,7 @@ def clean_with_source(
     departures: DataFrame, export_files: DataFrame, columns: list[str] | None = None
 ) -> DataFrame:
     """``clean_departures`` plus the ``source_file`` of each row."""
-    return clean_departures(departures, export_files, ["source_file", *(columns or CLEAN_COLUMNS)])
+    return clean_departures(departures, export_files, ["source_file", *(CLEAN_COLUMNS if columns is None else columns)])
 
 
 def clean_departures(
@@ -173,7 +174,8 @@ def clean_departures(
     re-parsing dates and numbers in a pushed-down filter.
     """
     typed = _typed_landed(departures, export_files, time_rule=None).withColumn("_kept", keep_row())
-    deduped = distinct_records(typed.select("record_id", "_kept", *(columns or CLEAN_COLUMNS)))
+    wanted = CLEAN_COLUMNS if columns is None else columns
+    deduped = distinct_records(typed.select("record_id", "_kept", *wanted))
     # Clock times are conformed after the shuffle, in a separate compiled stage.
     return conform_clock_columns(deduped.filter(F.col("_kept")).drop("_kept"))
 
