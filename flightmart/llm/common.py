@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flightmart.session import job_dir
@@ -46,6 +46,34 @@ def hash_bucket(column: Column, buckets: int) -> Column:
     return F.crc32(F.coalesce(column.cast("string"), F.lit("")).cast("binary")) % buckets
 
 
+def keep_rows(docs: DataFrame, content: Column, keepers: DataFrame) -> DataFrame:
+    """Rows of ``docs`` whose ``doc_id`` and ``content`` are a row of ``keepers``, each such pair once.
+
+    ``keepers`` has two columns, the id (which may be null) and the content.
+    """
+    keepers = keepers.toDF("keeper_id", "keeper_content").distinct()
+    key, copy = free_name(docs, "content"), free_name(docs, "copy")
+    rows = docs.withColumn(key, content)
+    same = rows["doc_id"].eqNullSafe(keepers["keeper_id"]) & (rows[key] == keepers["keeper_content"])
+    # Only rows that repeat both id and content share a window.
+    copies = Window.partitionBy("doc_id", key).orderBy(F.lit(0))
+    kept = rows.join(keepers, same, "left_semi").withColumn(copy, F.row_number().over(copies))
+    return kept.where(F.col(copy) == 1).select(*docs.columns)
+
+
+def labelled_sample(rows: DataFrame, label: str, per_label: int) -> DataFrame:
+    """About ``per_label`` rows of each value of ``label``, all where there are fewer.
+
+    ``rows`` has ``doc_id``; its hash decides, so that reruns agree.  Rows without a label are left out.
+    """
+    rows = rows.where(F.col(label).isNotNull())
+    rates = [F.lit(value) for r in rows.groupBy(label).count().collect() for value in (r[0], per_label / r[1])]
+    if not rates:
+        return rows
+    draw = F.shiftrightunsigned(F.xxhash64(F.lit("sample"), "doc_id"), 11) / float(1 << 53)
+    return rows.where(draw < F.create_map(*rates)[F.col(label)])
+
+
 def word_pieces(data: bytes) -> Iterator[list[bytes]]:
     """The words of ``data`` in order, in lists of about a megabyte of text each."""
     start = 0

@@ -7,8 +7,9 @@ per document, page or conversation pair.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from flightmart.llm import simhash
+from flightmart.llm import bpe, exact_dedup, mixing, simhash
 from flightmart.sources.tables import read_table
 
 
@@ -16,3 +17,28 @@ def near_duplicate_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """SimHash fingerprint and near-duplicate group of every document (3-word shingles, 2 bits)."""
     groups = simhash.near_duplicates(read_table(spark, base_dir, "documents"), shingle_words=3, max_bits=2)
     return groups.select("doc_id", "fingerprint", "component_id")
+
+
+def exact_duplicate_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which row of each group of equal texts stays, for every document."""
+    return exact_dedup.exact_duplicates(read_table(spark, base_dir, "documents"))
+
+
+def source_mix(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many words the weighted mix takes from every document."""
+    plan = mixing.plan_mix(read_table(spark, base_dir, "documents"))
+    return plan.select(
+        "row.doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"), "copies"
+    )
+
+
+def token_round_trip(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Token ids of every document and the text they decode to, as digests."""
+    ranks = bpe.load_ranks(bpe.ranks_path())
+    encoded = bpe.encode(read_table(spark, base_dir, "documents").select("doc_id", "text"), ranks)
+    return encoded.select(
+        "row.doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(bpe.little_endian(F.col("ids")), 256).alias("ids_sha256"),
+        F.sha2(bpe.decoded_bytes(F.col("ids"), ranks), 256).alias("decoded_sha256"),
+    )

@@ -13,11 +13,11 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
-from flightmart.llm.common import LOWER_ASCII, free_name, shingle_pieces, stored
+from flightmart.llm.common import LOWER_ASCII, keep_rows, shingle_pieces, stored
 from flightmart.llm.components import connected_components
 
 BITS = 64
@@ -138,16 +138,5 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int
 
     All columns stay as they are.  Of rows that repeat id and text, one stays.
     """
-    keepers = (
-        near_duplicates(docs, shingle_words, max_bits)
-        .select(F.col("keeper.doc_id").alias("keeper_id"), F.col("keeper.text_hash").alias("keeper_hash"))
-        .distinct()
-    )
-    content, place = free_name(docs, "content"), free_name(docs, "place")
-    hashed = docs.withColumn(content, F.xxhash64(F.coalesce(F.col("text"), F.lit(""))))
-    kept = hashed.join(
-        keepers, hashed["doc_id"].eqNullSafe(F.col("keeper_id")) & (hashed[content] == F.col("keeper_hash")), "left_semi"
-    )
-    # Only rows that repeat id and text share a window.
-    copies = Window.partitionBy("doc_id", content).orderBy(F.lit(0))
-    return kept.withColumn(place, F.row_number().over(copies)).where(F.col(place) == 1).select(*docs.columns)
+    keepers = near_duplicates(docs, shingle_words, max_bits).select("keeper.*")
+    return keep_rows(docs, F.xxhash64(F.coalesce(F.col("text"), F.lit(""))), keepers)
