@@ -57,9 +57,17 @@ class WindowGains(dict):
     def __init__(self, toxic: bytes, ordinary: bytes):
         super().__init__()
         settings = zstandard.ZstdCompressionParameters(
-            strategy=zstandard.STRATEGY_LAZY2, min_match=4, search_log=6, hash_log=14, chain_log=14, window_log=17,
-            target_length=64, write_content_size=False, write_dict_id=False, write_checksum=False,
-        )
+            strategy=zstandard.STRATEGY_LAZY2,
+            min_match=4,
+            search_log=6,
+            hash_log=14,
+            chain_log=14,
+            window_log=17,
+            target_length=64,
+            write_content_size=False,
+            write_dict_id=False,
+            write_checksum=False,
+        )
         self.compressors = []
         for content in (toxic, ordinary):
             dictionary = zstandard.ZstdCompressionDict(content + FRAME, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
