@@ -8,9 +8,9 @@ weights calibrated on the labelled texts.
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from zlib import crc32
 
 import numpy as np
 import pandas as pd
@@ -21,7 +21,7 @@ from pyspark.sql.functions import pandas_udf
 
 from flightmart.llm.common import labelled_sample, word_pieces
 
-DOCUMENTS_PER_LABEL = 3000
+DOCUMENTS_PER_LABEL = 2000
 TRAINING_CHARS = 20_000
 
 # The compressor looks for no match in the last bytes of its input, so that each window needs an end
@@ -100,32 +100,37 @@ def _logistic(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
 
+def _following(texts: Sequence[str]) -> tuple[dict[bytes, int], int]:
+    """After how many different words each word beginning comes, and how many words there are."""
+    words, before = [], []
+    for text in texts:
+        last = 0
+        for piece in _words(text):
+            marks = list(map(crc32, piece))
+            words += [b" " + word[: max(SEGMENT_BYTES)] + b" " for word in piece]
+            before += [last, *marks[:-1]]
+            last = marks[-1] if marks else last
+    places: dict[bytes, int] = {}
+    for length in SEGMENT_BYTES if words else ():
+        segments, numbers = np.unique(np.array(words, f"S{length}"), return_inverse=True)
+        pairs = np.unique(numbers.astype(np.uint64) << np.uint64(32) | np.array(before, np.uint64))
+        counts = np.bincount((pairs >> np.uint64(32)).astype(np.int64))
+        often = counts > 1
+        places |= zip(segments[often].tolist(), counts[often].tolist())
+    return places, len(words) + 1
+
+
 def toxic_segments(toxic: Sequence[str], ordinary: Sequence[str]) -> list[bytes]:
     """Word beginnings typical of toxic text, the most telling first.
 
     What counts is after how many different words a segment follows, which copies of one text don't
     raise, against the same in ordinary text.
     """
-    before: list[dict[bytes, set[int]]] = []
-    sizes = []
-    for texts in (toxic, ordinary):
-        seen: dict[bytes, set[int]] = defaultdict(set)
-        size = 1
-        for text in texts:
-            for words in _words(text):
-                size += len(words)
-                for last, word in zip([b"", *words], words):
-                    padded = b" " + word + b" "
-                    for length in SEGMENT_BYTES:
-                        seen[padded[:length]].add(hash(last))
-                        if length >= len(padded):
-                            break
-        before.append(seen)
-        sizes.append(size)
+    (found, size), (usual, usual_size) = _following(toxic), _following(ordinary)
     evidence = {}
-    for segment, places in before[0].items():
-        ratio = len(places) / sizes[0] / ((len(before[1].get(segment, ())) + 0.5) / sizes[1])
-        if ratio > MIN_RATIO and (weight := len(places) * np.log(ratio)) >= MIN_EVIDENCE:
+    for segment, places in found.items():
+        ratio = places / size / ((usual.get(segment, 0) + 0.5) / usual_size)
+        if ratio > MIN_RATIO and (weight := places * np.log(ratio)) >= MIN_EVIDENCE:
             evidence[segment] = weight
     chosen: list[bytes] = []
     for segment in sorted(evidence, key=lambda s: (-evidence[s], -len(s), s)):
