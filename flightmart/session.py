@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import uuid
+from hashlib import sha256
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -20,6 +21,21 @@ def job_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/flightmart/{name}/{uuid.uuid4().hex}"
 
 
+def table_dir(spark: SparkSession, name: str, base_dir: str) -> str:
+    """The folder of table ``name`` made from the tables of ``base_dir``: the same for every run."""
+    return f"{shared_dir(spark)}/flightmart/tables/{name}/{sha256(base_dir.rstrip('/').encode()).hexdigest()[:16]}"
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once under the shared folder and return the written table.
+
+    Whatever reads it twice then reads files instead of recomputing.
+    """
+    path = job_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def use_shared_checkpoints(spark: SparkSession) -> None:
     """Point ``DataFrame.checkpoint`` at ``spark.checkpoint.dir`` when the context has no folder yet."""
     if not spark.sparkContext.getCheckpointDir():

@@ -2,8 +2,8 @@
 
 Files are given as one row per line (``file_name``, ``line_no``, ``line``).
 A file's preamble is skipped by locating its header line with one grouped
-aggregation; records are then parsed with Spark's CSV parser and bound to
-columns through the header's own field order, so files with quoted,
+aggregation; records are then split as CSV, however many fields they have, and
+bound to columns through the header's own field order, so files with quoted,
 reordered or missing headers land in one table without collecting anything
 per file to the driver.
 """
@@ -14,17 +14,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flightmart.functions.text import missing_to_null
-from flightmart.operators.util import broadcast_if_small, spread
+from flightmart.operators.util import broadcast_if_small
 from flightmart.schemas import EXPORT_HEADER_TO_FIELD, RAW_FIELDS
+from flightmart.session import stored
 
 # Files whose parsed headers are shipped to every task; beyond it the records
 # join their headers through a shuffle on the file name.
 HEADER_BROADCAST_MAX_FILES = 200_000
 
-# Widest record parsed; fields past it are ignored.
-MAX_FIELDS = 24
-_FIELDS_DDL = ", ".join(f"_c{i} STRING" for i in range(MAX_FIELDS))
-_CSV_OPTIONS = {"mode": "PERMISSIVE", "quote": '"', "escape": '"'}
+# A field and the comma before it: quoted, with quotes inside doubled, or up to the next comma.
+_FIELD = r',("[^"]*+(?:""[^"]*+)*+"|[^,]*)'
 
 
 def without_cr(line: Column) -> Column:
@@ -45,65 +44,70 @@ def detect_header(export_lines: DataFrame) -> DataFrame:
     )
 
 
-def _headers(export_lines: DataFrame) -> DataFrame:
-    """Per file with a header: its line number and the header text."""
-    line = without_cr(F.col("line"))
-    first = F.min_by(F.struct(F.col("line_no").alias("no"), line.alias("text")), F.col("line_no"))
-    return (
-        export_lines.filter(is_header(line))
-        .groupBy("file_name")
-        .agg(first.alias("_h"))
-        .select(F.col("file_name").alias("_hfile"), F.col("_h.no").alias("_hno"), _parse_csv(F.col("_h.text")).alias("_hrec"))
-        .select("_hfile", "_hno", _fields(F.col("_hrec")).alias("_names"))
-        .select(
-            "_hfile",
-            "_hno",
-            # 1-based position of each export column in this file's header (0 when absent).
-            *[
-                F.array_position(F.col("_names"), F.lit(header)).cast("int").alias(f"_pos_{field}")
-                for header, field in EXPORT_HEADER_TO_FIELD.items()
-            ],
-        )
-    )
+def csv_fields(line: Column) -> Column:
+    """The fields of a CSV line in order, quotes kept."""
+    return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD), F.lit(1))
 
 
-def _parse_csv(csv_text: Column) -> Column:
-    """The line parsed as one CSV record: a struct of up to ``MAX_FIELDS`` text fields."""
-    return F.from_csv(csv_text, F.lit(_FIELDS_DDL), _CSV_OPTIONS)
+def unquoted(field: Column) -> Column:
+    """The value of a field: without the quotes around it, doubled quotes inside as one."""
+    inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when((F.length(field) >= 2) & field.startswith('"') & field.endswith('"'), inner).otherwise(field)
 
 
-def _fields(record: Column) -> Column:
-    """The fields of a parsed record as an array, in record order."""
-    return F.array(*[record[f"_c{i}"] for i in range(MAX_FIELDS)])
+def file_headers(export_lines: DataFrame) -> DataFrame:
+    """Per file with a header: ``header_file``, its line number and where each export column stands.
 
+    Stored once, as a few numbers a file: the lines are searched a single time, whatever reads it.
+    """
+    line = without_cr(F.col("line"))
+    first = F.min_by(F.struct(F.col("line_no").alias("no"), line.alias("text")), F.col("line_no"))
+    found = export_lines.filter(is_header(line)).groupBy("file_name").agg(first.alias("_h"))
+    names = found.select(
+        F.col("file_name").alias("header_file"),
+        F.col("_h.no").alias("header_no"),
+        F.transform(csv_fields(F.col("_h.text")), unquoted).alias("_names"),
+    )
+    # 1-based position of each export column in this file's header (0 when absent).
+    positions = [
+        F.array_position(F.col("_names"), F.lit(header)).cast("int").alias(f"_pos_{field}")
+        for header, field in EXPORT_HEADER_TO_FIELD.items()
+    ]
+    return stored(names.select("header_file", "header_no", *positions), "export_headers")
 
-def files_without_header(export_lines: DataFrame) -> DataFrame:
-    """Names of the files that have no header line (they yield no records)."""
-    return detect_header(export_lines).filter(F.col("header_line_no").isNull()).select("file_name")
 
+def files_without_header(export_lines: DataFrame, headers: DataFrame) -> DataFrame:
+    """Names of the files that have no row in ``headers`` (they yield no records)."""
+    known = headers.select(F.col("header_file").alias("file_name"))
+    return export_lines.select("file_name").distinct().join(known, "file_name", "left_anti")
 
-def read_raw_exports(export_lines: DataFrame) -> DataFrame:
+
+def read_raw_exports(export_lines: DataFrame, headers: DataFrame | None = None) -> DataFrame:
     """Records after each file's header as the 17 raw text fields, bound by header name.
 
     One row per later non-blank line, repeats included, keyed by ``file_name``
     and ``line_no``.  Missing-value tokens become null; other values are kept
-    exactly.  A short record is padded with nulls.  Quoted fields holding line
-    breaks are not supported, as records are single lines.
+    exactly.  A short record is padded with nulls, a long one is read to its
+    end.  Quoted fields holding line breaks are not supported, as records are
+    single lines.  ``headers`` takes the result of ``file_headers`` where the
+    caller has it.
     """
+    if headers is None:
+        headers = file_headers(export_lines)
     # About 100 bytes per file (line number and column positions): broadcast up to ~20 MB.
-    headers = broadcast_if_small(_headers(export_lines), HEADER_BROADCAST_MAX_FILES)
+    small = broadcast_if_small(headers, HEADER_BROADCAST_MAX_FILES)
     line = without_cr(F.col("line"))
-    body = spread(export_lines).join(
-        headers, (F.col("file_name") == F.col("_hfile")) & (F.col("line_no") > F.col("_hno")), "inner"
+    body = export_lines.join(
+        small, (F.col("file_name") == F.col("header_file")) & (F.col("line_no") > F.col("header_no")), "inner"
     ).filter(~line.rlike(r"^\s*$"))
-    # Parse each line once into a struct, then spread it into an array in a
-    # separate projection, so the parser is not re-run per field.
+    # Split each line once, in a projection of its own, so that it is not split again per field.
     positions = [f"_pos_{field}" for field in EXPORT_HEADER_TO_FIELD.values()]
-    records = body.select("file_name", "line_no", _parse_csv(line).alias("_rec"), *positions)
-    parsed = records.select("file_name", "line_no", _fields(F.col("_rec")).alias("_fields"), *positions)
-    bound = []
-    for field in EXPORT_HEADER_TO_FIELD.values():
-        pos = F.col(f"_pos_{field}")
-        value = F.when(pos > 0, F.try_element_at(F.col("_fields"), pos))
-        bound.append(missing_to_null(value).alias(field))
-    return parsed.select("file_name", "line_no", *bound).select("file_name", "line_no", *RAW_FIELDS)
+    split = body.select("file_name", "line_no", csv_fields(line).alias("_fields"), *positions)
+    # Each step in a projection of its own: its value is used several times by the next.
+    values = split.select(
+        "file_name",
+        "line_no",
+        *[F.when(F.col(p) > 0, F.try_element_at(F.col("_fields"), F.col(p))).alias(p.removeprefix("_pos_")) for p in positions],
+    )
+    plain = values.select("file_name", "line_no", *[unquoted(F.col(c)).alias(c) for c in RAW_FIELDS])
+    return plain.select("file_name", "line_no", *[missing_to_null(F.col(c)).alias(c) for c in RAW_FIELDS])

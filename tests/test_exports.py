@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from flightmart.functions.text import MISSING_TOKENS
 from flightmart.plans.ingest import ingest_exports
 from flightmart.schemas import EXPORT_HEADER_TO_FIELD, RAW_FIELDS
-from flightmart.sources.exports import detect_header, files_without_header, read_raw_exports
+from flightmart.sources.exports import detect_header, file_headers, files_without_header, read_raw_exports
 from flightmart.sources.tables import read_table
 
 from conftest import data_dir
@@ -109,7 +109,7 @@ def test_edge_case_file_report(spark, scratch):
     assert detect_header(lines).collect()[0]["header_line_no"] == 7
     result = ingest_exports(lines, files, scratch)
     report = result.report.collect()[0].asDict()
-    assert report == {"file": "slk_kv_202201_b1.csv", "origin": "SLK", "raw_rows": 14, "date_parse_failures": 1,
+    assert report == {"file": "slk_kv_202201_b1.csv", "origin": "SLK", "has_header": True, "raw_rows": 14, "date_parse_failures": 1,
                       "rows_dropped": 5, "clean_rows": 9, "cancellations": 1}
     flights = {r["line_no"]: r for r in result.flights.collect()}
     assert flights[17]["is_cancelled"] == 0 and flights[17]["wheels_off_time"] == "00:00:00"
@@ -140,7 +140,18 @@ def test_layouts_bind_by_name(spark, scratch):
     assert got[("ccc_kv_202201_b3.csv", 3)]["destination_airport"] == "SLK"
     short = got[("ccc_kv_202201_b3.csv", 6)]
     assert short["delay_late_aircraft"] == "01/16/2022" and short["date_text"] is None
-    assert [r[0] for r in files_without_header(lines).collect()] == ["ddd_kv_202201_b4.csv"]
+    assert [r[0] for r in files_without_header(lines, file_headers(lines)).collect()] == ["ddd_kv_202201_b4.csv"]
+
+
+def test_wide_files_bind_every_column(spark):
+    # Made-up file for the test: the known columns scattered among 34 others, one value with quotes inside.
+    known = _record(**{"Tail Number": 'N""4'})
+    names = [n for h in HEADER for n in (h, f"Extra before {h}", f"Extra after {h}")]
+    line = ",".join(f'"{known[n]}"' if n in known else "-" for n in names)
+    row = read_raw_exports(_lines(spark, {"slk_kv_202201_b9.csv": [",".join(names), line]})).first()
+    assert {f: row[f] for f in RAW_FIELDS} == {
+        field: known[header].replace('""', '"') for header, field in EXPORT_HEADER_TO_FIELD.items()
+    }
 
 
 def test_ingest_laws_on_tables(spark, scratch):
