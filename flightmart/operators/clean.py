@@ -1,11 +1,12 @@
 """Cleaning of landed departure rows into typed flights.
 
-The whole table is cleaned in one narrow scan -> project -> filter stage.
-The typing runs as successive projections (normalized text, parsed values,
-final values) so that each intermediate value is computed once per
-row; Catalyst keeps them apart because the shared expressions are not
-cheap.  The only shuffle is the de-duplication of re-landed copies, which
-Spark pre-aggregates on the map side.
+Re-landed copies are exact, so they are removed first, on the raw text of the
+columns that are read: the one shuffle of the landed rows, pre-aggregated on
+the map side.  The distinct rows are then typed in one narrow project ->
+filter stage, spread over tasks however few files the table came in.  The
+typing runs as successive projections (normalized text, parsed values, final
+values) so that each intermediate value is computed once per row; Catalyst
+keeps them apart because the shared expressions are not cheap.
 """
 
 from __future__ import annotations
@@ -18,7 +19,6 @@ from flightmart.functions.numbers import whole_int_from_parts, whole_number_part
 from flightmart.functions.text import missing_to_null
 from flightmart.functions.times import clock_numbers, clock_parts, clock_text, time_from_numbers
 from flightmart.schemas import CLEAN_COLUMNS, NUMERIC_FIELDS, RAW_FIELDS, TIME_FIELDS
-from flightmart.operators.util import spread
 from flightmart.sources.manifest import attach_origin
 
 # Rows lacking any of these after typing cannot be attributed and are dropped.
@@ -136,53 +136,98 @@ def distinct_records(df: DataFrame) -> DataFrame:
     return df.groupBy(*keys).agg(*[F.first(c).alias(c) for c in values]).select(*df.columns)
 
 
-def _typed_landed(departures: DataFrame, export_files: DataFrame, time_rule: str | None = "wrap") -> DataFrame:
-    raw = spread(departures.select("record_id", "source_file", *RAW_FIELDS))
-    return typed_flights(attach_origin(raw, export_files, "source_file"), ["record_id", "source_file"], time_rule)
+# Raw fields behind clean columns that need others than their own.
+_SOURCES = {
+    **{name: [raw] for raw, name in (NUMERIC_FIELDS | TIME_FIELDS).items()},
+    **{name: [name] for name in _TEXT_FIELDS},
+    "flight_date": ["date_text"],
+    "date_failed": ["date_text"],
+    "is_cancelled": ["actual_elapsed", "wheels_off"],
+    "scheduled_minute": ["scheduled_departure"],
+}
 
 
-def typed_departures(
-    departures: DataFrame, export_files: DataFrame, columns: list[str] | None = None
+def typed_records(
+    departures: DataFrame,
+    export_files: DataFrame | None,
+    keep: list[str],
+    columns: list[str],
+    time_rule: str | None = "wrap",
 ) -> DataFrame:
+    """Every distinct landed row typed: the ``keep`` columns as landed and the clean ``columns``.
+
+    Only the raw fields behind ``columns`` are read; ``export_files`` is
+    needed for ``origin_airport`` alone.
+    """
+    needed = {raw for c in columns for raw in _SOURCES.get(c, [])}
+    with_origin = "origin_airport" in columns
+    landed = dict.fromkeys(["record_id", "source_file", *keep] if with_origin else ["record_id", *keep])
+    distinct = departures.select(*landed, *[f for f in RAW_FIELDS if f in needed]).distinct()
+    absent = {f: F.lit(None).cast("string") for f in RAW_FIELDS if f not in needed}
+    if with_origin:
+        whole = attach_origin(distinct, export_files, "source_file").withColumns(absent)
+    else:
+        whole = distinct.withColumns(absent | {"origin_airport": F.lit(None).cast("string")})
+    return typed_flights(whole, keep, time_rule).select(*keep, *columns)
+
+
+def only_kept(typed: DataFrame, kept: Column) -> DataFrame:
+    """Rows where ``kept`` holds, tested after the typing.
+
+    Spark would move a plain filter below the projections and parse dates and
+    numbers there once more.  It never moves one that reads the row's position.
+    """
+    placed = typed.withColumn("_position", F.monotonically_increasing_id())
+    return placed.filter(kept & (F.col("_position") >= 0)).drop("_position")
+
+
+def typed_departures(departures: DataFrame, export_files: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Every distinct landed row, typed, with ``source_file``, ``date_failed`` and ``kept``.
 
     Rows that cleaning drops are included, so per-file audits can count them.
     ``columns`` narrows the clean columns carried along to those an audit reads.
     """
-    typed = _typed_landed(departures, export_files, time_rule=None).withColumn("kept", keep_row())
     wanted = CLEAN_COLUMNS if columns is None else columns
-    narrowed = typed.select("record_id", "source_file", *wanted, "date_failed", "kept")
-    return conform_clock_columns(distinct_records(narrowed))
+    every = list(dict.fromkeys([*wanted, *DROP_IF_NULL, "date_failed"]))
+    typed = typed_records(departures, export_files, ["record_id", "source_file"], every)
+    return typed.withColumn("kept", keep_row()).select("record_id", "source_file", *wanted, "date_failed", "kept")
 
 
-def clean_with_source(
-    departures: DataFrame, export_files: DataFrame, columns: list[str] | None = None
-) -> DataFrame:
-    """``clean_departures`` plus the ``source_file`` of each row."""
-    return clean_departures(departures, export_files, ["source_file", *(CLEAN_COLUMNS if columns is None else columns)])
+def clean_with_source(departures: DataFrame, export_files: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """``clean_departures`` plus the ``source_file`` and ``line_no`` of each row."""
+    return clean_departures(departures, export_files, columns, ["record_id", "source_file", "line_no"])
 
 
 def clean_departures(
-    departures: DataFrame, export_files: DataFrame, columns: list[str] | None = None
+    departures: DataFrame,
+    export_files: DataFrame,
+    columns: list[str] | None = None,
+    keep: list[str] | None = None,
 ) -> DataFrame:
     """Typed, cleaned flights: one row per distinct ``record_id`` that has the required fields.
 
     ``columns`` narrows the result to the columns a report needs (with
-    ``record_id``), so only those are typed, de-duplicated and shuffled.
-    The keep flag is computed with the values and travels through the
-    de-duplication; filtering on it afterwards reads one boolean instead of
-    re-parsing dates and numbers in a pushed-down filter.
+    ``record_id``), so only those are read, shuffled and typed.  Among them
+    may be ``scheduled_minute``, the scheduled departure in minutes after
+    midnight of the flight date, 1440 and more for hours past midnight.
     """
-    typed = _typed_landed(departures, export_files, time_rule=None).withColumn("_kept", keep_row())
+    keep = keep or ["record_id"]
     wanted = CLEAN_COLUMNS if columns is None else columns
-    deduped = distinct_records(typed.select("record_id", "_kept", *wanted))
-    # Clock times are conformed after the shuffle, in a separate compiled stage.
-    return conform_clock_columns(deduped.filter(F.col("_kept")).drop("_kept"))
+    read = list(dict.fromkeys([*[c for c in wanted if c != "scheduled_minute"], *DROP_IF_NULL]))
+    if "scheduled_minute" not in wanted:
+        typed = typed_records(departures, export_files, keep, read)
+        return only_kept(typed, keep_row()).select(*keep, *wanted)
+    read = list(dict.fromkeys([*read, "scheduled_departure_time"]))
+    raw = only_kept(typed_records(departures, export_files, keep, read, time_rule=None), keep_row())
+    _, parts = clock_parts(F.col("scheduled_departure_time"))
+    hour, minute, _ = clock_numbers(parts)
+    timed = conform_clock_columns(raw.withColumn("scheduled_minute", hour * 60 + minute))
+    valid = F.when(F.col("scheduled_departure_time").isNotNull(), F.col("scheduled_minute"))
+    return timed.withColumn("scheduled_minute", valid).select(*keep, *wanted)
 
 
 def _per_record(departures: DataFrame, columns: list[str], time_rule: str = "wrap") -> DataFrame:
-    raw = spread(departures.select("record_id", *RAW_FIELDS)).withColumn("origin_airport", F.lit(None).cast("string"))
-    return distinct_records(typed_flights(raw, ["record_id"], time_rule).select("record_id", *columns))
+    return typed_records(departures, None, ["record_id"], columns, time_rule)
 
 
 def parse_flight_dates(departures: DataFrame) -> DataFrame:

@@ -24,13 +24,3 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Dat
     """
     return F.broadcast(df) if has_at_most(df, max_rows) else df
 
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread rows over the cluster's cores when the input splits are fewer than them.
-
-    Cleaning and parsing are CPU-bound; a large landed table arrives in many
-    splits and is left as it is, but a few big unsplittable files would
-    otherwise be worked on by a handful of tasks.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df

@@ -100,11 +100,10 @@ def test_broadcast_only_below_the_row_bound(spark):
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
 
-def test_spread_leaves_many_splits_alone(spark):
-    from flightmart.operators.util import spread
-
-    cores = spark.sparkContext.defaultParallelism
-    many = spark.range(0, 1000, numPartitions=cores * 2)
-    assert spread(many) is many
-    few = spark.range(0, 1000, numPartitions=1)
-    assert spread(few).rdd.getNumPartitions() == cores
+@pytest.mark.parametrize("splits", [2, 50])
+def test_landed_rows_are_shuffled_once(spark, splits):
+    t = Tables(spark, data_dir("sf0.001"))
+    flights = clean_departures(t.departures.repartition(splits), t.export_files)
+    plan = _plan(flights)
+    assert plan.count("Exchange hashpartitioning") == 1
+    assert "SortMergeJoin" not in plan
