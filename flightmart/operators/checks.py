@@ -9,10 +9,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flightmart.functions.times import clock_hour
 from flightmart.operators.util import broadcast_if_small
 from flightmart.schemas import FACT_REQUIRED, TIME_FIELDS
 
+# A true time of day as the clean columns write it.
+TIME_OF_DAY = r"^([01]\d|2[0-3]):[0-5]\d:[0-5]\d$"
+
 # Width rules: (table, column, kind, characters); kind "exact" or "max".
 WIDTH_RULES = [
     ("fact", "carrier_code", "exact", 2),
@@ -36,7 +38,7 @@ def _rules(table: str, df: DataFrame, not_null: list[str]) -> list[tuple[str, st
             rules.append((c, "width", (n != width) if kind == "exact" else (n > width)))
     if table == "fact":
         for c in TIME_FIELDS.values():
-            rules.append((c, "time_range", clock_hour(F.col(c)) > 23))
+            rules.append((c, "time_range", ~F.col(c).rlike(TIME_OF_DAY)))
     return rules
 
 

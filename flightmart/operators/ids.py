@@ -5,36 +5,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from flightmart.session import use_shared_checkpoints
-
-# monotonically_increasing_id() keeps the row's position in its partition in the low 33 bits.
-_POSITION_BITS = 33
+from flightmart.operators.util import broadcast_if_small
+from flightmart.session import stored
 
 
 def assign_flight_ids(flights: DataFrame) -> DataFrame:
     """Add ``flight_id`` taking every value 1..N exactly once.
 
-    The rows are first checkpointed to the shared checkpoint folder, which
-    fixes their partitions: a recomputed task then reads the same rows in the
-    same order.  Each row's partition and position come from
-    ``monotonically_increasing_id``; the id is the row's position plus the
-    number of rows in all earlier partitions.  Nothing is sorted or shuffled
-    but the per-partition counts, one row per partition, which are broadcast.
-    A rerun gives the same set of ids; which row gets which is open.
+    The rows are written once to the shared folder, which fixes their places:
+    each row's id is its position in its file plus the rows of all earlier
+    files.  Nothing is sorted or shuffled but the counts, one row per file.
+    A rerun gives the same set of ids; which row gets which is open.  Select
+    the columns that are needed first, as all of them are written.
     """
-    use_shared_checkpoints(flights.sparkSession)
-    fixed = flights.checkpoint(eager=True)
-    mid = F.monotonically_increasing_id()
-    placed = fixed.select(
-        "*",
-        F.shiftright(mid, _POSITION_BITS).alias("_part"),
-        mid.bitwiseAND(F.lit((1 << _POSITION_BITS) - 1)).alias("_pos"),
+    placed = stored(flights, "unnumbered").select(
+        "*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row")
     )
-    sizes = placed.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
-    # The running total runs over one row per partition, so one task is enough.
-    running = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    offsets = sizes.select("_part", (F.sum("_size").over(running) - F.col("_size")).alias("_offset"))
-    # One offset row per partition of ``fixed``: a broadcast bounded by the partition count.
-    numbered = placed.join(F.broadcast(offsets), "_part", "inner")
-    flight_id = (F.col("_offset") + F.col("_pos") + F.lit(1)).cast("bigint").alias("flight_id")
-    return numbered.select(flight_id, *flights.columns)
+    sizes = placed.groupBy("_file").agg(F.count(F.lit(1)).alias("_size"))
+    # The running total runs over one row per file, so one task is enough.
+    earlier = Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select(F.col("_file").alias("_of"), F.coalesce(F.sum("_size").over(earlier), F.lit(0)).alias("_offset"))
+    numbered = placed.join(broadcast_if_small(offsets), F.col("_file") == F.col("_of"))
+    return numbered.select((F.col("_offset") + F.col("_row") + 1).cast("bigint").alias("flight_id"), *flights.columns)

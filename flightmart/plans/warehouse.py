@@ -16,6 +16,19 @@ from flightmart.sources.load_files import load_staging
 from flightmart.sources.published import PublishedTable
 
 
+# Key of each table, and the fact column behind each foreign key.
+PRIMARY_KEYS = {
+    "fact": "flight_id",
+    "dim_carrier": "carrier_code",
+    "dim_airport": "airport_code",
+    "dim_date": "date_key",
+}
+FOREIGN_KEYS = {"carrier": "carrier_code", "origin": "origin_airport", "date": "flight_date"}
+
+# Stored bytes that one task of the clustered layout writes.
+CLUSTER_BYTES = 256 << 20
+
+
 def candidate_fact(flights: DataFrame) -> DataFrame:
     """Clean flights with a dense ``flight_id`` and the derived ``departure_hour`` and ``flight_month``."""
     with_ids = assign_flight_ids(flights)
@@ -45,6 +58,23 @@ class Validation:
     def ok(self) -> bool:
         return not any(self.problems().values())
 
+    def broken_rules(self) -> DataFrame:
+        """``entry``, ``rows``: each broken rule as ``TABLE.COLUMN.RULE`` and how many rows break it."""
+        columns = self.column_constraints.filter(F.col("violations") > 0)
+        keys = F.create_map(*[F.lit(x) for pair in PRIMARY_KEYS.items() for x in pair])[F.col("table_name")]
+        links = F.create_map(*[F.lit(x) for pair in FOREIGN_KEYS.items() for x in pair])[F.col("fk")]
+        return (
+            columns.select(F.concat_ws(".", "table_name", "column_name", "rule").alias("entry"), F.col("violations").alias("rows"))
+            .unionByName(
+                self.primary_keys.groupBy(F.concat_ws(".", "table_name", keys, F.lit("primary_key")).alias("entry"))
+                .agg(F.sum("occurrences").alias("rows"))
+            )
+            .unionByName(
+                self.foreign_keys.groupBy(F.concat_ws(".", F.lit("fact"), links, F.lit("foreign_key")).alias("entry"))
+                .agg(F.sum("flights").alias("rows"))
+            )
+        )
+
 
 def validate(fact: DataFrame, dim_carrier: DataFrame, dim_airport: DataFrame, dim_date: DataFrame) -> Validation:
     return Validation(
@@ -59,7 +89,7 @@ class PublishResult:
     version: str
     published: bool
     candidate: DataFrame
-    validation: Validation
+    violations: DataFrame
 
 
 def publish_fact_flights(
@@ -74,8 +104,9 @@ def publish_fact_flights(
 
     The candidate is written once as an unpublished version; the checks read
     those stored files (the write also cuts the lineage, so a lost executor
-    never re-runs the de-duplication and numbering).  A failed check leaves
-    the published table as it was.
+    never re-runs the de-duplication and numbering).  Every broken rule is
+    stored under ``violations`` in ``root``, named after the version.  A failed
+    check leaves the published table as it was.
     """
     spark = flights.sparkSession
     table = PublishedTable(spark, root)
@@ -84,11 +115,30 @@ def publish_fact_flights(
         flights = flights.withColumn("record_id", F.lit(None).cast("bigint"))
     version = table.stage(candidate_fact(flights), writer)
     stored = spark.read.parquet(table.version_path(version)).select(*FACT_COLUMNS)
-    validation = validate(stored, dim_carrier, dim_airport, dim_date)
-    published = validation.ok()
+    checked = validate(stored, dim_carrier, dim_airport, dim_date)
+    # Of the dimensions only the keys matter here: their other columns are not published with the fact.
+    checked.column_constraints = checked.column_constraints.filter(F.col("table_name") == "fact")
+    checked.broken_rules().write.parquet(violations_path(root, version))
+    violations = spark.read.schema("entry string, rows bigint").parquet(violations_path(root, version))
+    published = violations.isEmpty()
     if published:
         table.publish(version)
-    return PublishResult(version, published, stored, validation)
+    return PublishResult(version, published, stored, violations)
+
+
+def violations_path(root: str, version: str) -> str:
+    """Where the broken rules of a candidate are stored."""
+    return f"{root.rstrip('/')}/violations/{version}"
+
+
+def newest_fact(spark: SparkSession, root: str) -> DataFrame:
+    """The published fact with ``version``, the name of the load it came from; refused loads never show."""
+    table = PublishedTable(spark, root)
+    version = table.current_version()
+    if version is None:
+        raise FileNotFoundError(f"no published fact under {root}")
+    rows = spark.read.parquet(table.version_path(version))
+    return rows.select(F.lit(version).alias("version"), *FACT_COLUMNS)
 
 
 def reload_fact(
@@ -146,22 +196,22 @@ def star_view(
 def clustered_writer(partitions: int | None = None, bloom_columns: tuple[str, ...] = ("destination_airport",)):
     """A fact writer that splits files by carrier and orders rows for data skipping.
 
-    Rows are range-partitioned on (carrier, date), so a carrier holding a
-    third of all flights is spread over many tasks by date instead of landing
-    in one, and each file covers a narrow date range.  Within a file, rows
-    are sorted by date, destination and delay, so Parquet row-group min/max
-    statistics skip blocks; destinations also get a bloom filter.
+    Rows are range-partitioned in the order of the files: carrier, date,
+    destination, delay and landing id.  Neither a carrier with a third of all
+    flights nor a single busy carrier-day lands in one task, and each file
+    covers a narrow range.  Parquet's min/max statistics then skip blocks;
+    destinations also get a bloom filter.  The number of tasks follows the
+    size of the rows unless ``partitions`` gives it.
     """
+    order = ["carrier_code", "flight_date", "destination_airport", "departure_delay_minutes", "record_id"]
 
     def write(df: DataFrame, path: str) -> None:
-        n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-        laid_out = df.repartitionByRange(n, "carrier_code", "flight_date").sortWithinPartitions(
-            "carrier_code", "flight_date", "destination_airport", "departure_delay_minutes"
-        )
-        writer = laid_out.write.mode("errorifexists").partitionBy("carrier_code")
+        estimate = int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+        n = partitions or max(1, -(-estimate // CLUSTER_BYTES))
+        writer = df.repartitionByRange(n, *order).sortWithinPartitions(*order).write.mode("errorifexists")
         for c in bloom_columns:
             writer = writer.option(f"parquet.bloom.filter.enabled#{c}", "true")
-        writer.parquet(path)
+        writer.partitionBy("carrier_code").parquet(path)
 
     return write
 
@@ -177,42 +227,64 @@ def write_clustered_fact(fact: DataFrame, root: str, partitions: int | None = No
 
 @dataclass
 class WarehouseBuild:
-    tables: dict[str, str]
-    validation: Validation
+    version: str
     published: bool
     summary: DataFrame
+    log: DataFrame
 
 
 def build_warehouse(
-    flights: DataFrame, dim_carrier: DataFrame, dim_airport: DataFrame, dim_date: DataFrame, root: str
+    flights: DataFrame,
+    dim_carrier: DataFrame,
+    dim_airport: DataFrame,
+    dim_date: DataFrame,
+    root: str,
+    staged: int | None = None,
 ) -> WarehouseBuild:
     """Recreate and fill the star schema, dimensions first, then validate and publish it.
 
-    All four tables are written as new versions; only when every check passes
-    are they all published, so readers never see a half-built warehouse.
+    The four tables are folders of one new version.  Only when every check
+    passes does one marker publish them together, so readers never see a
+    half-built warehouse.  The log is stored with the version: the ``staged``
+    rows, where given, each broken rule with its rows, and the fact rows
+    ``published`` (0 when refused).
     """
     spark: SparkSession = flights.sparkSession
+    if "record_id" not in flights.columns:
+        flights = flights.withColumn("record_id", F.lit(None).cast("bigint"))
+    table = PublishedTable(spark, root)
+    version = table.new_version()
     tables = {
         "dim_carrier": dim_carrier,
         "dim_airport": dim_airport,
         "dim_date": dim_date,
         "fact_flights": candidate_fact(flights),
     }
-    staged, stored = {}, {}
+    rows = {}
     for name, df in tables.items():
-        table = PublishedTable(spark, f"{root.rstrip('/')}/{name}")
-        staged[name] = table.stage(df)
-        stored[name] = spark.read.parquet(table.version_path(staged[name]))
-    validation = validate(stored["fact_flights"], stored["dim_carrier"], stored["dim_airport"], stored["dim_date"])
-    problems = validation.problems()
-    published = not any(problems.values())
+        df.write.parquet(f"{table.version_path(version)}/{name}")
+        tables[name] = warehouse_table(spark, root, name, version)
+        rows[name] = tables[name].count()
+    checked = validate(tables["fact_flights"], tables["dim_carrier"], tables["dim_airport"], tables["dim_date"])
+    broken = checked.broken_rules().collect()  # one row a rule
+    published = not broken
+    entries = [("staged", staged)] if staged is not None else []
+    entries += [*map(tuple, broken), ("published", rows["fact_flights"] if published else 0)]
+    log = spark.createDataFrame(entries, "entry string, rows bigint")
+    log.coalesce(1).write.parquet(f"{table.version_path(version)}/load_log")
     if published:
-        for name, version in staged.items():
-            PublishedTable(spark, f"{root.rstrip('/')}/{name}").publish(version)
-    rows = [
-        (name, stored[name].count(), version, published) for name, version in staged.items()
-    ]
+        table.publish(version)
     summary = spark.createDataFrame(
-        rows, "table_name string, row_count bigint, version string, published boolean"
+        [(name, count, version, published) for name, count in rows.items()],
+        "table_name string, row_count bigint, version string, published boolean",
     )
-    return WarehouseBuild(staged, validation, published, summary)
+    return WarehouseBuild(version, published, summary, log)
+
+
+def warehouse_table(spark: SparkSession, root: str, name: str, version: str | None = None) -> DataFrame:
+    """A table of the published warehouse, or of the ``version`` given."""
+    table = PublishedTable(spark, root)
+    version = version or table.current_version()
+    if version is None:
+        raise FileNotFoundError(f"no published warehouse under {root}")
+    return spark.read.parquet(f"{table.version_path(version)}/{name}")

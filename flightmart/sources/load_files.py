@@ -56,3 +56,8 @@ def write_sample_csv(sample: DataFrame, path: str) -> None:
     """Write a sample as CSV with a header row."""
     opts = {**LOAD_FILE_OPTIONS, "header": "true"}
     sample.write.mode("errorifexists").options(**opts).csv(path)
+
+
+def read_sample_csv(spark: SparkSession, path: str, schema) -> DataFrame:
+    """A written sample, typed by ``schema``."""
+    return spark.read.schema(schema).options(**{**LOAD_FILE_OPTIONS, "header": "true"}).csv(path)

@@ -11,7 +11,7 @@ from flightmart.operators.clean import clean_departures
 from flightmart.operators.dims import dim_airport, dim_carrier, dim_date
 from flightmart.plans.audits import calendar_coverage
 from flightmart.plans.kpis import headline_kpis, kpis_by
-from flightmart.plans.warehouse import build_warehouse
+from flightmart.plans.warehouse import build_warehouse, warehouse_table
 from flightmart.sources.published import PublishedTable
 from flightmart.sources.tables import Tables
 from flightmart.streaming.ingest import stream_clean_departures
@@ -44,7 +44,30 @@ def test_build_warehouse_blocked_by_repeated_carrier(spark, scratch):
     assert set(summary) == {"dim_carrier", "dim_airport", "dim_date", "fact_flights"}
     assert summary["fact_flights"]["row_count"] == flights.count()
     assert not built.published
-    assert PublishedTable(spark, os.path.join(scratch, "fact_flights")).current_version() is None
+    assert PublishedTable(spark, scratch).current_version() is None
+    log = {r["entry"]: r["rows"] for r in built.log.collect()}
+    assert log["dim_carrier.carrier_code.primary_key"] == 2 and log["published"] == 0
+
+
+def test_build_warehouse_publishes_all_tables_at_once(spark, scratch):
+    t = Tables(spark, data_dir("sf0.001"))
+    carriers = dim_carrier(t.carrier_ref).dropDuplicates(["carrier_code"])
+    airports = dim_airport(t.airport_ref).fillna("XX", ["state"])
+    flights = clean_departures(t.departures, t.export_files).filter(
+        "length(carrier_code) = 2 and length(destination_airport) = 3 and scheduled_departure_time is not null "
+        "and scheduled_elapsed_minutes is not null and flight_date between '2022-01-01' and '2026-02-28' "
+        "and coalesce(length(tail_number), 0) <= 10"
+    )
+    known = carriers.select("carrier_code"), airports.select(F.col("airport_code").alias("origin_airport"))
+    flights = flights.join(known[0], "carrier_code", "left_semi").join(known[1], "origin_airport", "left_semi")
+    built = build_warehouse(flights, carriers, airports, dim_date(spark), scratch, staged=flights.count())
+    assert built.published and PublishedTable(spark, scratch).current_version() == built.version
+    assert {r["entry"]: r["rows"] for r in built.log.collect()} == {"staged": flights.count(), "published": flights.count()}
+    assert warehouse_table(spark, scratch, "fact_flights").count() == flights.count()
+    assert warehouse_table(spark, scratch, "dim_carrier").count() == carriers.count()
+    # A refused build leaves all four tables as they were.
+    refused = build_warehouse(flights, dim_carrier(t.carrier_ref), airports, dim_date(spark), scratch)
+    assert not refused.published and PublishedTable(spark, scratch).current_version() == built.version
 
 
 def test_stream_with_bounded_dedupe_state(spark, scratch):

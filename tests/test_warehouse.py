@@ -5,14 +5,24 @@ from __future__ import annotations
 import glob
 import os
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from flightmart.operators.checks import check_column_constraints
 from flightmart.operators.clean import clean_departures
 from flightmart.operators.dims import dim_airport, dim_carrier, dim_date
 from flightmart.operators.ids import assign_flight_ids
 from flightmart.operators.sample import stratified_sample
-from flightmart.plans.warehouse import candidate_fact, publish_fact_flights, star_view, write_clustered_fact
+from flightmart.plans.kpis import headline_kpis
+from flightmart.plans.warehouse import (
+    candidate_fact,
+    newest_fact,
+    publish_fact_flights,
+    star_view,
+    violations_path,
+    write_clustered_fact,
+)
 from flightmart.schemas import CLEAN_COLUMNS
 from flightmart.sources import jdbc, load_files
 from flightmart.sources.published import PublishedTable
@@ -67,8 +77,9 @@ def test_publish_blocked_then_allowed(spark, tables, flights, scratch):
     blocked = publish_fact_flights(flights, carriers, airports, dates, root)
     assert not blocked.published
     assert PublishedTable(spark, root).current_version() is None
-    problems = blocked.validation.problems()
-    assert problems["primary_keys"] >= 1  # the carrier list repeats a code
+    problems = {r["entry"]: r["rows"] for r in blocked.violations.collect()}
+    assert problems["dim_carrier.carrier_code.primary_key"] == 2  # the carrier list repeats a code
+    assert norm(spark.read.parquet(violations_path(root, blocked.version)).collect()) == norm(blocked.violations.collect())
     # A repaired input: unique carriers, known airports, calendar dates, required fields present.
     good_carriers = carriers.dropDuplicates(["carrier_code"])
     good_airports = airports.filter("state is not null and length(state) = 2")
@@ -81,14 +92,16 @@ def test_publish_blocked_then_allowed(spark, tables, flights, scratch):
         .filter(F.coalesce(F.length("tail_number") <= 10, F.lit(True)))
     )
     ok = publish_fact_flights(good, good_carriers, good_airports, dates, root)
-    assert ok.validation.problems() == {"column_constraints": 0, "primary_keys": 0, "foreign_keys": 0}
-    assert ok.published
+    assert ok.published and ok.violations.count() == 0
     table = PublishedTable(spark, root)
     assert table.current_version() == ok.version
     assert table.read().count() == good.count()
     # A later failing run leaves the published version in place.
     bad = publish_fact_flights(flights, carriers, airports, dates, root)
     assert not bad.published and table.current_version() == ok.version
+    newest = newest_fact(spark, root)
+    assert newest.count() == good.count() and {r[0] for r in newest.select("version").distinct().collect()} == {ok.version}
+    assert headline_kpis(newest).first()["total_flights"] == good.count()
 
 
 def test_star_view(spark, tables, flights):
@@ -117,6 +130,21 @@ def test_clustered_fact_round_trip(flights, scratch):
     assert len(dirs) == fact.select("carrier_code").distinct().count()
 
 
+def test_one_busy_day_is_written_by_several_tasks(spark, flights, scratch):
+    one_day = flights.withColumns({"carrier_code": F.lit("KV"), "flight_date": F.to_date(F.lit("2023-01-01"))})
+    write_clustered_fact(candidate_fact(one_day), scratch, partitions=4)
+    files = sorted(glob.glob(os.path.join(scratch, "versions", "*", "carrier_code=KV", "*.parquet")))
+    assert len(files) == 4
+    ranges = []
+    for file in files:
+        group = pq.ParquetFile(file).metadata.row_group(0)
+        column = next(group.column(i) for i in range(group.num_columns) if group.column(i).path_in_schema == "destination_airport")
+        ranges.append((column.statistics.min, column.statistics.max))
+    # Destinations of different files overlap at most at their ends, so a filter skips files.
+    ranges.sort()
+    assert all(a[1] <= b[0] for a, b in zip(ranges, ranges[1:]))
+
+
 def test_load_file_round_trip(spark, flights, scratch):
     path = os.path.join(scratch, "load")
     load_files.export_load_csv(flights, path)
@@ -162,7 +190,8 @@ def test_append_jdbc_embedded(spark, flights):
     rows = flights.select(*CLEAN_COLUMNS).limit(200)
     jdbc.append_jdbc(rows, url, "fact_flights", batch_size=50, connections=2)
     jdbc.append_jdbc(rows, url, "fact_flights", batch_size=50, connections=2)
-    back = jdbc.read_jdbc(spark, url, "fact_flights")
+    back = jdbc.read_jdbc(spark, url, "fact_flights", "flight_number", jdbc.value_bounds(rows, "flight_number"), 4)
+    assert back.rdd.getNumPartitions() == 4
     assert back.count() == 2 * rows.count()
 
 
@@ -180,8 +209,15 @@ def test_reload_fact_from_load_file(spark, tables, flights, scratch):
     assert not result.published  # the carrier list repeats a code
 
 
+def test_times_that_are_no_times_of_day_are_violations(spark, tables, flights):
+    # Made-up damage for the test.
+    bad = flights.limit(3).withColumn("wheels_off_time", F.lit("junk"))
+    checked = check_column_constraints(bad, dim_carrier(tables.carrier_ref), dim_airport(tables.airport_ref))
+    assert checked.filter("column_name = 'wheels_off_time' and rule = 'time_range'").first()["violations"] == 3
+
+
 def test_column_checks_on_damaged_copy(spark, tables, flights):
-    from flightmart.operators.checks import check_column_constraints, check_foreign_keys
+    from flightmart.operators.checks import check_foreign_keys
 
     # Made-up damage for the test: an unknown carrier, a bad width, a null time, a long tail.
     bad = flights.limit(4).withColumn("carrier_code", F.lit("ZZZ")).withColumn(
