@@ -1,21 +1,27 @@
 """Runnable jobs: each reads the landed tables of ``base_dir`` and returns its result.
 
-Every job takes ``(spark, base_dir)``.  Jobs that write (tables, load files,
-samples) put their output in a fresh folder under the cluster's shared
-``spark.checkpoint.dir`` unless an output folder is passed.
+Every job takes ``(spark, base_dir)``.  Jobs that write put their output under
+the cluster's shared ``spark.checkpoint.dir`` unless an output folder is
+passed: published tables in a folder that stays the same for the same
+``base_dir``, load files and samples in a fresh one.
 """
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from flightmart.operators import checks, clean, dims, ids, sample
-from flightmart.plans import audits, ingest, kpis, warehouse
+from flightmart.plans import audits, deliveries, ingest, kpis, rotations, warehouse
 from flightmart.schemas import CAUSES, CLEAN_COLUMNS, FACT_COLUMNS
-from flightmart.session import job_dir
+from flightmart.session import job_dir, table_dir
 from flightmart.sources import exports, jdbc, load_files, manifest
+from flightmart.sources.published import PublishedTable
 from flightmart.sources.tables import Tables
 
+log = logging.getLogger(__name__)
+
 
 def _flights(spark: SparkSession, base_dir: str, columns: list[str] | None = None) -> DataFrame:
     """Clean flights, narrowed to ``columns`` (and ``record_id``) when a report needs only those."""
@@ -41,9 +47,15 @@ def _dims(spark: SparkSession, base_dir: str):
 # Cleaning steps ---------------------------------------------------------------
 
 
-def clean_departures(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Landed rows typed and cleaned: one row per record_id with origin, cancellation flag and HH:MM:SS times."""
-    return _flights(spark, base_dir).select("record_id", *CLEAN_COLUMNS)
+def clean_departures(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Landed rows typed and cleaned into the published clean flights table; returns the table as stored.
+
+    One row per record_id with origin, cancellation flag and HH:MM:SS times.
+    """
+    table = PublishedTable(spark, out_dir or table_dir(spark, "clean_departures", base_dir))
+    version = table.stage(_flights(spark, base_dir).select("record_id", *CLEAN_COLUMNS))
+    table.publish(version)
+    return spark.read.parquet(table.version_path(version))
 
 
 def parse_flight_dates(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -90,10 +102,40 @@ def read_raw_exports(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def ingest_exports(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Raw export files cleaned into a written flights table; returns the table as stored."""
+    """Raw export files cleaned into a published flights table, with a stored report per file; returns the table."""
+    t = Tables(spark, base_dir)
+    root = out_dir or table_dir(spark, "ingest_exports", base_dir)
+    return ingest.ingest_exports(t.export_lines, t.export_files, root).flights
+
+
+def ingest_report(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The report of ``ingest_exports``: per raw export file its header and its read, dropped and kept records."""
+    t = Tables(spark, base_dir)
+    root = out_dir or table_dir(spark, "ingest_exports", base_dir)
+    return ingest.ingest_exports(t.export_lines, t.export_files, root).report
+
+
+def load_all_exports(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Landed rows and raw export files in one published clean flights table, with stored totals."""
+    t = Tables(spark, base_dir)
+    root = out_dir or table_dir(spark, "load_all_exports", base_dir)
+    return deliveries.load_all_exports(t.departures, t.export_lines, t.export_files, root).flights
+
+
+def rejected_records(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every exported record that cleaning drops, with the reason and its text, as a table of its own."""
+    t = Tables(spark, base_dir)
+    table = PublishedTable(spark, out_dir or table_dir(spark, "rejected_records", base_dir))
+    version = table.stage(deliveries.rejected_records(t.departures, t.export_lines))
+    table.publish(version)
+    return spark.read.parquet(table.version_path(version))
+
+
+def coverage_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Runs of days on which nothing was delivered for a carrier at an airport it flies from."""
     t = Tables(spark, base_dir)
-    result = ingest.ingest_exports(t.export_lines, t.export_files, out_dir or job_dir(spark, "ingest_exports"))
-    return result.flights
+    typed = ingest.typed_exports(t.export_lines, t.export_files)
+    return deliveries.coverage_gaps(deliveries.delivered_flights(t.departures, typed, t.export_files), t.carrier_ref)
 
 
 def source_manifest(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -296,8 +338,19 @@ def monthly_kpis_by_carrier(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def delay_propagation(spark: SparkSession, base_dir: str) -> DataFrame:
     """Delay of an aircraft's next departure that day after a late, on-time or unknown leg."""
-    columns = ["carrier_code", "tail_number", "flight_date", "scheduled_departure_time", *_MEASURES]
-    return kpis.delay_propagation(_flights(spark, base_dir, columns))
+    return rotations.delay_propagation(_flights(spark, base_dir, rotations.LEG_COLUMNS))
+
+
+def turnaround_times(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Scheduled ground time between an aircraft's flights, against the delay carried over."""
+    return rotations.turnaround_times(_flights(spark, base_dir, rotations.LEG_COLUMNS))
+
+
+def carrier_airport_effects(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How much departure delay belongs to the carrier and how much to the airport."""
+    t = Tables(spark, base_dir)
+    flights = _flights(spark, base_dir, ["carrier_code", "origin_airport", *_MEASURES])
+    return rotations.carrier_airport_effects(flights, t.carrier_ref, t.airport_ref)
 
 
 # Star schema -----------------------------------------------------------------------------
@@ -315,21 +368,19 @@ def dim_airport(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def assign_flight_ids(spark: SparkSession, base_dir: str) -> DataFrame:
     """Dense flight ids 1..N for the clean flights."""
-    return ids.assign_flight_ids(_flights(spark, base_dir)).select("record_id", "flight_id")
+    return ids.assign_flight_ids(_flights(spark, base_dir, [])).select("record_id", "flight_id")
 
 
 def check_column_constraints(spark: SparkSession, base_dir: str) -> DataFrame:
     """Violation counts of the not-null, width and time-range rules."""
     carrier, airport, _ = _dims(spark, base_dir)
-    fact = warehouse.candidate_fact(_flights(spark, base_dir))
-    return checks.check_column_constraints(fact, carrier, airport)
+    return checks.check_column_constraints(_flights(spark, base_dir), carrier, airport)
 
 
 def check_primary_keys(spark: SparkSession, base_dir: str) -> DataFrame:
     """Null or repeated keys of the candidate fact and the dimensions."""
     carrier, airport, date = _dims(spark, base_dir)
-    fact = warehouse.candidate_fact(_flights(spark, base_dir))
-    return checks.check_primary_keys(fact, carrier, airport, date)
+    return checks.check_primary_keys(ids.assign_flight_ids(_flights(spark, base_dir, [])), carrier, airport, date)
 
 
 def check_foreign_keys(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -340,30 +391,42 @@ def check_foreign_keys(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def publish_fact_flights(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    """The candidate fact, written and published only if every check passes."""
+    """The candidate fact, written and published only if every check passes; broken rules are stored beside it."""
     carrier, airport, date = _dims(spark, base_dir)
-    root = out_dir or job_dir(spark, "fact_flights")
+    root = out_dir or table_dir(spark, "fact_flights", base_dir)
     return warehouse.publish_fact_flights(_flights(spark, base_dir), carrier, airport, date, root).candidate
 
 
 def star_view(spark: SparkSession, base_dir: str) -> DataFrame:
     """The fact joined to its carrier, origin airport and date rows, registered as a view."""
     carrier, airport, date = _dims(spark, base_dir)
-    fact = warehouse.candidate_fact(_flights(spark, base_dir))
+    shown = ["carrier_code", "flight_date", "origin_airport", "departure_delay_minutes", "is_cancelled"]
+    fact = ids.assign_flight_ids(_flights(spark, base_dir, shown))
     return warehouse.star_view(fact, carrier, airport, date, view_name="flights_star")
 
 
 def build_warehouse(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """The star schema rebuilt, validated and published as a whole; returns a per-table summary."""
     carrier, airport, date = _dims(spark, base_dir)
-    root = out_dir or job_dir(spark, "warehouse")
+    root = out_dir or table_dir(spark, "warehouse", base_dir)
     return warehouse.build_warehouse(_flights(spark, base_dir), carrier, airport, date, root).summary
 
 
+def warehouse_load_log(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The whole load, from load file over staging and checks to publishing, as its log."""
+    carrier, airport, date = _dims(spark, base_dir)
+    path = job_dir(spark, "load_file")
+    load_files.export_load_csv(_flights(spark, base_dir), path)
+    staged, count = load_files.load_staging(spark, path)
+    root = out_dir or table_dir(spark, "warehouse", base_dir)
+    return warehouse.build_warehouse(staged, carrier, airport, date, root, count).log
+
+
 def write_clustered_fact(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """The fact written split by carrier and ordered for data skipping, as read back."""
     fact = warehouse.candidate_fact(_flights(spark, base_dir))
-    return warehouse.write_clustered_fact(fact, out_dir or job_dir(spark, "fact_clustered")).select(*FACT_COLUMNS)
+    root = out_dir or table_dir(spark, "fact_clustered", base_dir)
+    return warehouse.write_clustered_fact(fact, root).select(*FACT_COLUMNS)
 
 
 # Load files, samples and external tables ---------------------------------------------------
@@ -377,10 +440,15 @@ def export_load_csv(spark: SparkSession, base_dir: str, out_dir: str | None = No
 
 
 def load_staging(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    """The load file loaded back into typed staging columns; any bad value fails the load."""
+    """The load file loaded back into typed staging columns; any bad value fails the load.
+
+    The number of staged rows is logged and stored beside the load file, in a folder with ``-staged_rows`` after its name.
+    """
     path = out_dir or job_dir(spark, "load_file")
     load_files.export_load_csv(_flights(spark, base_dir), path)
-    staged, _ = load_files.load_staging(spark, path)
+    staged, count = load_files.load_staging(spark, path)
+    log.info("%d rows staged from %s", count, path)
+    spark.createDataFrame([(count,)], "staged_rows bigint").write.parquet(f"{path.rstrip('/')}-staged_rows")
     return staged
 
 
@@ -389,7 +457,7 @@ def stratified_sample(spark: SparkSession, base_dir: str, out_dir: str | None =
     drawn = sample.stratified_sample(_flights(spark, base_dir)).select("record_id", *CLEAN_COLUMNS)
     path = out_dir or job_dir(spark, "sample")
     load_files.write_sample_csv(drawn, path)
-    return drawn
+    return load_files.read_sample_csv(spark, path, drawn.schema)
 
 
 def append_jdbc(spark: SparkSession, base_dir: str, url: str | None = None, table: str = "fact_flights") -> DataFrame:
@@ -401,5 +469,5 @@ def append_jdbc(spark: SparkSession, base_dir: str, url: str | None = None, tabl
     """
     url = url or spark.conf.get("spark.flightmart.jdbc.url", None) or "jdbc:derby:memory:flightmart;create=true"
     flights = _flights(spark, base_dir).select(*CLEAN_COLUMNS)
-    jdbc.append_jdbc(flights, url, table)
-    return jdbc.read_jdbc(spark, url, table)
+    sent = jdbc.append_jdbc(flights, url, table)
+    return jdbc.read_jdbc(spark, url, table, "flight_number", jdbc.value_bounds(sent, "flight_number"))

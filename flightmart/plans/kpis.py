@@ -313,40 +313,3 @@ def late_aircraft_by_hour(flights: DataFrame) -> DataFrame:
 def monthly_kpis_by_carrier(flights: DataFrame, dim_date: DataFrame) -> DataFrame:
     """KPIs per carrier and calendar month (year and month), the trend a punctuality desk tracks."""
     return kpis_by(flights, dim_date, ["carrier_code", "year_num", "month_num"])
-
-
-def delay_propagation(flights: DataFrame, threshold: int = ON_TIME_THRESHOLD_MIN) -> DataFrame:
-    """How a late departure carries over to the same aircraft's next departure that day.
-
-    Operated flights with a tail number and scheduled time are ordered per
-    aircraft and day; each flight after the first is a leg whose previous
-    leg was late (``threshold`` minutes or more), on time, or of unknown
-    delay.  Per carrier and previous-leg state: legs, mean delay of the leg
-    and its late share.  The window is partitioned by aircraft and day, so
-    no partition holds more than one aircraft's day however busy a carrier is.
-    """
-    delay = F.col("departure_delay_minutes")
-    legs = flights.filter(
-        operated() & F.col("tail_number").isNotNull() & F.col("scheduled_departure_time").isNotNull()
-    )
-    w = Window.partitionBy("tail_number", "flight_date").orderBy("scheduled_departure_time", "record_id")
-    prev = F.lag(delay).over(w)
-    first = F.row_number().over(w) == 1
-    state = (
-        F.when(prev >= threshold, F.lit("late")).when(prev.isNotNull(), F.lit("on_time")).otherwise(F.lit("unknown"))
-    )
-    ordered = legs.select("carrier_code", delay.alias("_delay"), first.alias("_first"), state.alias("previous_leg"))
-    follow = ordered.filter(~F.col("_first"))
-    out = follow.groupBy("carrier_code", "previous_leg").agg(
-        F.count(F.lit(1)).alias("legs"),
-        F.sum("_delay").alias("_sum"),
-        F.count("_delay").alias("_n"),
-        F.count_if(F.col("_delay") >= threshold).alias("_late"),
-    )
-    return out.select(
-        "carrier_code",
-        "previous_leg",
-        "legs",
-        hundredths(F.col("_sum"), F.col("_n")).alias("avg_delay_min"),
-        pct(F.col("_late"), F.col("legs")).alias("late_pct"),
-    ).orderBy("carrier_code", "previous_leg")

@@ -245,21 +245,3 @@ SELECT carrier_code, year_num, month_num, {kpi_select()}
 FROM {_CLEAN_DATED} GROUP BY carrier_code, year_num, month_num
 ORDER BY carrier_code, year_num, month_num
 """
-
-DELAY_PROPAGATION_SQL = f"""
-WITH legs AS (
-  SELECT carrier_code, departure_delay_minutes AS d,
-    lag(departure_delay_minutes) OVER w AS prev, row_number() OVER w AS rn
-  FROM {_CLEAN}
-  WHERE is_cancelled = 0 AND tail_number IS NOT NULL AND scheduled_departure_time IS NOT NULL
-  WINDOW w AS (PARTITION BY tail_number, flight_date ORDER BY scheduled_departure_time, record_id)
-), states AS (
-  SELECT carrier_code, d,
-    CASE WHEN prev >= 15 THEN 'late' WHEN prev IS NOT NULL THEN 'on_time' ELSE 'unknown' END AS previous_leg
-  FROM legs WHERE rn > 1
-)
-SELECT carrier_code, previous_leg, CAST(count(*) AS BIGINT) AS legs,
-  {r2('sum(d)', 'count(d)')} AS avg_delay_min,
-  {pct('count(*) FILTER (WHERE d >= 15)', 'count(*)')} AS late_pct
-FROM states GROUP BY carrier_code, previous_leg ORDER BY carrier_code, previous_leg
-"""

@@ -19,6 +19,9 @@ from flightmart.sources.manifest import attach_origin
 
 DAILY_KEYS = ["carrier_code", "flight_date"]
 
+# Keeps the state of long runs on disk, not in the executors' heap.
+STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def landed_stream(spark: SparkSession, landing_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """Landed departure rows as a stream over the Parquet files of ``landing_dir``."""
@@ -48,6 +51,18 @@ def clean_stream(landed: DataFrame, export_files: DataFrame, dedupe_horizon: str
 
 
 def _run(writer, available_now: bool, path: str | None = None) -> StreamingQuery:
+    """Start the query; the session's setting for the state store holds for it alone."""
+    conf = SparkSession.active().conf
+    setting = "spark.sql.streaming.stateStore.providerClass"
+    before = conf.get(setting)
+    conf.set(setting, STATE_STORE)
+    try:
+        return _start(writer, available_now, path)
+    finally:
+        conf.set(setting, before)
+
+
+def _start(writer, available_now: bool, path: str | None) -> StreamingQuery:
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     query = writer.start(path) if path else writer.start()
     if available_now:
@@ -103,6 +118,12 @@ def _snapshot_ids(spark: SparkSession, snapshots_dir: str) -> list[int]:
     return sorted(ids)
 
 
+def _remove_snapshot(spark: SparkSession, snapshots_dir: str, batch_id: int) -> None:
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(f"{snapshots_dir}/batch_id={batch_id}")
+    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def stream_daily_kpis(
     spark: SparkSession,
     landing_dir: str,
@@ -119,12 +140,15 @@ def stream_daily_kpis(
     so does the table: each batch merges the days it changed into the
     previous snapshot and writes a new snapshot folder named by its batch id.
     A batch replayed after a restart rewrites its own folder with the same
-    content; ``read_daily_kpis`` reads the newest complete snapshot.
+    content; ``read_daily_kpis`` reads the newest complete snapshot.  Of the
+    snapshots that this run wrote, the last two stay.
     """
     cleaned = clean_stream(landed_stream(spark, landing_dir, files_per_batch), export_files)
     daily = daily_counts(cleaned)
     snapshots = f"{table_dir.rstrip('/')}/snapshots"
 
+    written: list[int] = []
+
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
         # The changed days are read twice below; keep them (one row per carrier and day) so the
@@ -138,6 +162,9 @@ def stream_daily_kpis(
             merged = kept.unionByName(changed)
         merged.write.mode("overwrite").parquet(f"{snapshots}/batch_id={batch_id}")
         changed.unpersist()
+        written.append(batch_id)
+        while len(written) > 2:
+            _remove_snapshot(session, snapshots, written.pop(0))
 
     writer = daily.writeStream.outputMode("update").option("checkpointLocation", checkpoint_dir).foreachBatch(write_batch)
     return _run(writer, available_now)

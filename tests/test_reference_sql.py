@@ -6,7 +6,7 @@ import pytest
 
 from flightmart import jobs
 from flightmart.operators import clean_sql
-from flightmart.plans import audits_sql, kpis_sql
+from flightmart.plans import audits_sql, kpis_sql, rotations_sql
 from flightmart.sources import load_files_sql
 
 from conftest import data_dir, duck, norm
@@ -54,7 +54,8 @@ CASES = {
     "cause_attribution_gap": (jobs.cause_attribution_gap, kpis_sql.CAUSE_ATTRIBUTION_GAP_SQL),
     "late_aircraft_by_hour": (jobs.late_aircraft_by_hour, kpis_sql.LATE_AIRCRAFT_BY_HOUR_SQL),
     "monthly_kpis_by_carrier": (jobs.monthly_kpis_by_carrier, kpis_sql.MONTHLY_KPIS_BY_CARRIER_SQL),
-    "delay_propagation": (jobs.delay_propagation, kpis_sql.DELAY_PROPAGATION_SQL),
+    "delay_propagation": (jobs.delay_propagation, rotations_sql.DELAY_PROPAGATION_SQL),
+    "turnaround_times": (jobs.turnaround_times, rotations_sql.TURNAROUND_TIMES_SQL),
     "dim_carrier": (jobs.dim_carrier, audits_sql.DIM_CARRIER_SQL),
     "dim_airport": (jobs.dim_airport, audits_sql.DIM_AIRPORT_SQL),
     "check_column_constraints": (jobs.check_column_constraints, audits_sql.CHECK_COLUMN_CONSTRAINTS_SQL),
