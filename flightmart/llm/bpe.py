@@ -1,22 +1,26 @@
 """Byte-level BPE encoding and decoding of whole collections.
 
-Texts are packed into blocks.  Each block lists its distinct words with their positions in the
-block's vocabulary; equal words of all blocks meet in one task, which encodes each of them once.
-The ids go back to the blocks that asked, where each text is put together by position.  Only
-distinct words travel, so a word that fills a third of all texts costs one row per block.
+Texts are packed into blocks.  Each block sends its distinct words out in buckets by hash; equal
+words of all blocks meet in one task, which encodes each of them once.  The ids go back to the
+blocks that asked, where each text is put together by the positions of its words.  Only distinct
+words travel, so a word that fills a third of all texts costs no more than any other.
 """
 
 from __future__ import annotations
 
 import base64
+import json
 import os
 from collections import defaultdict
 from collections.abc import Iterator
-from itertools import count
+from hashlib import sha256
+from itertools import chain, count
+from zlib import crc32
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 import tiktoken
 import zstandard
@@ -29,7 +33,8 @@ from pyspark.sql.functions import pandas_udf
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 # Text in a block, unless a single text is longer.
-BLOCK_BYTES = 32 << 20
+BLOCK_BYTES = 8 << 20
+BUCKETS_PER_TASK = 4
 
 
 def ranks_path() -> str:
@@ -57,16 +62,15 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], pattern: str = SPLIT_PATTER
     blocks = packed.mapInArrow(_pack, f"block long, rows array<{row_type}>, texts binary, ends array<long>").repartition(
         "block"
     )
-    words = blocks.mapInArrow(_list_words(pattern), "word string, block long, place int")
-    encoded = (
-        words.repartition("word")
-        .sortWithinPartitions("word")
-        .mapInArrow(_encode_words(ranks, pattern), "block long, places array<int>, sizes array<int>, ids array<int>")
+    buckets = BUCKETS_PER_TASK * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    words = blocks.mapInArrow(_list_words(pattern, buckets), "bucket int, block long, words binary")
+    encoded = words.repartition("bucket").mapInArrow(
+        _encode_words(ranks, pattern), "bucket int, block long, sizes binary, ids binary"
     )
     return (
         blocks.groupBy("block")
         .cogroup(encoded.groupBy("block"))
-        .applyInArrow(_reassemble(pattern), f"row {row_type}, ids array<int>")
+        .applyInArrow(_reassemble(pattern, buckets), f"row {row_type}, ids array<int>")
     )
 
 
@@ -75,22 +79,22 @@ def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     numbers = count(TaskContext.get().partitionId() << 33)
     pack = zstandard.ZstdCompressor().compress
     for batch in batches:
-        texts = [t.encode() for t in batch["text"].to_pylist()]
-        ends = np.cumsum([len(t) for t in texts])
+        ends = np.cumsum(pc.binary_length(batch["text"]).to_numpy(), dtype=np.int64)
         start = 0
-        while start < len(texts):
+        while start < len(ends):
             done = ends[start - 1] if start else 0
             stop = max(start + 1, int(np.searchsorted(ends, done + BLOCK_BYTES, side="right")))
-            rows = batch["row"].slice(start, stop - start)
-            rows = pa.ListArray.from_arrays([0, len(rows)], pa.concat_arrays([rows]))
+            texts = batch["text"].slice(start, stop - start).cast(pa.binary()).to_pylist()
+            rows = pa.concat_arrays([batch["row"].slice(start, stop - start)])
             columns = [
                 pa.array([next(numbers)], pa.int64()),
-                rows,
-                pa.array([pack(b"".join(texts[start:stop]))], pa.binary()),
+                pa.ListArray.from_arrays([0, len(rows)], rows),
+                pa.array([pack(b"".join(texts))], pa.binary()),
                 pa.array([ends[start:stop] - done], pa.list_(pa.int64())),
             ]
             yield pa.RecordBatch.from_arrays(columns, names=["block", "rows", "texts", "ends"])
             start = stop
+        pa.default_memory_pool().release_unused()
 
 
 def _numbered(texts: bytes, ends: list[int], pattern: str) -> tuple[dict[str, int], Iterator[np.ndarray]]:
@@ -107,92 +111,142 @@ def _numbered(texts: bytes, ends: list[int], pattern: str) -> tuple[dict[str, in
     return vocabulary, numbers()
 
 
-def _list_words(pattern: str):
+def _by_bucket(vocabulary: dict[str, int], buckets: int) -> list[tuple[int, list[str]]]:
+    """The words of a block in buckets by hash, in an order that both ends can tell."""
+    lists: dict[int, list[str]] = defaultdict(list)
+    for word in sorted(vocabulary):
+        lists[crc32(word.encode()) % buckets].append(word)
+    return sorted(lists.items())
+
+
+def _list_words(pattern: str, buckets: int):
     def words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pack = zstandard.ZstdCompressor().compress
         for batch in batches:
             for block in batch.select(["block", "texts", "ends"]).to_pylist():
                 vocabulary, numbers = _numbered(block["texts"], block["ends"], pattern)
                 for _ in numbers:
                     pass
+                lists = _by_bucket(vocabulary, buckets)
                 columns = [
-                    pa.array(vocabulary, pa.string()),
-                    pa.array(np.full(len(vocabulary), block["block"])),
-                    pa.array(np.arange(len(vocabulary), dtype=np.int32)),
+                    pa.array([bucket for bucket, _ in lists], pa.int32()),
+                    pa.array([block["block"]] * len(lists), pa.int64()),
+                    pa.array([pack(json.dumps(listed).encode()) for _, listed in lists], pa.binary()),
                 ]
-                yield pa.RecordBatch.from_arrays(columns, names=["word", "block", "place"])
+                yield pa.RecordBatch.from_arrays(columns, names=["bucket", "block", "words"])
 
     return words
 
 
+class _WordIds(dict):
+    """Ids of words, each encoded when first asked for."""
+
+    def __init__(self, ranks: dict[bytes, int], pattern: str):
+        super().__init__()
+        self.encode = tiktoken.Encoding("ranks", pat_str=pattern, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+
+    def __missing__(self, word: str) -> list[int]:
+        self[word] = ids = self.encode(word)
+        return ids
+
+
 def _encode_words(ranks: dict[bytes, int], pattern: str):
-    """Encode sorted words, each distinct one once; ids leave together for each block."""
+    """Encode the words of the buckets in a task; it keeps the ids of its distinct words alone."""
 
     def encode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = tiktoken.Encoding("ranks", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
-        last, ids = None, []
+        pack, unpack = zstandard.ZstdCompressor().compress, zstandard.ZstdDecompressor().decompress
+        known = _WordIds(ranks, pattern)
         for batch in batches:
-            by_block: dict[int, tuple[list, list, list]] = defaultdict(lambda: ([], [], []))
-            for word, block, place in zip(*(batch[c].to_pylist() for c in ("word", "block", "place"))):
-                if word != last:
-                    last, ids = word, encoder.encode_ordinary(word)
-                places, sizes, tokens = by_block[block]
-                places.append(place)
-                sizes.append(len(ids))
-                tokens += ids
-            lists = pa.list_(pa.int32())
-            columns = [pa.array(by_block, pa.int64()), *(pa.array(c, lists) for c in zip(*by_block.values()))]
-            if by_block:
-                yield pa.RecordBatch.from_arrays(columns, names=["block", "places", "sizes", "ids"])
+            sizes, tokens = [], []
+            for words in batch["words"]:
+                ids = [known[word] for word in json.loads(unpack(words.as_py()))]
+                sizes.append(pack(np.fromiter(map(len, ids), np.int32, len(ids)).tobytes()))
+                tokens.append(pack(np.fromiter(chain.from_iterable(ids), np.int32).tobytes()))
+            columns = [batch["bucket"], batch["block"], pa.array(sizes, pa.binary()), pa.array(tokens, pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, names=["bucket", "block", "sizes", "ids"])
 
     return encode_batches
 
 
-def _reassemble(pattern: str):
+def _reassemble(pattern: str, buckets: int):
     """Put the ids of each text of a block together by the positions of its words."""
 
     def texts(blocks: pa.Table, encoded: pa.Table) -> pa.Table:
         block = blocks.select(["texts", "ends"]).to_pylist()[0]
-        places, sizes, tokens = (
-            encoded[c].combine_chunks().flatten().to_numpy() if len(encoded) else np.zeros(0, np.int32)
-            for c in ("places", "sizes", "ids")
-        )
-        size = np.zeros(len(places), np.int64)
-        first = np.zeros(len(places), np.int64)
+        vocabulary, numbers = _numbered(block["texts"], block["ends"], pattern)
+        words = list(numbers)
+        places = np.array([vocabulary[w] for _, listed in _by_bucket(vocabulary, buckets) for w in listed], np.int64)
+        encoded = encoded.sort_by("bucket")
+        sizes, tokens = (_joined(encoded[c]) for c in ("sizes", "ids"))
+        size, first = np.zeros((2, len(places)), np.int64)
         size[places] = sizes
         first[places] = np.cumsum(sizes) - sizes
-        parts, lengths = [], [0]
-        for words in _numbered(block["texts"], block["ends"], pattern)[1]:
-            count_of = size[words]
-            ends = np.cumsum(count_of)
-            total = int(ends[-1]) if len(ends) else 0
-            parts.append(tokens[np.repeat(first[words] - ends + count_of, count_of) + np.arange(total)])
-            lengths.append(total)
-        ids = pa.ListArray.from_arrays(pa.array(np.cumsum(lengths), pa.int32()), pa.array(np.concatenate(parts), pa.int32()))
+
+        parts, ends = [np.zeros(0, np.int32)], [0]
+        for text in words:
+            counts = size[text]
+            starts = np.cumsum(counts) - counts
+            total = int(counts.sum())
+            parts.append(tokens[np.repeat(first[text] - starts, counts) + np.arange(total)])
+            ends.append(ends[-1] + total)
+        ids = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(parts), pa.int32()))
+        pa.default_memory_pool().release_unused()
         return pa.table([blocks["rows"].combine_chunks().flatten(), ids], names=["row", "ids"])
 
     return texts
 
 
+def _joined(packed: pa.ChunkedArray) -> np.ndarray:
+    unpack = zstandard.ZstdDecompressor().decompress
+    return np.frombuffer(b"".join(unpack(p) for p in packed.to_pylist()), np.int32)
+
+
+class TokenTable:
+    """The bytes of each token, which every task holds: 50,000 short entries."""
+
+    def __init__(self, ranks: dict[bytes, int]):
+        self.bytes_of = {rank: token for token, rank in ranks.items()}.__getitem__
+
+    def decode(self, ids: np.ndarray) -> bytes:
+        return b"".join(map(self.bytes_of, ids.tolist()))
+
+
 def decoded_bytes(ids: Column, ranks: dict[bytes, int]) -> Column:
-    """The bytes that token ids stand for; each task joins them with the table of token bytes.
+    """The bytes that token ids stand for, by a join with the table of token bytes.
 
     Null stays null; an id that is not in the table fails the job.
     """
 
     @pandas_udf("binary")
     def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        token_bytes = {rank: token for token, rank in ranks.items()}.__getitem__
+        table = TokenTable(ranks)
         for batch in batches:
-            yield pd.Series([None if t is None else b"".join(map(token_bytes, t.tolist())) for t in batch], dtype=object)
+            yield pd.Series([None if t is None else table.decode(t) for t in batch], dtype=object)
 
     return decode(ids)
 
 
-def little_endian(ids: Column) -> Column:
-    """Token ids as consecutive little-endian unsigned 32-bit integers, the usual form on disk."""
+def round_trip(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
+    """Digests that tell whether ids and decoded text are what they should be.
 
-    @pandas_udf("binary")
-    def pack(batch: pd.Series) -> pd.Series:
-        return pd.Series([None if t is None else np.asarray(t, "<u4").tobytes() for t in batch], dtype=object)
+    For each row of ``encode``: ``row``, ``n_tokens``, the SHA-256 of the ids as little-endian
+    unsigned 32-bit integers, and that of the bytes they decode to, in hex.
+    """
 
-    return pack(ids)
+    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = TokenTable(ranks)
+        for batch in batches:
+            lists = batch["ids"]
+            sizes = pc.list_value_length(lists)
+            digests: tuple[list, list] = [], []
+            for ids in lists:
+                numbers = ids.values.to_numpy()
+                digests[0].append(sha256(numbers.astype("<u4")).hexdigest())
+                digests[1].append(sha256(table.decode(numbers)).hexdigest())
+            columns = [batch["row"], sizes.cast(pa.int64()), *(pa.array(d, pa.string()) for d in digests)]
+            yield pa.RecordBatch.from_arrays(columns, names=["row", "n_tokens", "ids_sha256", "decoded_sha256"])
+
+    row_type = encoded.schema["row"].dataType.simpleString()
+    return encoded.select("row", "ids").mapInArrow(
+        digest, f"row {row_type}, n_tokens long, ids_sha256 string, decoded_sha256 string"
+    )

@@ -38,12 +38,7 @@ def token_round_trip(spark: SparkSession, base_dir: str) -> DataFrame:
     """Token ids of every document and the text they decode to, as digests."""
     ranks = bpe.load_ranks(bpe.ranks_path())
     encoded = bpe.encode(read_table(spark, base_dir, "documents").select("doc_id", "text"), ranks)
-    return encoded.select(
-        "row.doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(bpe.little_endian(F.col("ids")), 256).alias("ids_sha256"),
-        F.sha2(bpe.decoded_bytes(F.col("ids"), ranks), 256).alias("decoded_sha256"),
-    )
+    return bpe.round_trip(encoded, ranks).select("row.doc_id", "n_tokens", "ids_sha256", "decoded_sha256")
 
 
 def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:
