@@ -7,8 +7,6 @@ from collections.abc import Iterator
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from flightmart.session import job_dir
-
 # Bytes that separate words: space, tab, line feed, vertical tab, form feed, carriage return.
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 LOWER_ASCII = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
@@ -17,17 +15,6 @@ LOWER_ASCII = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopq
 PIECE_BYTES = 1 << 20
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` once under the cluster's shared folder and return the written table.
-
-    Later jobs then read files instead of recomputing, and a lost executor costs nothing but its
-    running tasks.
-    """
-    path = job_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def free_name(df: DataFrame, name: str) -> str:
     """``name``, with underscores in front until no column of ``df`` is called that (any case)."""
     taken = {c.lower() for c in df.columns}

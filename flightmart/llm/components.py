@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flightmart.llm.common import stored
 
 
 def connected_components(links: DataFrame) -> DataFrame:

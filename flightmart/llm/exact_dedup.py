@@ -16,7 +16,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flightmart.llm.common import keep_rows, lower_ascii, stored
+from flightmart.llm.common import keep_rows, lower_ascii
+from flightmart.session import stored
 
 # Distinct text that a bucket may hold.  The directory has a few entries for each such amount, so
 # a collection of 100 TB needs about a million of them (8 MB).

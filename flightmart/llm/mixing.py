@@ -7,8 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from flightmart.llm.common import WORD_PATTERN, free_name, stored
+from flightmart.llm.common import WORD_PATTERN, free_name
 from flightmart.operators.util import broadcast_if_small
+from flightmart.session import stored
 
 WEIGHTS = (1.0, 2.0, 3.0)
 MAX_REPEATS = 3

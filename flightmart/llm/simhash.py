@@ -17,8 +17,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
-from flightmart.llm.common import LOWER_ASCII, keep_rows, shingle_pieces, stored
+from flightmart.llm.common import LOWER_ASCII, keep_rows, shingle_pieces
 from flightmart.llm.components import connected_components
+from flightmart.session import stored
 
 BITS = 64
 SEED = 42
