@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from flightmart.session import stored
 
 
-
 def connected_components(links: DataFrame) -> DataFrame:
     """The smallest node reachable from each linked node.
 

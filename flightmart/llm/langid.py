@@ -86,6 +86,9 @@ def _prepared(text: str, order: int) -> bytes:
 def train(texts: dict[str, list[str]], order: int = ORDER) -> LanguageModel:
     """Count the contexts of ``texts``, given by language, and work out all code lengths."""
     languages = sorted(texts)
+    if not languages:
+        none = np.zeros((1, 0))
+        return LanguageModel([], np.zeros(256, np.int64), np.zeros((1, 1), np.int32), none, none, order)
     data = {lang: np.frombuffer(b"".join(_prepared(t, order) for t in texts[lang]), np.uint8) for lang in languages}
     seen = np.unique(np.concatenate([*data.values(), np.zeros(1, np.uint8)]))
     symbols = np.full(256, len(seen), np.int64)  # one more symbol stands for all unseen bytes
