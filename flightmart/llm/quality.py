@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
 from flightmart.llm.common import labelled_sample, word_pieces
+from flightmart.operators.util import broadcast_if_small
 
 WORD_BUCKETS = 1 << 13
 FACTORS = 8
@@ -160,7 +161,7 @@ def fit(docs: DataFrame, labels: DataFrame, learn_from: Column, per_label: int =
     characters of each document are taken, so that the sample's size is bounded.
     """
     sample = labelled_sample(labels.where(learn_from).select("doc_id", "quality"), "quality", per_label)
-    rows = docs.join(sample, "doc_id").select("doc_id", "quality", F.substring("text", 1, TRAINING_CHARS).alias("text")).collect()
+    rows = docs.join(broadcast_if_small(sample), "doc_id").select("doc_id", "quality", F.substring("text", 1, TRAINING_CHARS).alias("text")).collect()
     rows.sort(key=lambda r: (r.doc_id, r.text or ""))
     return train([r.text for r in rows], [r.quality for r in rows])
 
