@@ -95,7 +95,10 @@ def carrier_airport_effects(flights: DataFrame, carrier_ref: DataFrame, airport_
         .agg(F.count(F.lit(1)).alias("flights"), F.sum("departure_delay_minutes").alias("delay"))
         .collect()
     )
-    schema = "side string, code string, flights bigint, mean_delay double, effect double, group_airport string, group_carriers bigint"
+    schema = (
+        "side string, code string, flights bigint, mean_delay double, effect double, "
+        "group_airport string, group_carriers bigint"
+    )
     return spark.createDataFrame(_solve([tuple(p) for p in pairs]), schema)
 
 
@@ -103,7 +106,8 @@ def _solve(pairs: list[tuple[str, str, int, int]]) -> list[tuple]:
     """Effects from (carrier, airport, flights, summed delay)."""
     group: dict[tuple[str, str], set] = {}
     for carrier, airport, *_ in pairs:
-        merged = group.get(("carrier", carrier), {("carrier", carrier)}) | group.get(("airport", airport), {("airport", airport)})
+        ends = ("carrier", carrier), ("airport", airport)
+        merged = set().union(*(group.get(node, {node}) for node in ends))
         group |= dict.fromkeys(merged, merged)
     rows = []
     for members in {id(m): m for m in group.values()}.values():

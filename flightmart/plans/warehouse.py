@@ -64,7 +64,9 @@ class Validation:
         keys = F.create_map(*[F.lit(x) for pair in PRIMARY_KEYS.items() for x in pair])[F.col("table_name")]
         links = F.create_map(*[F.lit(x) for pair in FOREIGN_KEYS.items() for x in pair])[F.col("fk")]
         return (
-            columns.select(F.concat_ws(".", "table_name", "column_name", "rule").alias("entry"), F.col("violations").alias("rows"))
+            columns.select(
+                F.concat_ws(".", "table_name", "column_name", "rule").alias("entry"), F.col("violations").alias("rows")
+            )
             .unionByName(
                 self.primary_keys.groupBy(F.concat_ws(".", "table_name", keys, F.lit("primary_key")).alias("entry"))
                 .agg(F.sum("occurrences").alias("rows"))

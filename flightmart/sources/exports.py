@@ -104,10 +104,7 @@ def read_raw_exports(export_lines: DataFrame, headers: DataFrame | None = None)
     positions = [f"_pos_{field}" for field in EXPORT_HEADER_TO_FIELD.values()]
     split = body.select("file_name", "line_no", csv_fields(line).alias("_fields"), *positions)
     # Each step in a projection of its own: its value is used several times by the next.
-    values = split.select(
-        "file_name",
-        "line_no",
-        *[F.when(F.col(p) > 0, F.try_element_at(F.col("_fields"), F.col(p))).alias(p.removeprefix("_pos_")) for p in positions],
-    )
+    found = [F.when(F.col(p) > 0, F.try_element_at(F.col("_fields"), F.col(p))).alias(p[len("_pos_") :]) for p in positions]
+    values = split.select("file_name", "line_no", *found)
     plain = values.select("file_name", "line_no", *[unquoted(F.col(c)).alias(c) for c in RAW_FIELDS])
     return plain.select("file_name", "line_no", *[missing_to_null(F.col(c)).alias(c) for c in RAW_FIELDS])
