@@ -70,7 +70,8 @@ def plan_mix(docs: DataFrame, weights: Sequence[float] = WEIGHTS, max_repeats: i
     taken = sizes.join(rated, F.col("source").eqNullSafe(F.col("rated_source"))).groupBy("rated_source", "target")
     totals = taken.agg(*[F.sum(F.col("size") * _copies(F.lit(seed))).alias(f"taken_{seed}") for seed in SEEDS])
     miss = [F.struct(F.abs(F.col(f"taken_{s}") - F.col("target")).alias("miss"), F.lit(s).alias("seed")) for s in SEEDS]
-    seeds = stored(totals.select(F.col("rated_source").alias("seeded_source"), F.least(*miss)["seed"].alias("seed")), "source_seeds")
+    nearest = totals.select(F.col("rated_source").alias("seeded_source"), F.least(*miss)["seed"].alias("seed"))
+    seeds = stored(nearest, "source_seeds")
 
     plan = rated.join(broadcast_if_small(seeds), F.col("rated_source").eqNullSafe(F.col("seeded_source")))
     return sized.join(broadcast_if_small(plan), F.col("row.source").eqNullSafe(F.col("rated_source"))).select(

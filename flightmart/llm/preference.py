@@ -24,12 +24,13 @@ def format_preferences(chosen: DataFrame, rejected: DataFrame) -> DataFrame:
     texts are empty, turns without a role are ``unknown``.  If one side is missing, or is the
     beginning of the other, its completion is empty; if both are equal, all is prompt.
     """
-    turn = F.struct("turn", F.coalesce("role", F.lit("unknown")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
-    sides = [rows.select("conv_id", F.lit(side).alias("side"), turn.alias("t")) for side, rows in (("c", chosen), ("r", rejected))]
+    role, text = F.coalesce("role", F.lit("unknown")), F.coalesce("text", F.lit(""))
+    turn = F.struct("turn", role.alias("role"), text.alias("text")).alias("t")
+    sides = [chosen.select("conv_id", F.lit("c").alias("side"), turn), rejected.select("conv_id", F.lit("r").alias("side"), turn)]
     lists = sides[0].unionByName(sides[1]).groupBy("conv_id").agg(
         *[F.sort_array(F.collect_set(F.when(F.col("side") == side, F.col("t")))).alias(side) for side in ("c", "r")]
     )
-    same = F.zip_with("c", "r", lambda a, b: a.isNotNull() & b.isNotNull() & (a["role"] == b["role"]) & (a["text"] == b["text"]))
+    same = F.zip_with("c", "r", _equal_turns)
     difference = F.array_position(same, F.lit(False))
     split = lists.withColumn("shared_turns", F.when(difference == 0, F.size("c")).otherwise(difference - 1).cast("int"))
     rest = {side: F.slice(side, F.col("shared_turns") + 1, F.greatest(F.size(side), F.lit(1))) for side in ("c", "r")}
@@ -44,6 +45,11 @@ def format_preferences(chosen: DataFrame, rejected: DataFrame) -> DataFrame:
     )
 
 
+def _equal_turns(a: Column, b: Column) -> Column:
+    """False, never null, where one side has no turn left."""
+    return a.isNotNull() & b.isNotNull() & (a["role"] == b["role"]) & (a["text"] == b["text"])
+
+
 def _opening(turn: Column) -> Column:
     before, after = OPENING.split("{role}")
     return F.concat(F.lit(before), turn["role"], F.lit(after))

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from string import punctuation
 from zlib import crc32
 
 import numpy as np
@@ -58,7 +59,7 @@ class _WordBuckets(dict):
 
     def __missing__(self, word: bytes) -> int:
         bucket = crc32(word.lower()) % WORD_BUCKETS
-        self[word] = number = bucket if word.decode(errors="replace").strip("#$%&*!|.,-+=_/\\()[]{}<>?:;'\"@^~`") else ~bucket
+        self[word] = number = bucket if word.strip(punctuation.encode()) else ~bucket
         return number
 
 
@@ -117,7 +118,9 @@ def _logistic(x):
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
 
-def train(texts: Sequence[str | None], labels: Sequence[int], rounds: int = 12, batch: int = 64, seed: int = 0) -> FactorisationMachine:
+def train(
+    texts: Sequence[str | None], labels: Sequence[int], rounds: int = 12, batch: int = 64, seed: int = 0
+) -> FactorisationMachine:
     """Fit by stochastic gradient steps with a rate of its own for each feature."""
     random = np.random.default_rng(seed)
     buckets = _WordBuckets()
@@ -154,14 +157,17 @@ def train(texts: Sequence[str | None], labels: Sequence[int], rounds: int = 12,
     return FactorisationMachine(bias, table[:, 0].copy(), table[:, 1:].copy())
 
 
-def fit(docs: DataFrame, labels: DataFrame, learn_from: Column, per_label: int = DOCUMENTS_PER_LABEL) -> FactorisationMachine:
+def fit(
+    docs: DataFrame, labels: DataFrame, learn_from: Column, per_label: int = DOCUMENTS_PER_LABEL
+) -> FactorisationMachine:
     """Train on about ``per_label`` documents of each ``quality`` label among those where ``learn_from`` holds.
 
     ``learn_from`` is a condition on the ``doc_id`` of ``labels``.  At most ``TRAINING_CHARS``
     characters of each document are taken, so that the sample's size is bounded.
     """
     sample = labelled_sample(labels.where(learn_from).select("doc_id", "quality"), "quality", per_label)
-    rows = docs.join(broadcast_if_small(sample), "doc_id").select("doc_id", "quality", F.substring("text", 1, TRAINING_CHARS).alias("text")).collect()
+    text = F.substring("text", 1, TRAINING_CHARS).alias("text")
+    rows = docs.join(broadcast_if_small(sample), "doc_id").select("doc_id", "quality", text).collect()
     rows.sort(key=lambda r: (r.doc_id, r.text or ""))
     return train([r.text for r in rows], [r.quality for r in rows])
 

@@ -94,7 +94,8 @@ class WarcReader(DataSourceReader):
     def partitions(self) -> list[InputPartition]:
         system, root = fs.FileSystem.from_uri(self.path)
         files = system.get_file_info(fs.FileSelector(root, allow_not_found=True))
-        return [ArchiveFile(f.path) for f in sorted(files, key=lambda f: f.path) if f.path.endswith(SUFFIX)] or [ArchiveFile("")]
+        names = sorted(f.path for f in files if f.path.endswith(SUFFIX))
+        return [ArchiveFile(name) for name in names or [""]]
 
     def read(self, partition: ArchiveFile) -> Iterator[tuple]:
         if not partition.path:

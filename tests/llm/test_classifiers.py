@@ -96,8 +96,12 @@ def test_odd_texts(spark):
 def test_nothing_to_learn_from(spark):
     docs = spark.createDataFrame([(1, "text", None)], "doc_id long, text string, lang string")
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
-    models = langid.fit(docs, F.lit(True)), quality.fit(docs, labels, F.lit(True)), toxicity.fit(docs, labels, F.lit(True))
-    row = docs.select(langid.predict(F.col("text"), models[0]), quality.score(F.col("text"), models[1]), toxicity.score(F.col("text"), models[2])).first()
+    text, every = F.col("text"), F.lit(True)
+    row = docs.select(
+        langid.predict(text, langid.fit(docs, every)),
+        quality.score(text, quality.fit(docs, labels, every)),
+        toxicity.score(text, toxicity.fit(docs, labels, every)),
+    ).first()
     assert row[0].lang == "und" and 0 <= row[1] <= 1 and 0 <= row[2] <= 1
 
 
