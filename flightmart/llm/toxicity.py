@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
 from flightmart.llm.common import labelled_sample, word_pieces
+from flightmart.operators.util import broadcast_if_small
 
 DOCUMENTS_PER_LABEL = 2000
 TRAINING_CHARS = 20_000
@@ -184,7 +185,8 @@ def fit(docs: DataFrame, labels: DataFrame, learn_from: Column, per_label: int =
     characters of each document are taken, so that the sample's size is bounded.
     """
     sample = labelled_sample(labels.where(learn_from).select("doc_id", "toxic"), "toxic", per_label)
-    texts = docs.join(sample, "doc_id").select("toxic", F.substring("text", 1, TRAINING_CHARS).alias("text")).collect()
+    text = F.substring("text", 1, TRAINING_CHARS).alias("text")
+    texts = docs.join(broadcast_if_small(sample), "doc_id").select("toxic", text).collect()
     return train([r.text for r in texts if r.toxic == 1], [r.text for r in texts if r.toxic == 0])
 
 
