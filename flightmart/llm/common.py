@@ -57,8 +57,17 @@ def labelled_sample(rows: DataFrame, label: str, per_label: int) -> DataFrame:
     rates = [F.lit(value) for r in rows.groupBy(label).count().collect() for value in (r[0], per_label / r[1])]
     if not rates:
         return rows
-    draw = F.shiftrightunsigned(F.xxhash64(F.lit("sample"), "doc_id"), 11) / float(1 << 53)
-    return rows.where(draw < F.create_map(*rates)[F.col(label)])
+    return rows.where(_draw() < F.create_map(*rates)[F.col(label)])
+
+
+def hashed_sample(rows: DataFrame, size: int) -> DataFrame:
+    """About ``size`` rows, drawn by the hash of ``doc_id``: labels keep their shares.  All if there are fewer."""
+    return rows.where(_draw() < size / max(rows.count(), 1))
+
+
+def _draw() -> Column:
+    """A number from 0 to 1 for each ``doc_id``."""
+    return F.shiftrightunsigned(F.xxhash64(F.lit("sample"), "doc_id"), 11) / float(1 << 53)
 
 
 def word_pieces(data: bytes) -> Iterator[list[bytes]]:

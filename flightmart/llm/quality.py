@@ -19,12 +19,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
-from flightmart.llm.common import labelled_sample, word_pieces
+from flightmart.llm.common import hashed_sample, word_pieces
 from flightmart.operators.util import broadcast_if_small
 
 WORD_BUCKETS = 1 << 13
 FACTORS = 8
-DOCUMENTS_PER_LABEL = 4000
+TRAINING_DOCUMENTS = 8000
 TRAINING_CHARS = 20_000
 
 # Each statistic is cut into bins, and each bin is a feature: quality may fall at either end.
@@ -158,14 +158,14 @@ def train(
 
 
 def fit(
-    docs: DataFrame, labels: DataFrame, learn_from: Column, per_label: int = DOCUMENTS_PER_LABEL
+    docs: DataFrame, labels: DataFrame, learn_from: Column, documents: int = TRAINING_DOCUMENTS
 ) -> FactorisationMachine:
-    """Train on about ``per_label`` documents of each ``quality`` label among those where ``learn_from`` holds.
+    """Train on about ``documents`` documents with a ``quality`` label, among those where ``learn_from`` holds.
 
     ``learn_from`` is a condition on the ``doc_id`` of ``labels``.  At most ``TRAINING_CHARS``
     characters of each document are taken, so that the sample's size is bounded.
     """
-    sample = labelled_sample(labels.where(learn_from).select("doc_id", "quality"), "quality", per_label)
+    sample = hashed_sample(labels.where(learn_from & F.col("quality").isNotNull()).select("doc_id", "quality"), documents)
     text = F.substring("text", 1, TRAINING_CHARS).alias("text")
     rows = docs.join(broadcast_if_small(sample), "doc_id").select("doc_id", "quality", text).collect()
     rows.sort(key=lambda r: (r.doc_id, r.text or ""))

@@ -19,10 +19,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
-from flightmart.llm.common import labelled_sample, word_pieces
+from flightmart.llm.common import hashed_sample, word_pieces
 from flightmart.operators.util import broadcast_if_small
 
-DOCUMENTS_PER_LABEL = 2000
+TRAINING_DOCUMENTS = 6000
 TRAINING_CHARS = 20_000
 
 # The compressor looks for no match in the last bytes of its input, so that each window needs an end
@@ -178,13 +178,13 @@ def _calibrate(features: np.ndarray, labels: np.ndarray, penalty: float = 1.0) -
     return weights
 
 
-def fit(docs: DataFrame, labels: DataFrame, learn_from: Column, per_label: int = DOCUMENTS_PER_LABEL) -> ToxicityModel:
-    """Train on about ``per_label`` documents of each ``toxic`` label among those where ``learn_from`` holds.
+def fit(docs: DataFrame, labels: DataFrame, learn_from: Column, documents: int = TRAINING_DOCUMENTS) -> ToxicityModel:
+    """Train on about ``documents`` documents with a ``toxic`` label, among those where ``learn_from`` holds.
 
     ``learn_from`` is a condition on the ``doc_id`` of ``labels``.  At most ``TRAINING_CHARS``
     characters of each document are taken, so that the sample's size is bounded.
     """
-    sample = labelled_sample(labels.where(learn_from).select("doc_id", "toxic"), "toxic", per_label)
+    sample = hashed_sample(labels.where(learn_from & F.col("toxic").isNotNull()).select("doc_id", "toxic"), documents)
     text = F.substring("text", 1, TRAINING_CHARS).alias("text")
     texts = docs.join(broadcast_if_small(sample), "doc_id").select("toxic", text).collect()
     return train([r.text for r in texts if r.toxic == 1], [r.text for r in texts if r.toxic == 0])
