@@ -113,6 +113,6 @@ def delivered_flights(departures: DataFrame, typed_exports: DataFrame, export_fi
     """Origin, carrier and date of every clean flight of both sources."""
     columns = ["origin_airport", "carrier_code", "flight_date"]
     landed = clean_with_source(departures, export_files, columns).select(*columns)
-    return landed.unionByName(typed_exports.filter(F.col("kept")).select(*columns))
+    return landed.unionByName(only_kept(typed_exports, F.col("kept")).select(*columns))
 
 
