@@ -1,8 +1,9 @@
 """Byte-level BPE encoding and decoding of whole collections.
 
-Texts are packed into blocks.  Each block sends its distinct words out in buckets by hash; equal
-words of all blocks meet in one task, which encodes each of them once.  The ids go back to the
-blocks that asked, where each text is put together by the positions of its words.  Only distinct
+Texts are split into words once and packed into blocks, as numbers in the block's vocabulary.  Each
+block sends its distinct words out in buckets by hash; equal words of all blocks meet in one task,
+which encodes each of them once.  The ids go back to the blocks that asked, where each text is put
+together by the positions of its words.  Only distinct
 words travel, so a word that fills a third of all texts costs no more than any other.
 """
 
@@ -12,7 +13,7 @@ import base64
 import json
 import os
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from hashlib import sha256
 from itertools import chain, count
 from zlib import crc32
@@ -58,84 +59,76 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], pattern: str = SPLIT_PATTER
     row = F.struct(*columns) if columns else F.struct(F.lit(None).cast("int").alias("none"))
     packed = docs.select(row.alias("row"), F.coalesce(F.col("text"), F.lit("")).alias("text"))
     row_type = packed.schema["row"].dataType.simpleString()
-    # Both branches below take all columns, so that they read this one shuffle.
-    blocks = packed.mapInArrow(_pack, f"block long, rows array<{row_type}>, texts binary, ends array<long>").repartition(
-        "block"
-    )
     buckets = BUCKETS_PER_TASK * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    words = blocks.mapInArrow(_list_words(pattern, buckets), "bucket int, block long, words binary")
+    # Both branches below take all columns, so that they read this one shuffle.
+    blocks = packed.mapInArrow(
+        _pack(pattern, buckets),
+        f"block long, rows array<{row_type}>, lengths array<int>, numbers binary, places binary, "
+        "buckets array<int>, words array<binary>",
+    ).repartition("block")
+    words = blocks.mapInArrow(_send_words, "bucket int, block long, words binary")
     encoded = words.repartition("bucket").mapInArrow(
         _encode_words(ranks, pattern), "bucket int, block long, sizes binary, ids binary"
     )
     return (
         blocks.groupBy("block")
         .cogroup(encoded.groupBy("block"))
-        .applyInArrow(_reassemble(pattern, buckets), f"row {row_type}, ids array<int>")
+        .applyInArrow(_reassemble, f"row {row_type}, ids array<int>")
     )
 
 
-def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Blocks of neighbouring rows, their texts compressed together."""
-    numbers = count(TaskContext.get().partitionId() << 33)
-    pack = zstandard.ZstdCompressor().compress
-    for batch in batches:
-        ends = np.cumsum(pc.binary_length(batch["text"]).to_numpy(), dtype=np.int64)
-        start = 0
-        while start < len(ends):
-            done = ends[start - 1] if start else 0
-            stop = max(start + 1, int(np.searchsorted(ends, done + BLOCK_BYTES, side="right")))
-            texts = batch["text"].slice(start, stop - start).cast(pa.binary()).to_pylist()
-            rows = pa.concat_arrays([batch["row"].slice(start, stop - start)])
-            columns = [
-                pa.array([next(numbers)], pa.int64()),
-                pa.ListArray.from_arrays([0, len(rows)], rows),
-                pa.array([pack(b"".join(texts))], pa.binary()),
-                pa.array([ends[start:stop] - done], pa.list_(pa.int64())),
-            ]
-            yield pa.RecordBatch.from_arrays(columns, names=["block", "rows", "texts", "ends"])
-            start = stop
-        pa.default_memory_pool().release_unused()
-
-
-def _numbered(texts: bytes, ends: list[int], pattern: str) -> tuple[dict[str, int], Iterator[np.ndarray]]:
-    """The vocabulary of a block in order of appearance, filled while its texts are read as word numbers."""
-    split = regex.compile(pattern).findall
-    vocabulary: dict[str, int] = defaultdict(count().__next__)
+def _pack(pattern: str, buckets: int):
+    """Blocks of neighbouring rows: their texts as word numbers, and the words in buckets by hash."""
 
-    def numbers() -> Iterator[np.ndarray]:
-        data = zstandard.ZstdDecompressor().decompress(texts)
-        for start, end in zip([0, *ends], ends):
-            words = split(data[start:end].decode())
-            yield np.fromiter(map(vocabulary.__getitem__, words), np.int64, len(words))
+    def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names = count(TaskContext.get().partitionId() << 33)
+        split = regex.compile(pattern).findall
+        for batch in batches:
+            ends = np.cumsum(pc.binary_length(batch["text"]).to_numpy(), dtype=np.int64)
+            start = 0
+            while start < len(ends):
+                done = ends[start - 1] if start else 0
+                stop = max(start + 1, int(np.searchsorted(ends, done + BLOCK_BYTES, side="right")))
+                yield _block(next(names), batch.slice(start, stop - start), split, buckets)
+                start = stop
+            pa.default_memory_pool().release_unused()
 
-    return vocabulary, numbers()
+    return blocks
 
 
-def _by_bucket(vocabulary: dict[str, int], buckets: int) -> list[tuple[int, list[str]]]:
-    """The words of a block in buckets by hash, in an order that both ends can tell."""
+def _block(name: int, rows: pa.RecordBatch, split: Callable[[str], list[str]], buckets: int) -> pa.RecordBatch:
+    # Words are numbered as they appear, so that frequent ones get small numbers.
+    vocabulary: dict[str, int] = defaultdict(count().__next__)
+    numbers = []
+    for text in rows["text"]:
+        words = split(text.as_py())
+        numbers.append(np.fromiter(map(vocabulary.__getitem__, words), np.int32, len(words)))
     lists: dict[int, list[str]] = defaultdict(list)
     for word in sorted(vocabulary):
         lists[crc32(word.encode()) % buckets].append(word)
-    return sorted(lists.items())
-
-
-def _list_words(pattern: str, buckets: int):
-    def words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pack = zstandard.ZstdCompressor().compress
-        for batch in batches:
-            for block in batch.select(["block", "texts", "ends"]).to_pylist():
-                vocabulary, numbers = _numbered(block["texts"], block["ends"], pattern)
-                for _ in numbers:
-                    pass
-                lists = _by_bucket(vocabulary, buckets)
-                columns = [
-                    pa.array([bucket for bucket, _ in lists], pa.int32()),
-                    pa.array([block["block"]] * len(lists), pa.int64()),
-                    pa.array([pack(json.dumps(listed).encode()) for _, listed in lists], pa.binary()),
-                ]
-                yield pa.RecordBatch.from_arrays(columns, names=["bucket", "block", "words"])
-
-    return words
+    order = sorted(lists)
+    places = np.array([vocabulary[word] for bucket in order for word in lists[bucket]], np.int32)
+    pack = zstandard.ZstdCompressor().compress
+    carried = pa.concat_arrays([rows["row"]])
+    columns = [
+        pa.array([name], pa.int64()),
+        pa.ListArray.from_arrays([0, len(carried)], carried),
+        pa.array([[len(n) for n in numbers]], pa.list_(pa.int32())),
+        pa.array([pack(np.concatenate(numbers).tobytes())], pa.binary()),
+        pa.array([pack(places.tobytes())], pa.binary()),
+        pa.array([order], pa.list_(pa.int32())),
+        pa.array([[pack(json.dumps(lists[bucket]).encode()) for bucket in order]], pa.list_(pa.binary())),
+    ]
+    return pa.RecordBatch.from_arrays(columns, ["block", "rows", "lengths", "numbers", "places", "buckets", "words"])
+
+
+def _send_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row for each bucket of a block."""
+    for batch in batches:
+        sizes = pc.list_value_length(batch["buckets"]).to_numpy()
+        blocks = pa.array(np.repeat(batch["block"].to_numpy(), sizes))
+        columns = [batch["buckets"].flatten(), blocks, batch["words"].flatten()]
+        yield pa.RecordBatch.from_arrays(columns, names=["bucket", "block", "words"])
 
 
 class _WordIds(dict):
@@ -168,35 +161,30 @@ def _encode_words(ranks: dict[bytes, int], pattern: str):
     return encode_batches
 
 
-def _reassemble(pattern: str, buckets: int):
+def _reassemble(blocks: pa.Table, encoded: pa.Table) -> pa.Table:
     """Put the ids of each text of a block together by the positions of its words."""
-
-    def texts(blocks: pa.Table, encoded: pa.Table) -> pa.Table:
-        block = blocks.select(["texts", "ends"]).to_pylist()[0]
-        vocabulary, numbers = _numbered(block["texts"], block["ends"], pattern)
-        words = list(numbers)
-        places = np.array([vocabulary[w] for _, listed in _by_bucket(vocabulary, buckets) for w in listed], np.int64)
-        encoded = encoded.sort_by("bucket")
-        sizes, tokens = (_joined(encoded[c]) for c in ("sizes", "ids"))
-        size, first = np.zeros((2, len(places)), np.int64)
-        size[places] = sizes
-        first[places] = np.cumsum(sizes) - sizes
-
-        parts, ends = [np.zeros(0, np.int32)], [0]
-        for text in words:
-            counts = size[text]
-            starts = np.cumsum(counts) - counts
-            total = int(counts.sum())
-            parts.append(tokens[np.repeat(first[text] - starts, counts) + np.arange(total)])
-            ends.append(ends[-1] + total)
-        ids = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(parts), pa.int32()))
-        pa.default_memory_pool().release_unused()
-        return pa.table([blocks["rows"].combine_chunks().flatten(), ids], names=["row", "ids"])
-
-    return texts
+    encoded = encoded.sort_by("bucket")  # the order of ``places``
+    numbers, places = (_joined(blocks[c]) for c in ("numbers", "places"))
+    sizes, tokens = (_joined(encoded[c]) for c in ("sizes", "ids"))
+    size, first = np.zeros((2, len(places)), np.int64)
+    size[places] = sizes
+    first[places] = np.cumsum(sizes) - sizes
+
+    parts, ends, start = [np.zeros(0, np.int32)], [0], 0
+    for length in blocks["lengths"][0].as_py():
+        words = numbers[start : start + length]
+        start += length
+        counts = size[words]
+        total = int(counts.sum())
+        parts.append(tokens[np.repeat(first[words] - np.cumsum(counts) + counts, counts) + np.arange(total)])
+        ends.append(ends[-1] + total)
+    ids = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(parts), pa.int32()))
+    pa.default_memory_pool().release_unused()
+    return pa.table([blocks["rows"].combine_chunks().flatten(), ids], names=["row", "ids"])
 
 
 def _joined(packed: pa.ChunkedArray) -> np.ndarray:
+    """Numbers that were compressed in parts."""
     unpack = zstandard.ZstdDecompressor().decompress
     return np.frombuffer(b"".join(unpack(p) for p in packed.to_pylist()), np.int32)
 
