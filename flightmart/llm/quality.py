@@ -25,7 +25,9 @@ from flightmart.operators.util import broadcast_if_small
 WORD_BUCKETS = 1 << 13
 FACTORS = 8
 TRAINING_DOCUMENTS = 8000
-TRAINING_CHARS = 20_000
+
+# Distinct words are counted in runs of so many words: over a whole text, their share falls with its length.
+WINDOW_WORDS = 1000
 
 # Each statistic is cut into bins, and each bin is a feature: quality may fall at either end.
 SHARE_BINS = np.array([0.001, 0.005, 0.01, 0.02, 0.05, 0.1, 0.15, 0.2, 0.3, 0.5, 0.7, 0.9])
@@ -36,7 +38,7 @@ STATISTICS = (
     "digits",
     "line feeds",
     "words equal to the one before",
-    "distinct words",
+    "distinct words in each window",
     "words without a letter or digit",
     "words",
     "bytes",
@@ -70,8 +72,9 @@ def features(text: str | None, buckets: _WordBuckets) -> tuple[np.ndarray, np.nd
     for start in range(0, len(data), 1 << 20):
         kinds += np.bincount(_KINDS[np.frombuffer(data[start : start + (1 << 20)], np.uint8)], minlength=7)
     counts = np.zeros(WORD_BUCKETS, np.int64)
-    words = repeats = signs = 0
+    words = repeats = signs = distinct = 0
     last = None
+    window = np.zeros(0, np.int64)
     for piece in word_pieces(data):
         if not piece:
             continue
@@ -82,6 +85,11 @@ def features(text: str | None, buckets: _WordBuckets) -> tuple[np.ndarray, np.nd
         last = numbers[-1]
         words += len(piece)
         counts += np.bincount(numbers, minlength=WORD_BUCKETS)
+        numbers = np.concatenate([window, numbers])
+        full = len(numbers) - len(numbers) % WINDOW_WORDS
+        distinct += _distinct(numbers[:full].reshape(-1, WINDOW_WORDS))
+        window = numbers[full:]
+    distinct += _distinct(window[None, :])
     present = np.flatnonzero(counts)
     size, many = max(len(data), 1), max(words, 1)
     shares = [
@@ -90,7 +98,7 @@ def features(text: str | None, buckets: _WordBuckets) -> tuple[np.ndarray, np.nd
         kinds[3] / size,
         kinds[5] / size,
         repeats / many,
-        len(present) / many,
+        distinct / many,
         signs / many,
     ]
     bins = np.concatenate([np.digitize(shares, SHARE_BINS), np.digitize([words, len(data)], LENGTH_BINS)])
@@ -101,6 +109,13 @@ def features(text: str | None, buckets: _WordBuckets) -> tuple[np.ndarray, np.nd
     )
 
 
+def _distinct(windows: np.ndarray) -> int:
+    """Different numbers in each row, summed over the rows."""
+    if not windows.size:
+        return 0
+    return len(windows) + int((np.diff(np.sort(windows, axis=1), axis=1) != 0).sum())
+
+
 @dataclass
 class FactorisationMachine:
     bias: float
@@ -121,10 +136,23 @@ def _logistic(x):
 def train(
     texts: Sequence[str | None], labels: Sequence[int], rounds: int = 12, batch: int = 64, seed: int = 0
 ) -> FactorisationMachine:
-    """Fit by stochastic gradient steps with a rate of its own for each feature."""
-    random = np.random.default_rng(seed)
+    """Fit to whole texts."""
     buckets = _WordBuckets()
-    rows = [features(t, buckets) for t in texts]
+    return train_on_features([features(t, buckets) for t in texts], labels, rounds, batch, seed)
+
+
+def train_on_features(
+    rows: Sequence[tuple[np.ndarray, np.ndarray]],
+    labels: Sequence[int],
+    rounds: int = 12,
+    batch: int = 64,
+    seed: int = 0,
+) -> FactorisationMachine:
+    """Fit by stochastic gradient steps with a rate of its own for each feature.
+
+    Features that no row has count for nothing.
+    """
+    random = np.random.default_rng(seed)
     labels = np.asarray(labels, float)
     # Column 0 holds the weight, the others the factors.
     table = np.zeros((FEATURES, 1 + FACTORS))
@@ -154,6 +182,10 @@ def train(
             total = total / len(chosen) + 1e-5 * table[touched]
             squares[touched] += total**2
             table[touched] -= 0.05 * total / np.sqrt(squares[touched])
+    seen = np.zeros(FEATURES, bool)
+    for numbers, _ in rows:
+        seen[numbers] = True
+    table[~seen] = 0
     return FactorisationMachine(bias, table[:, 0].copy(), table[:, 1:].copy())
 
 
@@ -162,14 +194,30 @@ def fit(
 ) -> FactorisationMachine:
     """Train on about ``documents`` documents with a ``quality`` label, among those where ``learn_from`` holds.
 
-    ``learn_from`` is a condition on the ``doc_id`` of ``labels``.  At most ``TRAINING_CHARS``
-    characters of each document are taken, so that the sample's size is bounded.
+    ``learn_from`` is a condition on the ``doc_id`` of ``labels``.  Whole texts are read where they
+    are stored; only their features are sent, at most 50 kB for a text of any length.
     """
     sample = hashed_sample(labels.where(learn_from & F.col("quality").isNotNull()).select("doc_id", "quality"), documents)
-    text = F.substring("text", 1, TRAINING_CHARS).alias("text")
-    rows = docs.join(broadcast_if_small(sample), "doc_id").select("doc_id", "quality", text).collect()
-    rows.sort(key=lambda r: (r.doc_id, r.text or ""))
-    return train([r.text for r in rows], [r.quality for r in rows])
+    found = docs.join(broadcast_if_small(sample), "doc_id")
+    found = found.select("doc_id", "quality", _packed_features(F.col("text")).alias("packed"))
+    rows = sorted(found.select("doc_id", "quality", "packed.numbers", "packed.weights").collect())
+    features_of = [(np.frombuffer(r.numbers, np.uint16), np.frombuffer(r.weights, np.float32)) for r in rows]
+    return train_on_features(features_of, [r.quality for r in rows])
+
+
+def _packed_features(text: Column) -> Column:
+    """``features`` of each text as 16-bit numbers and 32-bit values."""
+
+    @pandas_udf("numbers binary, weights binary")
+    def packed(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            buckets = _WordBuckets()
+            rows = [features(t, buckets) for t in batch]
+            numbers = [n.astype(np.uint16).tobytes() for n, _ in rows]
+            weights = [w.astype(np.float32).tobytes() for _, w in rows]
+            yield pd.DataFrame({"numbers": numbers, "weights": weights})
+
+    return packed(text)
 
 
 def score(text: Column, model: FactorisationMachine) -> Column:

@@ -71,6 +71,23 @@ def test_pairs_are_summed_in_linear_time():
     assert model.score(numbers, values) == pytest.approx(1 / (1 + math.exp(-total)))
 
 
+def test_share_of_distinct_words_does_not_fall_with_length():
+    words = [f"word{i}" for i in np.random.default_rng(2).integers(0, 3000, 400_000)]
+    place = quality.STATISTICS.index("distinct words in each window") - len(quality.STATISTICS)
+    shares = [quality.features(" ".join(words[:n]), quality._WordBuckets())[0][place] for n in (1000, 30_500, 400_000)]
+    assert len(set(shares)) == 1
+
+
+def test_quality_is_learned_from_whole_texts(spark):
+    # Made up for the test: texts that differ only after a long common beginning.
+    texts = ["common start " * 2000 + end * 2000 for end in ("fine ending ", "broken rest ")]
+    docs = spark.createDataFrame([(i, texts[i % 2]) for i in range(200)], "doc_id long, text string")
+    labels = docs.select("doc_id", (1 - F.col("doc_id") % 2).cast("int").alias("quality"))
+    model = quality.fit(docs, labels, F.lit(True))
+    fine, broken = (model.score(*quality.features(t, quality._WordBuckets())) for t in texts)
+    assert fine > 0.8 and broken < 0.2
+
+
 def test_odd_texts(spark):
     docs = spark.createDataFrame([(i, t) for i, t in enumerate(ODD_TEXTS)], "doc_id long, text string")
     models = {
