@@ -157,8 +157,13 @@ def _ordinary_parts(segments: Sequence[bytes], ordinary: Sequence[str]) -> list[
 
 
 def train(toxic: Sequence[str], ordinary: Sequence[str]) -> ToxicityModel:
-    """Build both dictionaries and calibrate the weights on the same texts."""
+    """Build both dictionaries and calibrate the weights on the same texts.
+
+    Where the texts show nothing typical of toxic text, as when there are none, every text scores next to 0.
+    """
     segments = toxic_segments(toxic, ordinary)
+    if not segments:
+        return ToxicityModel(b"", b"", np.array([-30.0] + [0.0] * 2 * len(GAINS)))
     toxic_content = b"".join(reversed(segments))
     ordinary_content = b"".join(reversed(_ordinary_parts(segments, ordinary)))
     gains = WindowGains(toxic_content, ordinary_content)

@@ -66,3 +66,12 @@ def test_empty_tables(spark, scratch):
     spark.createDataFrame([], SCHEMA).write.parquet(f"{scratch}/documents.parquet")
     spark.createDataFrame([], "doc_id long, quality int, toxic int").write.parquet(f"{scratch}/labels.parquet")
     assert corpus_pipeline.run(spark, scratch).collect() == []
+
+
+@pytest.mark.parametrize("toxic", ["no labels", None, 1, 0])
+def test_no_document_is_lost_without_examples_of_both_kinds(spark, scratch, toxic):
+    rows, _ = collection()
+    labels = [] if toxic == "no labels" else [(r[0], 1, toxic) for r in rows]
+    spark.createDataFrame(labels, "doc_id long, quality int, toxic int").write.parquet(f"{scratch}/labels.parquet")
+    docs = spark.createDataFrame(rows, SCHEMA)
+    assert corpus_pipeline.remove_toxic(spark, docs, scratch).count() == len(rows)
