@@ -121,8 +121,8 @@ def _following(texts: Sequence[str]) -> tuple[dict[bytes, int], int]:
     return places, len(words) + 1
 
 
-def toxic_segments(toxic: Sequence[str], ordinary: Sequence[str]) -> list[bytes]:
-    """Word beginnings typical of toxic text, the most telling first.
+def typical_segments(toxic: Sequence[str], ordinary: Sequence[str]) -> tuple[list[bytes], list[bytes]]:
+    """Word beginnings typical of toxic text, the most telling first, and as many frequent in ordinary text.
 
     What counts is after how many different words a segment follows, which copies of one text don't
     raise, against the same in ordinary text.
@@ -133,9 +133,17 @@ def toxic_segments(toxic: Sequence[str], ordinary: Sequence[str]) -> list[bytes]
         ratio = places / size / ((usual.get(segment, 0) + 0.5) / usual_size)
         if ratio > MIN_RATIO and (weight := places * np.log(ratio)) >= MIN_EVIDENCE:
             evidence[segment] = weight
+    telling = _apart(evidence, [], len(evidence))
+    return telling, _apart(usual, telling, len(telling))
+
+
+def _apart(weights: dict[bytes, float], taken: Sequence[bytes], most: int) -> list[bytes]:
+    """Up to ``most`` segments of the largest weights; none is part of another or of one in ``taken``, or holds it."""
     chosen: list[bytes] = []
-    for segment in sorted(evidence, key=lambda s: (-evidence[s], -len(s), s)):
-        if not any(segment in other or other in segment for other in chosen):
+    for segment in sorted(weights, key=lambda s: (-weights[s], -len(s), s)):
+        if len(chosen) == most:
+            break
+        if not any(segment in other or other in segment for other in (*taken, *chosen)):
             chosen.append(segment)
     return chosen
 
@@ -161,11 +169,11 @@ def train(toxic: Sequence[str], ordinary: Sequence[str]) -> ToxicityModel:
 
     Where the texts show nothing typical of toxic text, as when there are none, every text scores next to 0.
     """
-    segments = toxic_segments(toxic, ordinary)
+    segments, frequent = typical_segments(toxic, ordinary)
     if not segments:
         return ToxicityModel(b"", b"", np.array([-30.0] + [0.0] * 2 * len(GAINS)))
     toxic_content = b"".join(reversed(segments))
-    ordinary_content = b"".join(reversed(_ordinary_parts(segments, ordinary)))
+    ordinary_content = b"".join(reversed(_ordinary_parts(segments, ordinary) + frequent))
     gains = WindowGains(toxic_content, ordinary_content)
     features = np.array([_features(t, gains) for t in (*toxic, *ordinary)]).reshape(-1, 2 * len(GAINS) + 1)
     labels = np.repeat([1.0, 0.0], [len(toxic), len(ordinary)])

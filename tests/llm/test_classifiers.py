@@ -88,6 +88,16 @@ def test_quality_is_learned_from_whole_texts(spark):
     assert fine > 0.8 and broken < 0.2
 
 
+def test_each_dictionary_holds_words_of_its_own_kind():
+    # Made up for the test.
+    draw = np.random.default_rng(3)
+    ordinary = [" ".join(draw.choice(["morning", "garden", "window", "letter"], 40)) for _ in range(50)]
+    toxic = [" ".join(f"{i}x{j} horribly" for j in range(20)) + " " + text for i, text in enumerate(ordinary)]
+    model = toxicity.train(toxic, ordinary)
+    assert b" horr" in model.toxic and b" horr" not in model.ordinary
+    assert any(word in model.ordinary for word in (b" morn", b" gard", b" wind", b" lett"))
+
+
 def test_odd_texts(spark):
     docs = spark.createDataFrame([(i, t) for i, t in enumerate(ODD_TEXTS)], "doc_id long, text string")
     models = {
