@@ -200,7 +200,7 @@ class TokenTable:
 
 
 def decoded_bytes(ids: Column, ranks: dict[bytes, int]) -> Column:
-    """The bytes that token ids stand for, by a join with the table of token bytes.
+    """The bytes that token ids stand for, looked up in a table that each task holds.
 
     Null stays null; an id that is not in the table fails the job.
     """
