@@ -1,26 +1,16 @@
-"""Shared fixtures: one local Spark session and the folders of test tables."""
+"""Shared fixtures: one local Spark session and scratch folders."""
 
 from __future__ import annotations
 
-import os
 import sys
 import tempfile
 from pathlib import Path
 
-import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
 sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
 
-TABLES = ["departures", "export_lines", "export_files", "carrier_ref", "airport_ref"]
-
-
-def data_dir(name: str) -> str:
-    """A folder of test tables under TEST_DATA_DIR (sf0.001, sf0.01, sf0.1 or odd)."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / name)
-
-
 @pytest.fixture(scope="session")
 def spark():
     session = (
@@ -43,16 +33,3 @@ def spark():
 def scratch():
     """A fresh folder for files a test writes."""
     return tempfile.mkdtemp(prefix="run-", dir="/tmp")
-
-
-def duck(base: str):
-    con = duckdb.connect()
-    for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{base}/{t}.parquet')")
-    return con
-
-
-def norm(rows):
-    """Rows as sorted tuples with floats rounded, for bag comparison."""
-    out = [tuple(round(v, 6) if isinstance(v, float) else v for v in r) for r in rows]
-    return sorted(out, key=repr)

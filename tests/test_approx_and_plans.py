@@ -13,7 +13,7 @@ from flightmart.plans.kpis import approx_delay_quantiles, approx_distinct_tails,
 from flightmart.operators.dims import dim_carrier
 from flightmart.sources.tables import Tables
 
-from conftest import data_dir
+from table_data import data_dir
 
 
 @pytest.fixture(scope="module")

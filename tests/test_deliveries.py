@@ -13,7 +13,7 @@ from flightmart.plans.deliveries import coverage_gaps
 from flightmart.sources.published import PublishedTable
 from flightmart.sources.tables import Tables
 
-from conftest import data_dir, norm
+from table_data import data_dir, norm
 
 
 @pytest.fixture(scope="module", params=["odd", "sf0.001"])

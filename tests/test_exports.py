@@ -12,7 +12,7 @@ from flightmart.schemas import EXPORT_HEADER_TO_FIELD, RAW_FIELDS
 from flightmart.sources.exports import detect_header, file_headers, files_without_header, read_raw_exports
 from flightmart.sources.tables import read_table
 
-from conftest import data_dir
+from table_data import data_dir
 
 HEADER = list(EXPORT_HEADER_TO_FIELD)
 

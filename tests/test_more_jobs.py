@@ -16,7 +16,7 @@ from flightmart.sources.published import PublishedTable
 from flightmart.sources.tables import Tables
 from flightmart.streaming.ingest import stream_clean_departures
 
-from conftest import data_dir, norm
+from table_data import data_dir, norm
 
 
 def test_calendar_coverage(spark):

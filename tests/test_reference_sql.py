@@ -9,7 +9,7 @@ from flightmart.operators import clean_sql
 from flightmart.plans import audits_sql, kpis_sql, rotations_sql
 from flightmart.sources import load_files_sql
 
-from conftest import data_dir, duck, norm
+from table_data import data_dir, duck, norm
 
 CASES = {
     "clean_departures": (jobs.clean_departures, clean_sql.CLEAN_DEPARTURES_SQL),

@@ -8,7 +8,7 @@ from flightmart.operators.clean import clean_departures
 from flightmart.sources.tables import Tables
 from flightmart.streaming.ingest import daily_counts, read_daily_kpis, stream_clean_departures, stream_daily_kpis
 
-from conftest import data_dir, norm
+from table_data import data_dir, norm
 
 
 def _land(departures, path, files):

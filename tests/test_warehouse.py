@@ -28,7 +28,7 @@ from flightmart.sources import jdbc, load_files
 from flightmart.sources.published import PublishedTable
 from flightmart.sources.tables import Tables
 
-from conftest import data_dir, norm
+from table_data import data_dir, norm
 
 
 @pytest.fixture(scope="module")
