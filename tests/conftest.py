@@ -11,6 +11,7 @@ from pyspark.sql import SparkSession
 
 sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
 
+
 @pytest.fixture(scope="session")
 def spark():
     session = (
