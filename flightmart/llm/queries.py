@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flightmart.llm import bpe, exact_dedup, langid, mixing, quality, simhash, toxicity, warc
+from flightmart.llm import bpe, exact_dedup, langid, lm_score, mixing, quality, simhash, toxicity, warc
 from flightmart.llm.common import hash_bucket
 from flightmart.session import job_dir
 from flightmart.sources.tables import read_table
@@ -68,6 +68,23 @@ def document_toxicity(spark: SparkSession, base_dir: str) -> DataFrame:
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 
+def text_likelihoods(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How likely every document is under a language model; a seventh of them, by id, is held out from training."""
+    docs = read_table(spark, base_dir, "documents").select("doc_id", "text")
+    held_out = hash_bucket(F.col("doc_id"), 7) == 2
+    model, counts = lm_score.fit(docs, ~held_out, bpe.load_ranks(bpe.ranks_path()))
+    scored = lm_score.score(docs.withColumn("held_out", held_out), model, counts)
+    return scored.select(
+        "row.doc_id",
+        "row.held_out",
+        "n_tokens",
+        "n_known",
+        F.lit(model.tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
+
+
 def page_archive(spark: SparkSession, base_dir: str) -> DataFrame:
     """Archive all pages and list the records that the archive holds."""
     path = job_dir(spark, "page_archive")
