@@ -15,8 +15,8 @@ import numpy as np
 CLASS_SIZE = 48
 WINDOW = 32
 OVERLAP = 8
-WIDTH = 16
-HIDDEN = 32
+WIDTH = 32
+HIDDEN = 64
 WINDOWS_AT_ONCE = 128
 
 SEEN = np.tri(WINDOW, dtype=np.float32)
@@ -153,7 +153,7 @@ def _groups(numbers: np.ndarray) -> list[tuple[int, np.ndarray]]:
     return list(zip(distinct.tolist(), np.split(order, starts[1:])))
 
 
-def train(ids: np.ndarray, classes: int, begins: int, steps: int, rate: float = 4e-3, batch: int = 48) -> AttentionModel:
+def train(ids: np.ndarray, classes: int, begins: int, steps: int, rate: float = 1e-2, batch: int = 48) -> AttentionModel:
     """Train on windows drawn from one long row of ``ids``, by Adam with a falling rate."""
     model = AttentionModel.new(classes, begins)
     if len(ids) <= WINDOW:
