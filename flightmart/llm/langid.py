@@ -22,7 +22,6 @@ from flightmart.llm.common import labelled_sample
 
 ORDER = 3
 DOCUMENTS_PER_LANGUAGE = 400
-TRAINING_CHARS = 20_000
 UNDETERMINED = "und"
 
 # Bytes scored at a time, which bounds the memory of very long texts.
@@ -136,14 +135,11 @@ def train(texts: dict[str, list[str]], order: int = ORDER) -> LanguageModel:
 def fit(
     docs: DataFrame, learn_from: Column, per_language: int = DOCUMENTS_PER_LANGUAGE, order: int = ORDER
 ) -> LanguageModel:
-    """Train on about ``per_language`` documents of each ``lang`` among the rows where ``learn_from`` holds.
-
-    Takes at most ``TRAINING_CHARS`` characters of each, so that the sample's size is bounded.
-    """
+    """Train on about ``per_language`` whole documents of each ``lang`` among the rows where ``learn_from`` holds."""
     usable = docs.where(learn_from & F.col("text").isNotNull())
     sample = labelled_sample(usable.select("doc_id", "text", "lang"), "lang", per_language)
     texts: dict[str, list[str]] = {}
-    for row in sample.select("lang", F.substring("text", 1, TRAINING_CHARS).alias("text")).collect():
+    for row in sample.select("lang", "text").collect():
         texts.setdefault(row.lang, []).append(row.text)
     return train(texts, order)
 
@@ -152,7 +148,7 @@ def predict(text: Column, model: LanguageModel) -> Column:
     """Struct of ``lang`` and ``score`` for each text.
 
     ``score`` is the winner's share of the probability that all languages give to the text, from 0
-    to 1.  Null texts, texts without a letter, and all texts where no language was learned get
+    to 1.  Whole texts count, however long; equal texts get equal values.  Null texts, texts without a letter, and all texts where no language was learned get
     ``und`` and 0.  A tie goes to the language that sorts first.
     """
 

@@ -4,13 +4,15 @@ Two zstandard dictionaries are made from labelled texts: one of toxic text, one
 Each word, a window of its own, is compressed with both; toxic words come out shorter with the
 toxic dictionary.  How many windows pass each of a few length gains decides about a document, by
 weights calibrated on the labelled texts.
+
+What the dictionaries hold is counted by Spark over whole texts; only the chosen segments and a few
+numbers for each labelled text reach the driver.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Collection, Iterator
 from dataclasses import dataclass
-from zlib import crc32
 
 import numpy as np
 import pandas as pd
@@ -21,9 +23,9 @@ from pyspark.sql.functions import pandas_udf
 
 from flightmart.llm.common import hashed_sample, word_pieces
 from flightmart.operators.util import broadcast_if_small
+from flightmart.session import stored
 
 TRAINING_DOCUMENTS = 6000
-TRAINING_CHARS = 20_000
 
 # The compressor looks for no match in the last bytes of its input, so that each window needs an end
 # which both dictionaries hold.
@@ -36,6 +38,9 @@ MIN_EVIDENCE = 25.0
 MIN_RATIO = 5.0
 MARGIN = 2
 
+# Most frequent segments of ordinary text among which its dictionary's are chosen.
+ORDINARY_SEGMENTS = 20_000
+
 # Distinct ordinary words that must hold a part of a toxic segment for it to count as ordinary.
 ORDINARY_WORDS = 5
 
@@ -101,43 +106,46 @@ def _logistic(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
 
-def _following(texts: Sequence[str]) -> tuple[dict[bytes, int], int]:
-    """After how many different words each word beginning comes, and how many words there are."""
-    words, before = [], []
-    for text in texts:
-        last = 0
-        for piece in _words(text):
-            marks = list(map(crc32, piece))
-            words += [b" " + word[: max(SEGMENT_BYTES)] + b" " for word in piece]
-            before += [last, *marks[:-1]]
-            last = marks[-1] if marks else last
-    places: dict[bytes, int] = {}
-    for length in SEGMENT_BYTES if words else ():
-        segments, numbers = np.unique(np.array(words, f"S{length}"), return_inverse=True)
-        pairs = np.unique(numbers.astype(np.uint64) << np.uint64(32) | np.array(before, np.uint64))
-        counts = np.bincount((pairs >> np.uint64(32)).astype(np.int64))
-        often = counts > 1
-        places |= zip(segments[often].tolist(), counts[often].tolist())
-    return places, len(words) + 1
-
-
-def typical_segments(toxic: Sequence[str], ordinary: Sequence[str]) -> tuple[list[bytes], list[bytes]]:
+def _words_in_order(texts: DataFrame) -> Column:
+    return F.filter(F.split(F.lower("text"), r"[\x20\x09-\x0D]+"), lambda w: w != "")
+
+
+def _places(texts: DataFrame) -> DataFrame:
+    """After how many different words each word beginning comes, in ``toxic`` and in ``ordinary`` texts."""
+    words = _words_in_order(texts)
+    pairs = F.arrays_zip(words.alias("word"), F.concat(F.array(F.lit("")), words).alias("before"))
+    pairs = texts.select("is_toxic", F.inline(pairs)).where(F.col("word").isNotNull())
+    distinct = pairs.select("is_toxic", "word", F.xxhash64("before").alias("before")).distinct()
+    whole = F.encode(F.concat(F.lit(" "), "word", F.lit(" ")), "utf-8")
+    segments = F.array_distinct(F.array(*[F.substring(whole, 1, length) for length in SEGMENT_BYTES]))
+    places = distinct.select("is_toxic", "before", F.explode(segments).alias("segment")).distinct()
+    return places.groupBy("segment").agg(
+        F.count_if("is_toxic").alias("toxic"), F.count_if(~F.col("is_toxic")).alias("ordinary")
+    )
+
+
+def typical_segments(texts: DataFrame) -> tuple[list[bytes], list[bytes]]:
     """Word beginnings typical of toxic text, the most telling first, and as many frequent in ordinary text.
 
     What counts is after how many different words a segment follows, which copies of one text don't
-    raise, against the same in ordinary text.
+    raise, against the same in ordinary text.  ``texts`` has ``text`` and ``is_toxic``.
     """
-    (found, size), (usual, usual_size) = _following(toxic), _following(ordinary)
-    evidence = {}
-    for segment, places in found.items():
-        ratio = places / size / ((usual.get(segment, 0) + 0.5) / usual_size)
-        if ratio > MIN_RATIO and (weight := places * np.log(ratio)) >= MIN_EVIDENCE:
-            evidence[segment] = weight
-    telling = _apart(evidence, [], len(evidence))
-    return telling, _apart(usual, telling, len(telling))
-
-
-def _apart(weights: dict[bytes, float], taken: Sequence[bytes], most: int) -> list[bytes]:
+    size = F.sum(F.when(F.col("is_toxic") == F.lit(True), F.size(_words_in_order(texts))).otherwise(0))
+    usual_size = F.sum(F.when(F.col("is_toxic") == F.lit(False), F.size(_words_in_order(texts))).otherwise(0))
+    sizes = texts.agg(size.alias("toxic"), usual_size.alias("ordinary")).first()
+    places = stored(_places(texts), "segment_places")
+    share = F.col("toxic") / ((sizes.toxic or 0) + 1)
+    ratio = share / ((F.col("ordinary") + 0.5) / ((sizes.ordinary or 0) + 1))
+    weight = F.col("toxic") * F.log(ratio)
+    telling = places.where((F.col("toxic") > 1) & (ratio > MIN_RATIO) & (weight >= MIN_EVIDENCE))
+    evidence = {bytes(r.segment): r.weight for r in telling.select("segment", weight.alias("weight")).collect()}
+    often = places.where("ordinary > 1").orderBy(F.desc("ordinary"), F.desc(F.length("segment")), "segment")
+    usual = {bytes(r.segment): r.ordinary for r in often.limit(ORDINARY_SEGMENTS).collect()}
+    chosen = _apart(evidence, [], len(evidence))
+    return chosen, _apart(usual, chosen, len(chosen))
+
+
+def _apart(weights: dict[bytes, float], taken: Collection[bytes], most: int) -> list[bytes]:
     """Up to ``most`` segments of the largest weights; none is part of another or of one in ``taken``, or holds it."""
     chosen: list[bytes] = []
     for segment in sorted(weights, key=lambda s: (-weights[s], -len(s), s)):
@@ -148,36 +156,50 @@ def _apart(weights: dict[bytes, float], taken: Sequence[bytes], most: int) -> li
     return chosen
 
 
-def _ordinary_parts(segments: Sequence[bytes], ordinary: Sequence[str]) -> list[bytes]:
+def _ordinary_parts(segments: list[bytes], texts: DataFrame) -> list[bytes]:
     """Ends of the toxic segments that several ordinary words have inside them.
 
     With these in the ordinary dictionary, a word that shares just the end of a segment gains next
     to nothing.  They are cut short by ``MARGIN`` bytes, so that the whole segment still gains.
     """
-    vocabulary = b" ".join({word for text in ordinary for words in _words(text) for word in words})
-    parts = []
-    for segment in segments:
-        for start in range(1, len(segment) - 3 - MARGIN):
-            if vocabulary.count(segment[start:]) >= ORDINARY_WORDS:
-                parts.append(segment[start + MARGIN :])
-                break
-    return list(dict.fromkeys(parts))
+    ends = [[segment[start:] for start in range(1, len(segment) - 3 - MARGIN)] for segment in segments]
+    wanted = sorted({end for of_segment in ends for end in of_segment})
 
+    def holding(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            vocabulary = " ".join([*batch["word"], ""]).encode()
+            found = ((i, vocabulary.count(end)) for i, end in enumerate(wanted))
+            yield pd.DataFrame([f for f in found if f[1]], columns=["number", "words"])
+
+    words = texts.where(~F.col("is_toxic")).select(F.explode(_words_in_order(texts)).alias("word")).distinct()
+    counts = words.mapInPandas(holding, "number int, words long").groupBy("number").agg(F.sum("words").alias("words"))
+    common = {wanted[r.number] for r in counts.where(F.col("words") >= ORDINARY_WORDS).collect()}
+    parts = [next((end[MARGIN:] for end in of_segment if end in common), None) for of_segment in ends]
+    return [part for part in dict.fromkeys(parts) if part]
 
-def train(toxic: Sequence[str], ordinary: Sequence[str]) -> ToxicityModel:
-    """Build both dictionaries and calibrate the weights on the same texts.
+
+def train(texts: DataFrame) -> ToxicityModel:
+    """Build both dictionaries from ``text`` and ``is_toxic``, and calibrate the weights on the same texts.
 
     Where the texts show nothing typical of toxic text, as when there are none, every text scores next to 0.
     """
-    segments, frequent = typical_segments(toxic, ordinary)
+    segments, frequent = typical_segments(texts)
     if not segments:
         return ToxicityModel(b"", b"", np.array([-30.0] + [0.0] * 2 * len(GAINS)))
     toxic_content = b"".join(reversed(segments))
-    ordinary_content = b"".join(reversed(_ordinary_parts(segments, ordinary) + frequent))
-    gains = WindowGains(toxic_content, ordinary_content)
-    features = np.array([_features(t, gains) for t in (*toxic, *ordinary)]).reshape(-1, 2 * len(GAINS) + 1)
-    labels = np.repeat([1.0, 0.0], [len(toxic), len(ordinary)])
-    return ToxicityModel(toxic_content, ordinary_content, _calibrate(features, labels))
+    ordinary_content = b"".join(reversed(_ordinary_parts(segments, texts) + frequent))
+
+    @pandas_udf("array<double>")
+    def features(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        gains = WindowGains(toxic_content, ordinary_content)
+        for batch in batches:
+            yield batch.map(lambda text: _features(text, gains))
+
+    rows = texts.select("is_toxic", features("text").alias("features")).collect()
+    # In a fixed order, so that the weights are the same in every run.
+    rows = sorted((float(r.is_toxic), r.features) for r in rows)
+    weights = _calibrate(np.array([f for _, f in rows]), np.array([label for label, _ in rows]))
+    return ToxicityModel(toxic_content, ordinary_content, weights)
 
 
 def _calibrate(features: np.ndarray, labels: np.ndarray, penalty: float = 1.0) -> np.ndarray:
@@ -192,19 +214,21 @@ def _calibrate(features: np.ndarray, labels: np.ndarray, penalty: float = 1.0) -
 
 
 def fit(docs: DataFrame, labels: DataFrame, learn_from: Column, documents: int = TRAINING_DOCUMENTS) -> ToxicityModel:
-    """Train on about ``documents`` documents with a ``toxic`` label, among those where ``learn_from`` holds.
+    """Train on about ``documents`` whole documents with a ``toxic`` label, among those where ``learn_from`` holds.
 
-    ``learn_from`` is a condition on the ``doc_id`` of ``labels``.  At most ``TRAINING_CHARS``
-    characters of each document are taken, so that the sample's size is bounded.
+    ``learn_from`` is a condition on the ``doc_id`` of ``labels``.
     """
     sample = hashed_sample(labels.where(learn_from & F.col("toxic").isNotNull()).select("doc_id", "toxic"), documents)
-    text = F.substring("text", 1, TRAINING_CHARS).alias("text")
-    texts = docs.join(broadcast_if_small(sample), "doc_id").select("toxic", text).collect()
-    return train([r.text for r in texts if r.toxic == 1], [r.text for r in texts if r.toxic == 0])
+    text = F.coalesce("text", F.lit("")).alias("text")
+    texts = docs.join(broadcast_if_small(sample), "doc_id").select((F.col("toxic") == 1).alias("is_toxic"), text)
+    return train(stored(texts, "toxicity_sample"))
 
 
 def score(text: Column, model: ToxicityModel) -> Column:
-    """Probability from 0 to 1 that each text is toxic; null counts as empty."""
+    """Probability from 0 to 1 that each text is toxic.
+
+    Null counts as empty.  Whole texts count, however long; equal texts get equal scores.
+    """
 
     @pandas_udf("double")
     def toxicity(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:

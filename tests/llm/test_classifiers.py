@@ -88,22 +88,40 @@ def test_quality_is_learned_from_whole_texts(spark):
     assert fine > 0.8 and broken < 0.2
 
 
-def test_each_dictionary_holds_words_of_its_own_kind():
+def toxic_model(spark, toxic, ordinary):
+    rows = [*((True, t) for t in toxic), *((False, t) for t in ordinary)]
+    return toxicity.train(spark.createDataFrame(rows, "is_toxic boolean, text string"))
+
+
+def test_each_dictionary_holds_words_of_its_own_kind(spark):
     # Made up for the test.
     draw = np.random.default_rng(3)
     ordinary = [" ".join(draw.choice(["morning", "garden", "window", "letter"], 40)) for _ in range(50)]
     toxic = [" ".join(f"{i}x{j} horribly" for j in range(20)) + " " + text for i, text in enumerate(ordinary)]
-    model = toxicity.train(toxic, ordinary)
+    model = toxic_model(spark, toxic, ordinary)
     assert b" horr" in model.toxic and b" horr" not in model.ordinary
     assert any(word in model.ordinary for word in (b" morn", b" gard", b" wind", b" lett"))
 
 
+def test_words_behind_a_long_common_beginning_count(spark):
+    # Made up for the test.
+    common, draw = "common start of text " * 2000, np.random.default_rng(5)
+    ends = [" ".join(f"x{n} {word}" for n in draw.integers(0, 10**6, 30)) for word in ("horribly", "pleasant") for _ in range(30)]
+    docs = spark.createDataFrame([(i, common + end, "xy"[i // 30]) for i, end in enumerate(ends)], "doc_id long, text string, lang string")
+    labels = docs.select("doc_id", (F.col("doc_id") < 30).cast("int").alias("toxic"))
+    model = toxicity.fit(docs, labels, F.lit(True)).scorer()
+    assert min(map(model, (common + e for e in ends[:30]))) > 0.5 > max(map(model, (common + e for e in ends[30:])))
+    language = langid.fit(docs, F.lit(True))
+    first, second = (language.code_lengths(ends[i]) for i in (0, 30))
+    assert first[0] < first[1] and second[1] < second[0]
+
+
 def test_odd_texts(spark):
     docs = spark.createDataFrame([(i, t) for i, t in enumerate(ODD_TEXTS)], "doc_id long, text string")
     models = {
         "lang": langid.train({"x": ["hello world"], "y": ["hallo welt"]}),
         "quality": quality.train(["good text", "!!! !!!", None], [1, 0, 0]),
-        "toxic": toxicity.train(["you fool"], ["good day", None]),
+        "toxic": toxic_model(spark, ["you fool"], ["good day", ""]),
     }
     text = F.col("text")
     rows = docs.select(
