@@ -38,16 +38,20 @@ def keep_rows(docs: DataFrame, content: Column, keepers: DataFrame) -> DataFrame
 
     ``keepers`` has two columns, the id (which may be null) and the content.
     """
-    keepers = keepers.toDF("keeper_id", "keeper_content").distinct()
     key, copy = free_name(docs, "content"), free_name(docs, "copy")
-    rows = docs.withColumn(key, content)
-    same = rows["doc_id"].eqNullSafe(keepers["keeper_id"]) & (rows[key] == keepers["keeper_content"])
+    # One key that is never null, so that the join and the window need the same order: texts move once.
+    wanted = keepers.toDF("doc_id", "content").select(_row_key("doc_id", F.col("content")).alias("kept_key")).distinct()
+    rows = docs.withColumn(key, _row_key("doc_id", content))
     # Only rows that repeat both id and content share a window.
-    copies = Window.partitionBy("doc_id", key).orderBy(F.lit(0))
-    kept = rows.join(keepers, same, "left_semi").withColumn(copy, F.row_number().over(copies))
+    copies = Window.partitionBy(key).orderBy(F.lit(0))
+    kept = rows.join(wanted, F.col(key) == F.col("kept_key"), "left_semi").withColumn(copy, F.row_number().over(copies))
     return kept.where(F.col(copy) == 1).select(*docs.columns)
 
 
+def _row_key(doc_id: str, content: Column) -> Column:
+    return F.md5(F.to_json(F.struct(F.col(doc_id).alias("doc_id"), content.alias("content"))))
+
+
 def labelled_sample(rows: DataFrame, label: str, per_label: int) -> DataFrame:
     """About ``per_label`` rows of each value of ``label``, all where there are fewer.
 

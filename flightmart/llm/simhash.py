@@ -58,9 +58,11 @@ def close_pairs(fingerprints: DataFrame, max_bits: int) -> DataFrame:
     The values must be distinct.  A pair may appear more than once.
     """
     (name,) = fingerprints.columns
-    # Each value becomes dozens of keys: a fixed number of tasks keeps them spread, small as the values are.
-    fingerprints = fingerprints.repartition(int(fingerprints.sparkSession.conf.get("spark.sql.shuffle.partitions")), name)
     fp = F.col(name)
+    # Each value becomes dozens of keys: a fixed number of tasks keeps them spread, small as the values are.
+    # Spark would drop a repartition by the value itself, by which distinct rows are dealt already.
+    tasks = int(fingerprints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    fingerprints = fingerprints.repartition(tasks, F.xxhash64(fp))
     parts = max_bits + 1
     edges = [BITS * i // parts for i in range(parts + 1)]
     own, near = [], []

@@ -5,8 +5,10 @@ from __future__ import annotations
 import random
 
 import xxhash
+from pyspark.sql import functions as F
 
 from flightmart.llm import simhash
+from flightmart.llm.common import keep_rows
 from flightmart.llm.components import connected_components
 
 WORDS = [f"w{i}" for i in range(400)]
@@ -86,3 +88,19 @@ def test_empty_table(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert simhash.near_duplicates(empty).collect() == []
     assert simhash.drop_near_duplicates(empty).collect() == []
+
+
+def test_plans_spread_the_lookup_and_move_texts_once(spark, scratch):
+    path = f"{scratch}/docs"
+    spark.createDataFrame([(i, "text", i) for i in range(9)], "doc_id long, text string, fp long").write.parquet(path)
+    docs = spark.read.parquet(path)
+
+    def plan(df):
+        return df._jdf.queryExecution().executedPlan().toString()
+
+    assert "REPARTITION_BY_NUM" in plan(simhash.close_pairs(docs.select("fp").distinct(), 2))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    kept = plan(keep_rows(docs, F.col("text"), docs.select("doc_id", "text")))
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    moved = [line for line in kept.splitlines() if "Exchange hashpartitioning(content" in line]
+    assert len(moved) == 1
