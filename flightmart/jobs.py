@@ -13,7 +13,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from flightmart.operators import checks, clean, dims, ids, sample
-from flightmart.plans import audits, deliveries, ingest, kpis, rotations, warehouse
+from flightmart.plans import audits, deliveries, history, ingest, kpis, punctuality, rotations, warehouse
 from flightmart.schemas import CAUSES, CLEAN_COLUMNS, FACT_COLUMNS
 from flightmart.session import job_dir, table_dir
 from flightmart.sources import exports, jdbc, load_files, manifest
@@ -336,6 +336,33 @@ def monthly_kpis_by_carrier(spark: SparkSession, base_dir: str) -> DataFrame:
     return kpis.monthly_kpis_by_carrier(flights, dims.dim_date(spark))
 
 
+def schedule_reliability(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How often each route and scheduled hour is operated and on time, and which slots never hold."""
+    columns = ["origin_airport", "destination_airport", "flight_date", "scheduled_departure_time", *_MEASURES]
+    return kpis.schedule_reliability(_flights(spark, base_dir, columns))
+
+
+def carrier_differences(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How far every two carriers differ in punctuality, and whether that is more than chance."""
+    flights = _flights(spark, base_dir, ["carrier_code", "flight_date", *_MEASURES])
+    return punctuality.carrier_differences(flights, Tables(spark, base_dir).carrier_ref)
+
+
+def flight_revisions(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The history of every flight across repeated exports, as a published table."""
+    t = Tables(spark, base_dir)
+    flights = clean.clean_departures(t.departures, t.export_files, keep=["record_id", "landed_at"])
+    table = PublishedTable(spark, out_dir or table_dir(spark, "flight_revisions", base_dir))
+    version = table.stage(history.flight_revisions(flights))
+    table.publish(version)
+    return spark.read.parquet(table.version_path(version))
+
+
+def delay_chains(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Runs of late flights of one aircraft, traced back to the flight that began them."""
+    return rotations.delay_chains(_flights(spark, base_dir, rotations.LEG_COLUMNS))
+
+
 def delay_propagation(spark: SparkSession, base_dir: str) -> DataFrame:
     """Delay of an aircraft's next departure that day after a late, on-time or unknown leg."""
     return rotations.delay_propagation(_flights(spark, base_dir, rotations.LEG_COLUMNS))

@@ -24,12 +24,14 @@ def kpi_parts_by(flights: DataFrame, keys: list) -> DataFrame:
     return grouped.agg(*kpi_parts())
 
 
+def merged_parts() -> list[Column]:
+    """Sums that merge the KPI parts of several groups."""
+    return [(F.sum(p) if p.endswith("_sum") else F.coalesce(F.sum(p), F.lit(0))).alias(p) for p in _PARTS]
+
+
 def merge_parts(parts: DataFrame, keys: list) -> DataFrame:
     """Re-aggregate additive KPI parts to coarser ``keys``."""
-    sums = [
-        (F.sum(p) if p.endswith("_sum") else F.coalesce(F.sum(p), F.lit(0))).alias(p) for p in _PARTS
-    ]
-    return parts.groupBy(*keys).agg(*sums)
+    return parts.groupBy(*keys).agg(*merged_parts())
 
 
 def _finish(parts: DataFrame, keys: list, names: dict | None = None, integer_means: bool = False):
@@ -313,3 +315,32 @@ def late_aircraft_by_hour(flights: DataFrame) -> DataFrame:
 def monthly_kpis_by_carrier(flights: DataFrame, dim_date: DataFrame) -> DataFrame:
     """KPIs per carrier and calendar month (year and month), the trend a punctuality desk tracks."""
     return kpis_by(flights, dim_date, ["carrier_code", "year_num", "month_num"])
+
+
+def schedule_reliability(flights: DataFrame) -> DataFrame:
+    """How often the flights of each route and scheduled hour are operated and on time.
+
+    ``never_holds`` marks slots without a single punctual flight; ``last_held`` is the last day with one.
+    """
+    slot = ["origin_airport", "destination_airport", "departure_hour"]
+    timed = flights.filter(F.col("scheduled_departure_time").isNotNull())
+    timed = timed.withColumn("departure_hour", clock_hour(F.col("scheduled_departure_time")))
+    days = timed.groupBy(*slot, "flight_date").agg(
+        F.count("*").alias("scheduled"), F.count_if(operated()).alias("operated"), F.count_if(on_time()).alias("on_time")
+    )
+    slots = days.groupBy(*slot).agg(
+        *[F.sum(c).alias(c) for c in ("scheduled", "operated", "on_time")],
+        F.count("*").alias("days"),
+        F.max(F.when(F.col("on_time") > 0, F.col("flight_date"))).alias("last_held"),
+    )
+    return slots.select(
+        *slot,
+        "scheduled",
+        "operated",
+        "on_time",
+        pct(F.col("operated"), F.col("scheduled")).alias("operated_pct"),
+        pct(F.col("on_time"), F.col("operated")).alias("on_time_pct"),
+        "days",
+        "last_held",
+        F.col("last_held").isNull().alias("never_holds"),
+    )

@@ -245,3 +245,14 @@ SELECT carrier_code, year_num, month_num, {kpi_select()}
 FROM {_CLEAN_DATED} GROUP BY carrier_code, year_num, month_num
 ORDER BY carrier_code, year_num, month_num
 """
+
+SCHEDULE_RELIABILITY_SQL = f"""
+SELECT *, last_held IS NULL AS never_holds FROM (
+  SELECT origin_airport, destination_airport, CAST(split_part(scheduled_departure_time, ':', 1) AS INTEGER) AS departure_hour,
+    count(*) AS scheduled, count(*) FILTER (WHERE {_OP}) AS operated, count(*) FILTER (WHERE {_ONTIME}) AS on_time,
+    {pct(f'count(*) FILTER (WHERE {_OP})', 'count(*)')} AS operated_pct,
+    {pct(f'count(*) FILTER (WHERE {_ONTIME})', f'count(*) FILTER (WHERE {_OP})')} AS on_time_pct,
+    count(DISTINCT flight_date) AS days, max(flight_date) FILTER (WHERE {_ONTIME}) AS last_held
+  FROM {_CLEAN} WHERE scheduled_departure_time IS NOT NULL GROUP BY ALL
+) slots
+"""

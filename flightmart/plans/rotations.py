@@ -5,24 +5,35 @@ from __future__ import annotations
 import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.window import WindowSpec
 
 from flightmart.functions.measures import hundredths, operated, pct
 from flightmart.schemas import CLEAN_COLUMNS, ON_TIME_THRESHOLD_MIN
+from flightmart.session import stored
 
 LEG_COLUMNS = [*CLEAN_COLUMNS, "scheduled_minute"]
 
 
+def single_legs(flights: DataFrame) -> DataFrame:
+    """Operated flights of known aircraft; a flight exported twice counts once.
+
+    ``flights`` has ``record_id`` and ``LEG_COLUMNS``.
+    """
+    legs = flights.filter(operated() & F.col("tail_number").isNotNull() & F.col("scheduled_minute").isNotNull())
+    return legs.groupBy(*LEG_COLUMNS).agg(F.min("record_id").alias("record_id"))
+
+
+def _aircraft_day() -> WindowSpec:
+    return Window.partitionBy("tail_number", "flight_date").orderBy("scheduled_minute", "record_id")
+
+
 def aircraft_legs(flights: DataFrame) -> DataFrame:
-    """Operated flights of known aircraft, each with the next one that day.
+    """The flights of ``single_legs``, each with the next one that day.
 
-    ``flights`` has ``record_id`` and ``LEG_COLUMNS``.  A flight exported twice
-    counts once.  Flights follow each other by scheduled minute, in which hours
+    Flights follow each other by scheduled minute, in which hours
     past midnight stay after the evening's.  The window holds one aircraft's
     day, after such copies are merged.
     """
-    legs = flights.filter(operated() & F.col("tail_number").isNotNull() & F.col("scheduled_minute").isNotNull())
-    once = legs.groupBy(*LEG_COLUMNS).agg(F.min("record_id").alias("record_id"))
-    day = Window.partitionBy("tail_number", "flight_date").orderBy("scheduled_minute", "record_id")
     following = F.struct(
         "record_id",
         "carrier_code",
@@ -31,7 +42,7 @@ def aircraft_legs(flights: DataFrame) -> DataFrame:
         "departure_delay_minutes",
         "late_aircraft_delay_minutes",
     )
-    return once.withColumn("next", F.lead(following).over(day))
+    return single_legs(flights).withColumn("next", F.lead(following).over(_aircraft_day()))
 
 
 def turnaround_times(flights: DataFrame) -> DataFrame:
@@ -76,6 +87,66 @@ def delay_propagation(flights: DataFrame, threshold: int = ON_TIME_THRESHOLD_MIN
     ).orderBy("carrier_code", "previous_leg")
 
 
+def delay_chains(flights: DataFrame, threshold: int = ON_TIME_THRESHOLD_MIN) -> DataFrame:
+    """Runs of two or more late flights of one aircraft in which each passes its delay on to the next.
+
+    A late flight continues the chain of the flight before it if that one was late too, left the same
+    day or the day before, and the late aircraft cost it minutes.  Chains are found within each day
+    first.  Those that reach over midnight are then linked by id, so an aircraft's whole history is
+    never one group.
+    """
+    day = _aircraft_day()
+    legs = single_legs(flights)
+    late = F.coalesce(F.col("departure_delay_minutes") >= threshold, F.lit(False))
+    inherited = F.coalesce(F.col("late_aircraft_delay_minutes"), F.lit(0))
+    legs = legs.withColumn("late", late).withColumn("inherited", inherited)
+    legs = legs.withColumn("passed_on", F.lag("late").over(day)).withColumn("last_of_day", F.lead("record_id").over(day).isNull())
+    begins = F.col("late") & ~(F.coalesce("passed_on", F.lit(False)) & (F.col("inherited") > 0))
+    parts = legs.withColumn("part", F.sum(begins.cast("int")).over(day)).filter("late")
+    first = F.struct("flight_date", "scheduled_minute", "record_id", "origin_airport", "inherited")
+    last = F.struct("flight_date", "scheduled_minute", "record_id")
+    parts = parts.groupBy("tail_number", "flight_date", "part").agg(
+        F.min(first).alias("first"),
+        F.max(last).alias("last"),
+        F.count("*").alias("legs"),
+        F.sum("departure_delay_minutes").alias("delay"),
+        F.sum("inherited").alias("inherited"),
+        F.bool_or(F.col("passed_on").isNull() & (F.col("inherited") > 0)).alias("may_continue"),
+        F.bool_or("last_of_day").alias("may_go_on"),
+    )
+    parts = stored(parts.withColumn("id", F.col("first.record_id")), "delay_parts")
+    evenings = parts.filter("may_go_on").select(
+        "tail_number", F.date_add("flight_date", 1).alias("flight_date"), F.col("id").alias("root")
+    )
+    links = parts.filter("may_continue").join(evenings, ["tail_number", "flight_date"]).select("id", "root")
+    rooted = parts.join(_chain_roots(links), "id", "left").withColumn("root", F.coalesce("root", "id"))
+    chains = rooted.groupBy("tail_number", "root").agg(
+        F.min("first").alias("first"),
+        F.max("last").alias("last"),
+        *[F.sum(c).cast("bigint").alias(c) for c in ("legs", "delay", "inherited")],
+    )
+    return chains.filter("legs > 1").select(
+        "tail_number",
+        F.col("root").alias("root_record_id"),
+        F.col("first.origin_airport").alias("root_origin"),
+        F.col("first.flight_date").alias("root_date"),
+        F.col("last.record_id").alias("last_record_id"),
+        "legs",
+        F.col("delay").alias("delay_minutes"),
+        (F.col("inherited") - F.col("first.inherited")).alias("inherited_minutes"),
+    )
+
+
+def _chain_roots(links: DataFrame) -> DataFrame:
+    """``links`` from ``id`` to the one before it as ``root``, followed to the first.  Each round doubles the steps."""
+    while True:
+        links = stored(links, "delay_links")
+        onward = links.select(F.col("id").alias("root"), F.col("root").alias("earlier"))
+        if links.join(onward, "root", "left_semi").isEmpty():
+            return links
+        links = links.join(onward, "root", "left").select("id", F.coalesce("earlier", "root").alias("root"))
+
+
 def carrier_airport_effects(flights: DataFrame, carrier_ref: DataFrame, airport_ref: DataFrame) -> DataFrame:
     """Least-squares split of the departure delay into a carrier and an airport effect.
 

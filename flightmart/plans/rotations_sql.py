@@ -50,3 +50,26 @@ SELECT carrier_code, previous_leg, CAST(count(*) AS BIGINT) AS legs,
   {pct('count(*) FILTER (WHERE d >= 15)', 'count(*)')} AS late_pct
 FROM states GROUP BY carrier_code, previous_leg ORDER BY carrier_code, previous_leg
 """
+
+DELAY_CHAINS_SQL = f"""
+WITH legs AS (
+  SELECT *, coalesce(departure_delay_minutes >= 15, false) AS late, coalesce(late_aircraft_delay_minutes, 0) AS carried
+  FROM ({_LEGS_SQL}) l
+), followed AS (
+  SELECT *, lag(late) OVER w AS late_before, lag(flight_date) OVER w AS date_before FROM legs
+  WINDOW w AS (PARTITION BY tail_number ORDER BY flight_date, minute, record_id)
+), numbered AS (
+  SELECT *, sum(CASE WHEN late AND NOT (coalesce(late_before, false) AND flight_date - date_before <= 1 AND carried > 0)
+      THEN 1 ELSE 0 END) OVER (PARTITION BY tail_number ORDER BY flight_date, minute, record_id) AS chain
+  FROM followed
+), placed AS (
+  SELECT *, row_number() OVER w AS place FROM numbered WHERE late
+  WINDOW w AS (PARTITION BY tail_number, chain ORDER BY flight_date, minute, record_id)
+)
+SELECT tail_number, min(record_id) FILTER (WHERE place = 1) AS root_record_id,
+  min(origin_airport) FILTER (WHERE place = 1) AS root_origin, min(flight_date) AS root_date,
+  arg_max(record_id, place) AS last_record_id, count(*) AS legs,
+  CAST(sum(departure_delay_minutes) AS BIGINT) AS delay_minutes,
+  CAST(sum(carried) FILTER (WHERE place > 1) AS BIGINT) AS inherited_minutes
+FROM placed GROUP BY tail_number, chain HAVING count(*) > 1
+"""

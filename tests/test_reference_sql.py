@@ -6,7 +6,7 @@ import pytest
 
 from flightmart import jobs
 from flightmart.operators import clean_sql
-from flightmart.plans import audits_sql, kpis_sql, rotations_sql
+from flightmart.plans import audits_sql, history_sql, kpis_sql, rotations_sql
 from flightmart.sources import load_files_sql
 
 from table_data import data_dir, duck, norm
@@ -55,6 +55,9 @@ CASES = {
     "late_aircraft_by_hour": (jobs.late_aircraft_by_hour, kpis_sql.LATE_AIRCRAFT_BY_HOUR_SQL),
     "monthly_kpis_by_carrier": (jobs.monthly_kpis_by_carrier, kpis_sql.MONTHLY_KPIS_BY_CARRIER_SQL),
     "delay_propagation": (jobs.delay_propagation, rotations_sql.DELAY_PROPAGATION_SQL),
+    "delay_chains": (jobs.delay_chains, rotations_sql.DELAY_CHAINS_SQL),
+    "schedule_reliability": (jobs.schedule_reliability, kpis_sql.SCHEDULE_RELIABILITY_SQL),
+    "flight_revisions": (jobs.flight_revisions, history_sql.FLIGHT_REVISIONS_SQL),
     "turnaround_times": (jobs.turnaround_times, rotations_sql.TURNAROUND_TIMES_SQL),
     "dim_carrier": (jobs.dim_carrier, audits_sql.DIM_CARRIER_SQL),
     "dim_airport": (jobs.dim_airport, audits_sql.DIM_AIRPORT_SQL),
