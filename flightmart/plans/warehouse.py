@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightmart.functions.times import clock_hour
@@ -195,22 +195,53 @@ def star_view(
     return out
 
 
+# Columns besides the carrier by which filters skip files, as numbers in the order of their values.
+CLUSTER_COLUMNS = {
+    "flight_date": "unix_date(flight_date)",
+    "destination_airport": "cast(conv(rpad(hex(left(destination_airport, 4)), 8, '0'), 16, 10) as bigint)",
+    "departure_delay_minutes": "departure_delay_minutes",
+}
+# Each column is cut into 2 ** 4 ranges of about equally many rows.
+CLUSTER_BITS = 4
+
+
+def curve_place(df: DataFrame) -> Column:
+    """Place of each row on a Z-order curve through date, destination and delay.
+
+    The bits of the three ranks take turns, the most significant first, so rows near each other on the
+    curve are near in every column.  Ranks come from approximate quantiles: a busy destination or a common
+    delay takes as much of the curve as it has rows.  Nulls come first.
+    """
+    ranges = 1 << CLUSTER_BITS
+    numbers = df.select(*[F.expr(number).alias(name) for name, number in CLUSTER_COLUMNS.items()])
+    borders = numbers.approxQuantile(list(CLUSTER_COLUMNS), [i / ranges for i in range(1, ranges)], 0.2 / ranges)
+    place = F.lit(0)
+    for turn, (number, cuts) in enumerate(zip(CLUSTER_COLUMNS.values(), borders)):
+        rank = F.coalesce(sum(((F.expr(number) > cut).cast("int") for cut in cuts), F.lit(0)), F.lit(0))
+        for bit in range(CLUSTER_BITS):
+            moved = bit * len(CLUSTER_COLUMNS) + len(CLUSTER_COLUMNS) - 1 - turn
+            place = place + F.shiftleft(F.shiftright(rank, bit).bitwiseAND(1), moved)
+    return place
+
+
 def clustered_writer(partitions: int | None = None, bloom_columns: tuple[str, ...] = ("destination_airport",)):
-    """A fact writer that splits files by carrier and orders rows for data skipping.
-
-    Rows are range-partitioned in the order of the files: carrier, date,
-    destination, delay and landing id.  Neither a carrier with a third of all
-    flights nor a single busy carrier-day lands in one task, and each file
-    covers a narrow range.  Parquet's min/max statistics then skip blocks;
-    destinations also get a bloom filter.  The number of tasks follows the
-    size of the rows unless ``partitions`` gives it.
+    """A fact writer that splits files by carrier and lays rows out for data skipping.
+
+    Within a carrier, rows follow a curve through date, destination and delay (``curve_place``), so
+    that each file covers a narrow range of all three and a filter on any one of them skips files and
+    blocks by Parquet's min/max statistics.  Rows are range-partitioned in that order, down to the landing
+    id: neither a carrier with a third of all flights nor a single busy day lands in one task.
+    Destinations also get a bloom filter.  The number of tasks follows the size of the rows unless
+    ``partitions`` gives it.
     """
-    order = ["carrier_code", "flight_date", "destination_airport", "departure_delay_minutes", "record_id"]
 
     def write(df: DataFrame, path: str) -> None:
         estimate = int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
         n = partitions or max(1, -(-estimate // CLUSTER_BYTES))
-        writer = df.repartitionByRange(n, *order).sortWithinPartitions(*order).write.mode("errorifexists")
+        order = ["carrier_code", "_place", *CLUSTER_COLUMNS, "record_id"]
+        placed = df.withColumn("_place", curve_place(df))
+        laid_out = placed.repartitionByRange(n, *order).sortWithinPartitions(*order).drop("_place")
+        writer = laid_out.write.mode("errorifexists")
         for c in bloom_columns:
             writer = writer.option(f"parquet.bloom.filter.enabled#{c}", "true")
         writer.partitionBy("carrier_code").parquet(path)

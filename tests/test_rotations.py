@@ -7,7 +7,7 @@ import datetime
 import numpy as np
 import pytest
 
-from flightmart.plans.rotations import LEG_COLUMNS, carrier_airport_effects, delay_propagation, turnaround_times
+from flightmart.plans.rotations import LEG_COLUMNS, carrier_airport_effects, delay_chains, delay_propagation, turnaround_times
 from flightmart.schemas import CLEAN_SCHEMA
 
 DAY = datetime.date(2023, 5, 1)
@@ -81,3 +81,16 @@ def test_effects_solve_the_least_squares_problem(spark):
     assert (found["carrier", "CC"]["effect"], found["airport", "QQQ"]["effect"]) == (0.0, 8.0)
     assert [found["carrier", c]["group_carriers"] for c in ("AA", "CC")] == [2, 1]
     assert carrier_airport_effects(table.limit(0), carriers, airports).collect() == []
+
+
+def test_chains_pass_midnights(spark):
+    days = [DAY + datetime.timedelta(n) for n in range(6)]
+    late = {"late_aircraft_delay_minutes": 10}
+    # One flight a day for five days, then one that is late by itself; another aircraft's chain skips a day.
+    legs = [(n + 1, 600, 20 + n, {"flight_date": day, "origin_airport": f"A{n}"} | (late if n else {})) for n, day in enumerate(days[:5])]
+    legs += [(6, 600, 30, {"flight_date": days[5]}), (7, 700, 40, {"flight_date": days[5]} | late)]
+    legs += [(8, 600, 30, {"tail_number": "N2"}), (9, 600, 30, {"tail_number": "N2", "flight_date": days[2]} | late)]
+    assert sorted(map(tuple, delay_chains(_legs(spark, legs)).collect())) == [
+        ("N1", 1, "A0", DAY, 5, 5, 110, 40),
+        ("N1", 6, None, days[5], 7, 2, 70, 10),
+    ]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import glob
 import os
 
@@ -130,19 +131,39 @@ def test_clustered_fact_round_trip(flights, scratch):
     assert len(dirs) == fact.select("carrier_code").distinct().count()
 
 
+def column_ranges(file, column):
+    """Smallest and largest value of a column in a Parquet file."""
+    groups = [pq.ParquetFile(file).metadata.row_group(i) for i in range(pq.ParquetFile(file).num_row_groups)]
+    found = [g.column(i).statistics for g in groups for i in range(g.num_columns) if g.column(i).path_in_schema == column]
+    return min(s.min for s in found), max(s.max for s in found)
+
+
+def test_filters_on_each_column_alone_skip_files(spark, scratch):
+    t = Tables(spark, data_dir("sf0.01"))
+    fact = candidate_fact(clean_departures(t.departures, t.export_files))
+    write_clustered_fact(fact, scratch, partitions=64)
+    folders = glob.glob(os.path.join(scratch, "versions", "*", "carrier_code=*"))
+    files = max((glob.glob(os.path.join(f, "*.parquet")) for f in folders), key=len)
+    assert len(files) >= 8
+    day = datetime.date(2023, 6, 15)
+    destination = fact.groupBy("destination_airport").count().orderBy("count", "destination_airport").tail(12)[0][0]
+    wanted = {
+        "flight_date": lambda low, high: low <= day <= high,
+        "destination_airport": lambda low, high: low <= destination <= high,
+        "departure_delay_minutes": lambda low, high: high >= 60,
+    }
+    for column, may_hold in wanted.items():
+        read = sum(may_hold(*column_ranges(f, column)) for f in files)
+        assert 0 < read <= 0.7 * len(files), column
+
+
 def test_one_busy_day_is_written_by_several_tasks(spark, flights, scratch):
     one_day = flights.withColumns({"carrier_code": F.lit("KV"), "flight_date": F.to_date(F.lit("2023-01-01"))})
     write_clustered_fact(candidate_fact(one_day), scratch, partitions=4)
-    files = sorted(glob.glob(os.path.join(scratch, "versions", "*", "carrier_code=KV", "*.parquet")))
+    files = glob.glob(os.path.join(scratch, "versions", "*", "carrier_code=KV", "*.parquet"))
     assert len(files) == 4
-    ranges = []
-    for file in files:
-        group = pq.ParquetFile(file).metadata.row_group(0)
-        column = next(group.column(i) for i in range(group.num_columns) if group.column(i).path_in_schema == "destination_airport")
-        ranges.append((column.statistics.min, column.statistics.max))
-    # Destinations of different files overlap at most at their ends, so a filter skips files.
-    ranges.sort()
-    assert all(a[1] <= b[0] for a, b in zip(ranges, ranges[1:]))
+    sizes = [pq.ParquetFile(f).metadata.num_rows for f in files]
+    assert max(sizes) < sum(sizes) / 2
 
 
 def test_load_file_round_trip(spark, flights, scratch):
