@@ -39,12 +39,13 @@ class PublishedTable:
     def version_path(self, version: str) -> str:
         return _join(self.root, "versions", version)
 
-    def current_version(self) -> str | None:
+    def published_versions(self) -> list[str]:
+        """Names of all versions ever published, the oldest first."""
         fs, markers = _fs(self.spark, _join(self.root, "_published"))
-        if not fs.exists(markers):
-            return None
-        names = [s.getPath().getName() for s in fs.listStatus(markers)]
-        return max(names) if names else None
+        return sorted(s.getPath().getName() for s in fs.listStatus(markers)) if fs.exists(markers) else []
+
+    def current_version(self) -> str | None:
+        return max(self.published_versions(), default=None)
 
     def read(self, schema=None) -> DataFrame:
         version = self.current_version()
