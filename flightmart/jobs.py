@@ -13,7 +13,18 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from flightmart.operators import checks, clean, dims, ids, sample
-from flightmart.plans import audits, deliveries, history, ingest, kpis, punctuality, rotations, warehouse
+from flightmart.plans import (
+    audits,
+    congestion,
+    deliveries,
+    history,
+    ingest,
+    kpis,
+    punctuality,
+    repairs,
+    rotations,
+    warehouse,
+)
 from flightmart.schemas import CAUSES, CLEAN_COLUMNS, FACT_COLUMNS
 from flightmart.session import job_dir, table_dir
 from flightmart.sources import exports, jdbc, load_files, manifest
@@ -373,6 +384,17 @@ def turnaround_times(spark: SparkSession, base_dir: str) -> DataFrame:
     return rotations.turnaround_times(_flights(spark, base_dir, rotations.LEG_COLUMNS))
 
 
+def aircraft_days(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per aircraft and day: flights, the last departure, the tightest ground time and breaks in the route."""
+    return rotations.aircraft_days(_flights(spark, base_dir, rotations.LEG_COLUMNS))
+
+
+def airport_congestion(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Taxi-out time and delay per airport by the number of flights within half an hour."""
+    columns = ["origin_airport", "flight_date", "scheduled_departure_time", *_MEASURES]
+    return congestion.airport_congestion(_flights(spark, base_dir, columns))
+
+
 def carrier_airport_effects(spark: SparkSession, base_dir: str) -> DataFrame:
     """How much departure delay belongs to the carrier and how much to the airport."""
     t = Tables(spark, base_dir)
@@ -424,6 +446,14 @@ def publish_fact_flights(spark: SparkSession, base_dir: str, out_dir: str | None
     return warehouse.publish_fact_flights(_flights(spark, base_dir), carrier, airport, date, root).candidate
 
 
+def repair_and_publish(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Publish all flights that are sound after repair; returns every record with what was repaired and what is broken."""
+    t = Tables(spark, base_dir)
+    root = out_dir or table_dir(spark, "repaired_flights", base_dir)
+    result = repairs.repair_and_publish(t.departures, t.export_files, t.carrier_ref, t.airport_ref, root)
+    return result.records.select("record_id", *repairs.REPAIRED_COLUMNS, "repaired", "broken")
+
+
 def star_view(spark: SparkSession, base_dir: str) -> DataFrame:
     """The fact joined to its carrier, origin airport and date rows, registered as a view."""
     carrier, airport, date = _dims(spark, base_dir)

@@ -219,11 +219,16 @@ def clean_departures(
         return only_kept(typed, keep_row()).select(*keep, *wanted)
     read = list(dict.fromkeys([*read, "scheduled_departure_time"]))
     raw = only_kept(typed_records(departures, export_files, keep, read, time_rule=None), keep_row())
+    return with_scheduled_minute(raw).select(*keep, *wanted)
+
+
+def with_scheduled_minute(raw: DataFrame) -> DataFrame:
+    """Conform the clock columns of ``raw``, which hold trimmed text, and add ``scheduled_minute``."""
     _, parts = clock_parts(F.col("scheduled_departure_time"))
     hour, minute, _ = clock_numbers(parts)
     timed = conform_clock_columns(raw.withColumn("scheduled_minute", hour * 60 + minute))
     valid = F.when(F.col("scheduled_departure_time").isNotNull(), F.col("scheduled_minute"))
-    return timed.withColumn("scheduled_minute", valid).select(*keep, *wanted)
+    return timed.withColumn("scheduled_minute", valid)
 
 
 def _per_record(departures: DataFrame, columns: list[str], time_rule: str = "wrap") -> DataFrame:

@@ -256,3 +256,17 @@ SELECT *, last_held IS NULL AS never_holds FROM (
   FROM {_CLEAN} WHERE scheduled_departure_time IS NOT NULL GROUP BY ALL
 ) slots
 """
+
+AIRPORT_CONGESTION_SQL = f"""
+SELECT origin_airport, neighbours, CAST(count(*) AS BIGINT) AS flights,
+  {r2('sum(taxi_out_minutes)', 'count(taxi_out_minutes)')} AS avg_taxi_min,
+  {r2('sum(departure_delay_minutes)', 'count(departure_delay_minutes)')} AS avg_delay_min
+FROM (
+  SELECT *, CAST(count(*) OVER (PARTITION BY origin_airport ORDER BY moment
+    RANGE BETWEEN INTERVAL 30 MINUTE PRECEDING AND INTERVAL 30 MINUTE FOLLOWING) - 1 AS BIGINT) AS neighbours
+  FROM (
+    SELECT *, flight_date + CAST(scheduled_departure_time AS TIME) AS moment
+    FROM ({CLEAN_DEPARTURES_SQL}) c WHERE is_cancelled = 0 AND scheduled_departure_time IS NOT NULL
+  ) timed
+) counted GROUP BY origin_airport, neighbours
+"""

@@ -62,6 +62,31 @@ def turnaround_times(flights: DataFrame) -> DataFrame:
     )
 
 
+def aircraft_days(flights: DataFrame) -> DataFrame:
+    """Where each aircraft's day stands: its last flight, the tightest ground time and breaks in its route.
+
+    ``jumps`` counts flights that leave from another airport than the one the aircraft flew to before.
+    """
+    arrival = F.col("scheduled_minute") + F.col("scheduled_elapsed_minutes")
+    shown = F.struct("record_id", "destination_airport", "departure_delay_minutes")
+    days = aircraft_legs(flights).groupBy("tail_number", "flight_date").agg(
+        F.count("*").alias("flights"),
+        F.max_by(shown, F.struct("scheduled_minute", "record_id")).alias("last"),
+        F.min(F.col("next.scheduled_minute") - arrival).cast("bigint").alias("tightest_minutes"),
+        F.count_if(F.col("next.origin_airport") != F.col("destination_airport")).alias("jumps"),
+    )
+    return days.select(
+        "tail_number",
+        "flight_date",
+        "flights",
+        F.col("last.record_id").alias("last_record_id"),
+        F.col("last.destination_airport").alias("last_destination"),
+        F.col("last.departure_delay_minutes").alias("last_delay_minutes"),
+        "tightest_minutes",
+        "jumps",
+    )
+
+
 def delay_propagation(flights: DataFrame, threshold: int = ON_TIME_THRESHOLD_MIN) -> DataFrame:
     """How a late departure carries over to the same aircraft's next departure that day.
 

@@ -34,6 +34,19 @@ FROM (
 ) followed WHERE next_record_id IS NOT NULL
 """
 
+AIRCRAFT_DAYS_SQL = f"""
+SELECT tail_number, flight_date, CAST(count(*) AS BIGINT) AS flights,
+  CAST(min(record_id) FILTER (WHERE next_minute IS NULL) AS BIGINT) AS last_record_id,
+  min(destination_airport) FILTER (WHERE next_minute IS NULL) AS last_destination,
+  min(departure_delay_minutes) FILTER (WHERE next_minute IS NULL) AS last_delay_minutes,
+  CAST(min(next_minute - (minute + scheduled_elapsed_minutes)) AS BIGINT) AS tightest_minutes,
+  CAST(count(*) FILTER (WHERE next_origin <> destination_airport) AS BIGINT) AS jumps
+FROM (
+  SELECT *, lead(minute) OVER w AS next_minute, lead(origin_airport) OVER w AS next_origin FROM ({_LEGS_SQL}) legs
+  WINDOW w AS (PARTITION BY tail_number, flight_date ORDER BY minute, record_id)
+) followed GROUP BY tail_number, flight_date
+"""
+
 DELAY_PROPAGATION_SQL = f"""
 WITH legs AS (
   SELECT carrier_code, departure_delay_minutes AS d,

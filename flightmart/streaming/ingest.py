@@ -50,7 +50,7 @@ def clean_stream(landed: DataFrame, export_files: DataFrame, dedupe_horizon: str
     return deduped.select("record_id", *CLEAN_COLUMNS)
 
 
-def _run(writer, available_now: bool, path: str | None = None) -> StreamingQuery:
+def run_stream(writer, available_now: bool, path: str | None = None) -> StreamingQuery:
     """Start the query; the session's setting for the state store holds for it alone."""
     conf = SparkSession.active().conf
     setting = "spark.sql.streaming.stateStore.providerClass"
@@ -88,7 +88,7 @@ def stream_clean_departures(
     """
     cleaned = clean_stream(landed_stream(spark, landing_dir, files_per_batch), export_files, dedupe_horizon)
     writer = cleaned.writeStream.format("parquet").option("checkpointLocation", checkpoint_dir).outputMode("append")
-    return _run(writer, available_now, table_dir)
+    return run_stream(writer, available_now, table_dir)
 
 
 def daily_counts(cleaned: DataFrame) -> DataFrame:
@@ -103,8 +103,8 @@ def daily_counts(cleaned: DataFrame) -> DataFrame:
     )
 
 
-def _snapshot_ids(spark: SparkSession, snapshots_dir: str) -> list[int]:
-    """Batch ids of the complete daily snapshots (those with a ``_SUCCESS`` marker)."""
+def complete_batches(spark: SparkSession, snapshots_dir: str) -> list[int]:
+    """Ids of the batches whose folder under ``snapshots_dir`` is complete (has a ``_SUCCESS`` marker)."""
     jvm = spark.sparkContext._jvm
     root = jvm.org.apache.hadoop.fs.Path(snapshots_dir)
     fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -154,7 +154,7 @@ def stream_daily_kpis(
         # The changed days are read twice below; keep them (one row per carrier and day) so the
         # stateful aggregation runs once per batch.
         changed = batch.persist()
-        earlier = [i for i in _snapshot_ids(session, snapshots) if i < batch_id]
+        earlier = [i for i in complete_batches(session, snapshots) if i < batch_id]
         merged = changed
         if earlier:
             previous = session.read.parquet(f"{snapshots}/batch_id={earlier[-1]}")
@@ -167,13 +167,13 @@ def stream_daily_kpis(
             _remove_snapshot(session, snapshots, written.pop(0))
 
     writer = daily.writeStream.outputMode("update").option("checkpointLocation", checkpoint_dir).foreachBatch(write_batch)
-    return _run(writer, available_now)
+    return run_stream(writer, available_now)
 
 
 def read_daily_kpis(spark: SparkSession, table_dir: str) -> DataFrame:
     """The current daily table: the newest complete snapshot."""
     snapshots = f"{table_dir.rstrip('/')}/snapshots"
-    ids = _snapshot_ids(spark, snapshots)
+    ids = complete_batches(spark, snapshots)
     if not ids:
         raise FileNotFoundError(f"no daily snapshot under {table_dir}")
     values = ["flights", "cancelled", "operated", "on_time", "delay_sum"]

@@ -6,7 +6,7 @@ import pytest
 
 from flightmart import jobs
 from flightmart.operators import clean_sql
-from flightmart.plans import audits_sql, history_sql, kpis_sql, rotations_sql
+from flightmart.plans import audits_sql, history_sql, kpis_sql, repairs_sql, rotations_sql
 from flightmart.sources import load_files_sql
 
 from table_data import data_dir, duck, norm
@@ -59,6 +59,9 @@ CASES = {
     "schedule_reliability": (jobs.schedule_reliability, kpis_sql.SCHEDULE_RELIABILITY_SQL),
     "flight_revisions": (jobs.flight_revisions, history_sql.FLIGHT_REVISIONS_SQL),
     "turnaround_times": (jobs.turnaround_times, rotations_sql.TURNAROUND_TIMES_SQL),
+    "aircraft_days": (jobs.aircraft_days, rotations_sql.AIRCRAFT_DAYS_SQL),
+    "airport_congestion": (jobs.airport_congestion, kpis_sql.AIRPORT_CONGESTION_SQL),
+    "repair_and_publish": (jobs.repair_and_publish, repairs_sql.REPAIRED_RECORDS_SQL),
     "dim_carrier": (jobs.dim_carrier, audits_sql.DIM_CARRIER_SQL),
     "dim_airport": (jobs.dim_airport, audits_sql.DIM_AIRPORT_SQL),
     "check_column_constraints": (jobs.check_column_constraints, audits_sql.CHECK_COLUMN_CONSTRAINTS_SQL),
