@@ -70,7 +70,12 @@ class AttentionModel:
         return {"x": x, "q": q, "k": k, "v": v, "seen": seen, "mixed": mixed, "inner": inner, "out": mixed + inner @ w["outer"]}
 
     def predict(self, ids: np.ndarray, targets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Log probability of each target, and that a word begins there, for windows of subwords.
+        """Log probability of each target, and that a word begins there, for windows of subwords."""
+        found = self.predict_at(ids, targets, np.ones(ids.shape, bool))
+        return found[0].reshape(ids.shape), found[1].reshape(ids.shape)
+
+    def predict_at(self, ids: np.ndarray, targets: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """``predict`` for the ``wanted`` places alone, in order; the others only lend their context.
 
         Sums run as matrix products, and nothing is divided before it is summed: this is where texts
         spend their time.
@@ -86,12 +91,12 @@ class AttentionModel:
         # The last column of these values is 1, so that their sum comes out with the mix.
         values = np.ones((*ids.shape, WIDTH + 1), np.float32)
         values[..., :WIDTH] = (flat @ w["value"]).reshape(x.shape)
-        mixed = (seen @ values).reshape(-1, WIDTH + 1)
-        state = flat + mixed[:, :WIDTH] / mixed[:, WIDTH:]
+        mixed = (seen @ values)[wanted]
+        state = x[wanted] + mixed[:, :WIDTH] / mixed[:, WIDTH:]
         inner = state @ w["inner"]
         state += np.maximum(inner, 0, out=inner) @ w["outer"]
 
-        targets = targets.ravel()
+        targets = targets[wanted]
         of_class, place = np.divmod(targets, CLASS_SIZE)
         classes = np.exp(state @ w["class"] + w["class_bias"])
         sums = classes @ np.stack([np.ones(classes.shape[1]), np.arange(classes.shape[1]) < self.begins], 1, dtype=np.float32)
@@ -100,7 +105,7 @@ class AttentionModel:
         for number, rows in _groups(of_class):
             members = np.exp(state[rows] @ w["member"][number] + w["member_bias"][number])
             chance[rows] *= members[np.arange(len(rows)), place[rows]] / (members @ one)
-        return np.log(chance).reshape(ids.shape), np.log(sums[:, 1] / sums[:, 0]).reshape(ids.shape)
+        return np.log(chance), np.log(sums[:, 1] / sums[:, 0])
 
     def gradient(self, ids: np.ndarray, targets: np.ndarray) -> tuple[float, dict[str, np.ndarray]]:
         """Mean code length in nats of the targets, and its slope for every weight."""
@@ -194,7 +199,6 @@ def log_chances(model: AttentionModel, rows: list[np.ndarray]) -> tuple[np.ndarr
         places = starts[part, None] + offsets
         inside = np.minimum(places, last[part, None])
         following = np.minimum(inside + 1, last[part, None])
-        found = model.predict(ids[inside], ids[following])
         wanted = (places <= last[part, None]) & ((offsets >= OVERLAP) | (number[part, None] == 0))
-        chance[places[wanted]], begin[places[wanted]] = found[0][wanted], found[1][wanted]
+        chance[places[wanted]], begin[places[wanted]] = model.predict_at(ids[inside], ids[following], wanted)
     return chance, begin

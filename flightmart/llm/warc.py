@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import gzip
 import posixpath
+import re
 import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass, field
@@ -50,6 +51,15 @@ SUFFIX = ".warc.gz"
 LEAST_REVISIT_BYTES = 100
 
 
+def store_uri(path: str) -> str:
+    """``path`` with the scheme by which Arrow knows its store: Hadoop has names of its own for S3."""
+    return re.sub("^s3[an]://", "s3://", path)
+
+
+def _folder(path: str) -> tuple[fs.FileSystem, str]:
+    return fs.FileSystem.from_uri(store_uri(path))
+
+
 def _value(column: str, text: str | None) -> str | None:
     """A header's value as the column shows it: ids without angle brackets, digests without their algorithm."""
     if text is None:
@@ -92,7 +102,7 @@ class WarcReader(DataSourceReader):
                 yield test
 
     def partitions(self) -> list[InputPartition]:
-        system, root = fs.FileSystem.from_uri(self.path)
+        system, root = _folder(self.path)
         files = system.get_file_info(fs.FileSelector(root, allow_not_found=True))
         names = sorted(f.path for f in files if f.path.endswith(SUFFIX))
         return [ArchiveFile(name) for name in names or [""]]
@@ -100,7 +110,7 @@ class WarcReader(DataSourceReader):
     def read(self, partition: ArchiveFile) -> Iterator[tuple]:
         if not partition.path:
             return
-        system, _ = fs.FileSystem.from_uri(self.path)
+        system, _ = _folder(self.path)
         with system.open_input_stream(partition.path, compression=None) as raw, gzip.GzipFile(fileobj=raw) as archive:
             while line := archive.readline():
                 if line.strip():
@@ -144,7 +154,7 @@ class WarcWriter(DataSourceWriter):
         self.path = path
 
     def write(self, iterator: Iterator) -> Written:
-        system, root = fs.FileSystem.from_uri(self.path)
+        system, root = _folder(self.path)
         system.create_dir(root, recursive=True)
         done, out, size = Written(), None, 0
         for row in iterator:
@@ -161,12 +171,12 @@ class WarcWriter(DataSourceWriter):
         return done
 
     def commit(self, messages: list) -> None:
-        system, _ = fs.FileSystem.from_uri(self.path)
+        system, _ = _folder(self.path)
         for name in (f for m in messages if m for f in m.files):
             system.move(name, name.removesuffix(".part") + SUFFIX)
 
     def abort(self, messages: list) -> None:
-        system, _ = fs.FileSystem.from_uri(self.path)
+        system, _ = _folder(self.path)
         for name in (f for m in messages if m for f in m.files):
             system.delete_file(name)
 

@@ -69,3 +69,8 @@ def test_reader_skips_content_and_partitions_by_file(tmp_path):
 def test_empty_table(spark, scratch):
     warc.write_pages(spark.createDataFrame([], SCHEMA), f"{scratch}/a")
     assert warc.read_warc(spark, f"{scratch}/a").collect() == []
+
+
+def test_folders_by_their_hadoop_names():
+    names = ["s3a://bucket/a", "s3n://bucket/a", "s3://bucket/a", "hdfs://host/s3a://a", "file:///a"]
+    assert [warc.store_uri(n) for n in names] == ["s3://bucket/a"] * 3 + names[3:]
