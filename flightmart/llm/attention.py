@@ -71,14 +71,15 @@ class AttentionModel:
 
     def predict(self, ids: np.ndarray, targets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Log probability of each target, and that a word begins there, for windows of subwords."""
-        found = self.predict_at(ids, targets, np.ones(ids.shape, bool))
-        return found[0].reshape(ids.shape), found[1].reshape(ids.shape)
+        state, of_class, begin = self.states(ids, targets, np.ones(ids.shape, bool))
+        chance = of_class + self.within_class(state, targets.ravel())
+        return chance.reshape(ids.shape), begin.reshape(ids.shape)
 
-    def predict_at(self, ids: np.ndarray, targets: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """``predict`` for the ``wanted`` places alone, in order; the others only lend their context.
+    def states(self, ids: np.ndarray, targets: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """State behind each ``wanted`` place, log probability of its target's class, and that a word begins there.
 
-        Sums run as matrix products, and nothing is divided before it is summed: this is where texts
-        spend their time.
+        The other places only lend their context.  Sums run as matrix products, and nothing is divided
+        before it is summed: this and ``within_class`` are where texts spend their time.
         """
         w = self.weights
         x = w["subwords"][ids] + w["places"][: ids.shape[1]]
@@ -96,16 +97,19 @@ class AttentionModel:
         inner = state @ w["inner"]
         state += np.maximum(inner, 0, out=inner) @ w["outer"]
 
-        targets = targets[wanted]
-        of_class, place = np.divmod(targets, CLASS_SIZE)
         classes = np.exp(state @ w["class"] + w["class_bias"])
         sums = classes @ np.stack([np.ones(classes.shape[1]), np.arange(classes.shape[1]) < self.begins], 1, dtype=np.float32)
-        chance = classes[np.arange(len(targets)), of_class] / sums[:, 0]
-        one = np.ones(CLASS_SIZE, np.float32)
+        of_class = classes[np.arange(len(state)), targets[wanted] // CLASS_SIZE]
+        return state, np.log(of_class / sums[:, 0]), np.log(sums[:, 1] / sums[:, 0])
+
+    def within_class(self, state: np.ndarray, targets: np.ndarray) -> np.ndarray:
+        """Log probability of each target within its class.  Many at once cost less, as each class is one product."""
+        w, chance, one = self.weights, np.empty(len(targets), np.float32), np.ones(CLASS_SIZE, np.float32)
+        of_class, place = np.divmod(targets, CLASS_SIZE)
         for number, rows in _groups(of_class):
             members = np.exp(state[rows] @ w["member"][number] + w["member_bias"][number])
-            chance[rows] *= members[np.arange(len(rows)), place[rows]] / (members @ one)
-        return np.log(chance), np.log(sums[:, 1] / sums[:, 0])
+            chance[rows] = members[np.arange(len(rows)), place[rows]] / (members @ one)
+        return np.log(chance)
 
     def gradient(self, ids: np.ndarray, targets: np.ndarray) -> tuple[float, dict[str, np.ndarray]]:
         """Mean code length in nats of the targets, and its slope for every weight."""
@@ -193,6 +197,7 @@ def log_chances(model: AttentionModel, rows: list[np.ndarray]) -> tuple[np.ndarr
     number = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
     starts = np.repeat(ends - sizes, counts) + number * fresh
     chance, begin = np.empty(len(ids), np.float32), np.empty(len(ids), np.float32)
+    state = np.empty((len(ids), WIDTH), np.float32)
     offsets, last = np.arange(WINDOW), np.repeat(ends, counts) - 1
     for i in range(0, len(starts), WINDOWS_AT_ONCE):
         part = slice(i, i + WINDOWS_AT_ONCE)
@@ -200,5 +205,8 @@ def log_chances(model: AttentionModel, rows: list[np.ndarray]) -> tuple[np.ndarr
         inside = np.minimum(places, last[part, None])
         following = np.minimum(inside + 1, last[part, None])
         wanted = (places <= last[part, None]) & ((offsets >= OVERLAP) | (number[part, None] == 0))
-        chance[places[wanted]], begin[places[wanted]] = model.predict_at(ids[inside], ids[following], wanted)
-    return chance, begin
+        at = places[wanted]
+        state[at], chance[at], begin[at] = model.states(ids[inside], ids[following], wanted)
+    targets = np.append(ids[1:], ids[-1:])
+    targets[ends - 1] = ids[ends - 1]
+    return chance + model.within_class(state, targets), begin
