@@ -104,3 +104,10 @@ def test_plans_spread_the_lookup_and_move_texts_once(spark, scratch):
     spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     moved = [line for line in kept.splitlines() if "Exchange hashpartitioning(content" in line]
     assert len(moved) == 1
+
+
+def test_lookup_keys_are_never_sent_whole_to_every_task(spark):
+    # Small as the table is, its keys are dozens of times as many.
+    values = spark.range(1000).select(F.xxhash64("id").alias("fp")).distinct()
+    plan = simhash.close_pairs(values, max_bits=2)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
