@@ -107,3 +107,10 @@ def test_landed_rows_are_shuffled_once(spark, splits):
     plan = _plan(flights)
     assert plan.count("Exchange hashpartitioning") == 1
     assert "SortMergeJoin" not in plan
+
+
+def test_no_task_holds_the_rows_of_a_whole_file_split(spark):
+    t = Tables(spark, data_dir("sf0.001"))
+    below_the_shuffle = _plan(clean_departures(t.departures, t.export_files)).split("Exchange hashpartitioning")[1]
+    assert "FileScan" in below_the_shuffle
+    assert "Aggregate" not in below_the_shuffle
