@@ -25,8 +25,8 @@ PRIMARY_KEYS = {
 }
 FOREIGN_KEYS = {"carrier": "carrier_code", "origin": "origin_airport", "date": "flight_date"}
 
-# Stored bytes that one task of the clustered layout writes.
-CLUSTER_BYTES = 256 << 20
+# Rows that one task of the clustered layout sorts and writes: a few hundred megabytes of memory.
+CLUSTER_ROWS = 1_000_000
 
 
 def candidate_fact(flights: DataFrame) -> DataFrame:
@@ -231,13 +231,12 @@ def clustered_writer(partitions: int | None = None, bloom_columns: tuple[str, ..
     that each file covers a narrow range of all three and a filter on any one of them skips files and
     blocks by Parquet's min/max statistics.  Rows are range-partitioned in that order, down to the landing
     id: neither a carrier with a third of all flights nor a single busy day lands in one task.
-    Destinations also get a bloom filter.  The number of tasks follows the size of the rows unless
+    Destinations also get a bloom filter.  The number of tasks follows the number of rows unless
     ``partitions`` gives it.
     """
 
     def write(df: DataFrame, path: str) -> None:
-        estimate = int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-        n = partitions or max(1, -(-estimate // CLUSTER_BYTES))
+        n = partitions or max(1, -(-df.count() // CLUSTER_ROWS))
         order = ["carrier_code", "_place", *CLUSTER_COLUMNS, "record_id"]
         placed = df.withColumn("_place", curve_place(df))
         laid_out = placed.repartitionByRange(n, *order).sortWithinPartitions(*order).drop("_place")

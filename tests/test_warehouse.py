@@ -15,6 +15,7 @@ from flightmart.operators.clean import clean_departures
 from flightmart.operators.dims import dim_airport, dim_carrier, dim_date
 from flightmart.operators.ids import assign_flight_ids
 from flightmart.operators.sample import stratified_sample
+from flightmart.plans import warehouse
 from flightmart.plans.kpis import headline_kpis
 from flightmart.plans.warehouse import (
     candidate_fact,
@@ -123,6 +124,15 @@ def test_star_view(spark, tables, flights):
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
 
 
+def test_tasks_of_the_clustered_layout_follow_the_number_of_rows(spark, flights, scratch, monkeypatch):
+    monkeypatch.setattr(warehouse, "CLUSTER_ROWS", 200)
+    fact = candidate_fact(flights)
+    write_clustered_fact(fact, scratch)
+    files = glob.glob(os.path.join(scratch, "versions", "*", "carrier_code=*", "*.parquet"))
+    tasks = {os.path.basename(f).split("-")[1] for f in files}
+    assert len(tasks) >= fact.count() // 400
+
+
 def test_clustered_fact_round_trip(flights, scratch):
     fact = candidate_fact(flights)
     back = write_clustered_fact(fact, os.path.join(scratch, "clustered"), partitions=4)
