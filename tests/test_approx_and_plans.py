@@ -114,3 +114,13 @@ def test_no_task_holds_the_rows_of_a_whole_file_split(spark):
     below_the_shuffle = _plan(clean_departures(t.departures, t.export_files)).split("Exchange hashpartitioning")[1]
     assert "FileScan" in below_the_shuffle
     assert "Aggregate" not in below_the_shuffle
+
+
+def test_copies_landed_at_different_times_are_one_flight_with_the_first_time(spark):
+    t = Tables(spark, data_dir("sf0.001"))
+    landed = t.departures.withColumn("landed_at", F.lit("2024-02-01"))
+    again = landed.withColumn("landed_at", F.lit("2024-01-01"))  # made up for the test
+    both = clean_departures(landed.union(again), t.export_files, keep=["record_id", "first_landed"])
+    assert [r[0] for r in both.select("first_landed").distinct().collect()] == ["2024-01-01"]
+    once = clean_departures(landed, t.export_files)
+    assert sorted(map(str, both.drop("first_landed").collect())) == sorted(map(str, once.collect()))
