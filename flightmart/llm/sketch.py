@@ -7,6 +7,7 @@ is in the other, and how many distinct shingles there are; up to k shingles the
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -19,6 +20,7 @@ from flightmart.llm.common import LOWER_ASCII, shingle_pieces
 
 SHINGLE_WORDS = 5
 SIZE = 128
+ROWS_AT_ONCE = 500
 
 
 def merge(*sketches: np.ndarray, size: int = SIZE) -> np.ndarray:
@@ -82,15 +84,18 @@ def compare_versions(versions: Column, shingle_words: int = SHINGLE_WORDS, size:
     """
 
     @pandas_udf("fingerprints array<string>, resemblances array<double>")
-    def compared(batch: pd.Series) -> pd.DataFrame:
+    def compared(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         known = lru_cache(8)(lambda text: sketch(text, shingle_words, size))
-        rows = [[known(text) for text in row] for row in batch]
-        return pd.DataFrame(
-            {
-                "fingerprints": [[_pack(s).hex() for s in row] for row in rows],
-                "resemblances": [[resemblance(row[0], s, size) for s in row] for row in rows],
-            }
-        )
+        for batch in batches:
+            # Handed out in small parts: fingerprints in hex can take more room than the texts.
+            for start in range(0, len(batch), ROWS_AT_ONCE):
+                rows = [[known(text) for text in row] for row in batch.iloc[start : start + ROWS_AT_ONCE]]
+                yield pd.DataFrame(
+                    {
+                        "fingerprints": [[_pack(s).hex() for s in row] for row in rows],
+                        "resemblances": [[resemblance(row[0], s, size) for s in row] for row in rows],
+                    }
+                )
 
     return compared(versions)
 
