@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -116,6 +117,18 @@ def test_no_task_holds_the_rows_of_a_whole_file_split(spark):
     assert "Aggregate" not in below_the_shuffle
 
 
+def test_generated_methods_are_short_enough_to_be_compiled(spark, capsys):
+    t = Tables(spark, data_dir("sf0.001"))
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        clean_departures(t.departures, t.export_files).explain("codegen")
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+    sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    # The JVM interprets longer methods.
+    assert len(sizes) > 2 and max(sizes) <= 8000
+
+
 def test_copies_landed_at_different_times_are_one_flight_with_the_first_time(spark):
     t = Tables(spark, data_dir("sf0.001"))
     landed = t.departures.withColumn("landed_at", F.lit("2024-02-01"))
